@@ -10,12 +10,15 @@ with the platform's usual defaults.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdspark.operators import analytics as A
+from crowdspark.operators import checks as C
 from crowdspark.operators import ingest as I
+from crowdspark.operators import maintenance as M
 from crowdspark.operators.audit import integrity_report
 from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load
 from crowdspark.schema import PLATFORM_TABLES, RAW_TABLES
@@ -204,3 +207,152 @@ def rejection_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def check_user_role(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_user_role(read_raw(spark, raw_dir, "signups"))
+
+
+def check_project_reward(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_project_reward(read_raw(spark, raw_dir, "projects"))
+
+
+def check_reward_amount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_reward_amount(read_raw(spark, raw_dir, "pledges"), state(spark, raw_dir, "projects").rewards)
+
+
+def check_backing_window(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_backing_window(read_raw(spark, raw_dir, "pledges"), state(spark, raw_dir, "projects").projects)
+
+
+def check_refund(spark: SparkSession, raw_dir: str) -> DataFrame:
+    p = state(spark, raw_dir, "refund_requests")
+    return C.check_refund(read_raw(spark, raw_dir, "refunds"), p.backs, p.projects)
+
+
+def check_refund_request(spark: SparkSession, raw_dir: str) -> DataFrame:
+    p = state(spark, raw_dir, "pledges")
+    return C.check_refund_request(read_raw(spark, raw_dir, "refund_requests"), p.backs, p.projects)
+
+
+def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_not_null(read_raw_batches(spark, raw_dir), RAW_TABLES)
+
+
+def check_predicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_predicates(read_raw_batches(spark, raw_dir))
+
+
+def check_primary_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_primary_key(read_raw_batches(spark, raw_dir))
+
+
+def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_foreign_keys(read_raw_batches(spark, raw_dir))
+
+
+def check_max_length(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return C.check_max_length(read_raw_batches(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- maintenance
+
+
+def _write_changes(spark: SparkSession, raw_dir: str, job: str, before: Platform, after: Platform) -> Platform:
+    """Write the tables a job changed into a new folder of their own and read them back.
+
+    The loaded state is shared by every job over the same input, so a change
+    never rewrites it; the changed tables go to ``<work>/crowdspark/<job>-...``.
+    """
+    folder = f"{work_root(spark)}/crowdspark/{job}-{input_fingerprint(raw_dir, RAW_TABLES)}-{uuid.uuid4().hex[:8]}"
+    changed = {}
+    for name, df in after.items():
+        if df is not before[name]:
+            path = f"{folder}/{name}"
+            df.write.parquet(path)
+            changed[name] = read_table(spark, path, name)
+    return after.with_tables(**changed)
+
+
+def auto_reject_late_refunds(
+    spark: SparkSession, raw_dir: str, eid: int = 1, today: str | _dt.date = REFUND_DAY
+) -> DataFrame:
+    """Append a rejected refund (eid, today) for every undecided late request; returns the added rows."""
+    before = state(spark, raw_dir)
+    after, _ = M.auto_reject_late_refunds(before, eid, today)
+    written = _write_changes(spark, raw_dir, "auto_reject", before, after)
+    return written.refunds.join(before.refunds.select("email", "pid"), ["email", "pid"], "left_anti")
+
+
+def late_refund_report(spark: SparkSession, raw_dir: str, eid: int = 1, today: str | _dt.date = REFUND_DAY) -> DataFrame:
+    """Late refund requests with their decision before and after the automatic rejection run."""
+    before = state(spark, raw_dir)
+    after, _ = M.auto_reject_late_refunds(before, eid, today)
+    late = A.late_refund_requests(before).join(before.projects.select(F.col("id").alias("pid"), "deadline"), "pid")
+    decided_before = before.refunds.select("email", "pid", F.lit(True).alias("_before"))
+    decision = after.refunds.select("email", "pid", "accepted", F.col("date").alias("decision_date"))
+    return (
+        late.join(decided_before, ["email", "pid"], "left")
+        .join(decision, ["email", "pid"], "left")
+        .select(
+            "email",
+            "pid",
+            "request",
+            "deadline",
+            (F.datediff("request", "deadline") - F.lit(90)).cast("int").alias("days_late"),
+            F.col("_before").isNotNull().alias("decided_before"),
+            "accepted",
+            "decision_date",
+        )
+    )
+
+
+def refund_cycle(spark: SparkSession, raw_dir: str, eid: int = 1, today: str | _dt.date = REFUND_DAY) -> DataFrame:
+    """Nightly refund maintenance over the state after the pledge load: apply the refund
+    requests, auto-reject late ones, then load the refund decisions.  Keys the automatic
+    run decided reject later decisions as duplicates.  Returns the final refunds table."""
+    start = state(spark, raw_dir, "pledges")  # no refund is stored yet
+    requests = I.apply_refund_requests(read_raw(spark, raw_dir, "refund_requests"), start.backs, start.projects)
+    p = _write_changes(spark, raw_dir, "refund_cycle", start, start.with_tables(backs=requests.tables["backs"]))
+    p, _ = M.auto_reject_late_refunds(p, eid, today)
+    decided = I.ingest_refunds(read_raw(spark, raw_dir, "refunds"), p.backs, p.projects, p.employees, p.refunds)
+    final = p.with_tables(refunds=p.refunds.unionByName(decided.tables["refunds"]))
+    p = _write_changes(spark, raw_dir, "refund_cycle", start, final)
+    return p.refunds.select("email", "pid", "eid", "date", "accepted")
+
+
+def cascade_email_rename(spark: SparkSession, raw_dir: str) -> DataFrame:
+    before = state(spark, raw_dir)
+    after, report = M.cascade_email_rename(before)
+    _write_changes(spark, raw_dir, "email_rename", before, after)
+    return report
+
+
+def rename_project_types(spark: SparkSession, raw_dir: str) -> DataFrame:
+    before = state(spark, raw_dir)
+    after, _ = M.rename_project_types(before)
+    return _write_changes(spark, raw_dir, "type_rename", before, after).projects.select("id", "ptype")
+
+
+def delete_rewards(spark: SparkSession, raw_dir: str, cutoff: str | _dt.date = "2024-01-01") -> DataFrame:
+    before = state(spark, raw_dir)
+    after, report = M.delete_rewards(before, cutoff)
+    _write_changes(spark, raw_dir, "delete_rewards", before, after)
+    return report
+
+
+def delete_unbacked_projects(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    before = state(spark, raw_dir)
+    after, report = M.delete_unbacked_projects(before, today)
+    _write_changes(spark, raw_dir, "delete_projects", before, after)
+    return report
+
+
+def assign_project_ids(spark: SparkSession, raw_dir: str, start: int = 1) -> DataFrame:
+    """Dense ids in arrival order for the projects the load accepted."""
+    p = state(spark, raw_dir, "verifies")
+    checked = I.ingest_projects(read_raw(spark, raw_dir, "projects"), p.creators, p.project_types)
+    return M.assign_project_ids(checked.accepted.select("id", "_seq"), start)
