@@ -342,6 +342,151 @@ QUERIES["read_raw_batches"] = " UNION ALL ".join(
     )
 )
 
+_NOT_NULL_COLUMNS = {
+    "employees": ("id", "name", "salary"),
+    "project_types": ("name", "id"),
+    "signups": ("email", "name", "cc1", "street", "num", "zip", "country", "kind"),
+    "verifies": ("email", "id", "verified"),
+    "projects": ("id", "email", "ptype", "created", "name", "deadline", "goal"),
+    "pledges": ("email", "name", "id", "backing", "amount"),
+    "refunds": ("email", "pid", "eid", "date", "accepted"),
+    "refund_requests": ("email", "id"),
+    "updates": ("time", "id", "message"),
+}
+QUERIES["check_not_null"] = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+    for t, cols in _NOT_NULL_COLUMNS.items()
+    for c in cols
+)
+QUERIES["check_predicates"] = """
+  SELECT 'salary_positive' AS check_name, count(*) FILTER (WHERE salary <= 0) AS failing FROM employees
+  UNION ALL SELECT 'cards_differ', count(*) FILTER (WHERE cc1 = cc2) FROM signups
+  UNION ALL SELECT 'deadline_after_created', count(*) FILTER (WHERE deadline < created) FROM projects
+  UNION ALL SELECT 'goal_positive', count(*) FILTER (WHERE goal <= 0) FROM projects
+  UNION ALL SELECT 'min_amt_positive', coalesce(sum(len(list_filter(amounts, lambda x: x <= 0))), 0) FROM projects
+  UNION ALL SELECT 'amount_positive', count(*) FILTER (WHERE amount <= 0) FROM pledges"""
+_RAW_KEYS = {
+    "employees": "id", "project_types": "name", "signups": "email", "verifies": "email",
+    "projects": "id", "pledges": "email, id", "refunds": "email, pid", "updates": "time, id",
+}
+QUERIES["check_primary_key"] = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM {t} WHERE {' AND '.join(c.strip() + ' IS NOT NULL' for c in k.split(','))}) - "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {k} FROM {t} WHERE "
+    f"{' AND '.join(c.strip() + ' IS NOT NULL' for c in k.split(','))})) AS repeated"
+    for t, k in _RAW_KEYS.items()
+)
+QUERIES["check_foreign_keys"] = """
+  SELECT 'project_types.id' AS fk_name, count(*) AS orphans FROM project_types c
+    WHERE c.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees e WHERE e.id = c.id)
+  UNION ALL SELECT 'verifies.id', count(*) FROM verifies c
+    WHERE c.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees e WHERE e.id = c.id)
+  UNION ALL SELECT 'refunds.eid', count(*) FROM refunds c
+    WHERE c.eid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees e WHERE e.id = c.eid)
+  UNION ALL SELECT 'verifies.email', count(*) FROM verifies c
+    WHERE c.email IS NOT NULL AND NOT EXISTS (SELECT 1 FROM signups s WHERE s.email = c.email)
+  UNION ALL SELECT 'projects.email', count(*) FROM projects c
+    WHERE c.email IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM signups s WHERE s.email = c.email AND s.kind IN ('CREATOR', 'BOTH'))
+  UNION ALL SELECT 'pledges.email', count(*) FROM pledges c
+    WHERE c.email IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM signups s WHERE s.email = c.email AND s.kind IN ('BACKER', 'BOTH'))
+  UNION ALL SELECT 'projects.ptype', count(*) FROM projects c
+    WHERE c.ptype IS NOT NULL AND NOT EXISTS (SELECT 1 FROM project_types t WHERE t.name = c.ptype)
+  UNION ALL SELECT 'pledges.name', count(*) FROM pledges c
+    WHERE c.name IS NOT NULL AND c.id IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM projects p WHERE p.id = c.id AND list_contains(p.names, c.name))
+  UNION ALL SELECT 'refunds.email', count(*) FROM refunds c
+    WHERE c.email IS NOT NULL AND c.pid IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM pledges g WHERE g.email = c.email AND g.id = c.pid)
+  UNION ALL SELECT 'updates.id', count(*) FROM updates c
+    WHERE c.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM projects p WHERE p.id = c.id)"""
+
+
+def _too_long(cols: tuple[tuple[str, int], ...]) -> str:
+    parts = []
+    for c, n in cols:
+        cond = f"len(list_filter(coalesce(names, []), lambda x: length(x) > {n})) > 0" if c == "names" else f"length({c}) > {n}"
+        parts.append(f"CASE WHEN {cond} THEN '{c}' END")
+    return f"list_filter([{', '.join(parts)}], lambda x: x IS NOT NULL)"
+
+
+QUERIES["check_max_length"] = f"""
+  SELECT 'signups' AS table_name, _seq, {_too_long((("email", 50), ("name", 50), ("cc1", 19), ("cc2", 19),
+                                                   ("street", 20), ("num", 7), ("zip", 6), ("country", 20)))} AS too_long
+  FROM signups
+  UNION ALL SELECT 'projects', _seq, {_too_long((("email", 50), ("ptype", 50), ("name", 50), ("names", 20)))} FROM projects"""
+QUERIES["check_user_role"] = """
+  SELECT email, _seq, kind, coalesce(kind IN ('BACKER', 'CREATOR', 'BOTH'), false) AS passed FROM signups"""
+QUERIES["check_project_reward"] = "SELECT id, _seq, coalesce(len(names) > 0, false) AS passed FROM projects"
+QUERIES["check_reward_amount"] = """
+  SELECT g.email, g.id, g.name, g._seq, coalesce(g.amount >= r.min_amt, false) AS passed
+  FROM pledges g LEFT JOIN st_rewards r ON r.name = g.name AND r.id = g.id"""
+QUERIES["check_backing_window"] = """
+  SELECT g.email, g.id, g._seq, coalesce(p.created <= g.backing AND g.backing <= p.deadline, false) AS passed
+  FROM pledges g LEFT JOIN st_projects p ON p.id = g.id"""
+QUERIES["check_refund_request"] = "SELECT email, id, _seq, reason IS NULL AS passed FROM q_v"
+QUERIES["check_refund"] = """
+  SELECT f.email, f.pid, f._seq,
+    CASE WHEN NOT coalesce(f.date >= b.request, false) THEN 'skipped'
+         WHEN b.request > p.deadline + 90 THEN 'forced_false' ELSE 'kept' END AS outcome,
+    CASE WHEN NOT coalesce(f.date >= b.request, false) THEN NULL
+         WHEN b.request > p.deadline + 90 THEN false ELSE f.accepted END AS accepted_out
+  FROM refunds f LEFT JOIN st_backs b ON b.email = f.email AND b.id = f.pid
+  LEFT JOIN st_projects p ON p.id = f.pid"""
+_LATE = """
+late AS (
+  SELECT b.email, b.id AS pid, b.request, p.deadline FROM st_backs b JOIN st_projects p ON p.id = b.id
+  WHERE b.request IS NOT NULL AND b.request > p.deadline + 90),
+added AS (
+  SELECT l.email, l.pid, CAST(1 AS BIGINT) AS eid, DATE '2026-07-01' AS date, false AS accepted FROM late l
+  WHERE l.request <= DATE '2026-07-01'
+    AND NOT EXISTS (SELECT 1 FROM st_refunds r WHERE r.email = l.email AND r.pid = l.pid))"""
+QUERIES["auto_reject_late_refunds"] = f"{_LATE}\nSELECT * FROM added"
+QUERIES["late_refund_report"] = f"""{_LATE},
+after AS (SELECT email, pid, accepted, date FROM st_refunds UNION ALL SELECT email, pid, accepted, date FROM added)
+  SELECT l.email, l.pid, l.request, l.deadline, CAST(l.request - l.deadline - 90 AS INTEGER) AS days_late,
+         EXISTS (SELECT 1 FROM st_refunds r WHERE r.email = l.email AND r.pid = l.pid) AS decided_before,
+         a.accepted, a.date AS decision_date
+  FROM late l LEFT JOIN after a ON a.email = l.email AND a.pid = l.pid"""
+QUERIES["refund_cycle"] = """
+late AS (
+  SELECT b.email, b.id AS pid, b.request FROM st_backs b JOIN st_projects p ON p.id = b.id
+  WHERE b.request IS NOT NULL AND b.request > p.deadline + 90),
+auto AS (
+  SELECT email, pid, CAST(1 AS BIGINT) AS eid, DATE '2026-07-01' AS date, false AS accepted FROM late
+  WHERE request <= DATE '2026-07-01'),
+decided AS (
+  SELECT * FROM f_c WHERE r0 IS NULL AND NOT EXISTS (SELECT 1 FROM auto a WHERE a.email = f_c.email AND a.pid = f_c.pid)),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY email, pid ORDER BY _seq) AS rn FROM decided)
+  SELECT email, pid, eid, date, accepted FROM auto
+  UNION ALL SELECT email, pid, eid, date, acc FROM firsts WHERE rn = 1"""
+QUERIES["cascade_email_rename"] = """
+m AS (SELECT email AS old_email, lower(email) AS new_email FROM st_users WHERE regexp_matches(email, '\\p{Lu}')),
+judged AS (
+  SELECT m.old_email, m.new_email,
+    CASE WHEN m.old_email IN (SELECT email FROM st_verifies UNION SELECT email FROM st_backs) THEN 'blocked'
+         WHEN m.new_email IN (SELECT email FROM st_users)
+           OR (SELECT count(*) FROM m m2 WHERE m2.new_email = m.new_email) > 1 THEN 'collision' END AS reason
+  FROM m)
+  SELECT old_email, new_email, reason IS NULL AS applied, reason FROM judged"""
+QUERIES["rename_project_types"] = """
+m AS (SELECT name AS old_name, upper(name) AS new_name FROM st_project_types WHERE name <> upper(name)),
+ok AS (
+  SELECT * FROM m WHERE new_name NOT IN (SELECT name FROM st_project_types)
+    AND (SELECT count(*) FROM m m2 WHERE m2.new_name = m.new_name) = 1)
+  SELECT p.id, coalesce(ok.new_name, p.ptype) AS ptype FROM st_projects p LEFT JOIN ok ON ok.old_name = p.ptype"""
+QUERIES["delete_rewards"] = """
+  SELECT r.name, r.id, NOT EXISTS (SELECT 1 FROM st_backs b WHERE b.name = r.name AND b.id = r.id) AS deleted
+  FROM st_rewards r JOIN st_projects p ON p.id = r.id WHERE p.deadline < DATE '2024-01-01'"""
+QUERIES["delete_unbacked_projects"] = f"""
+keys AS (SELECT id FROM st_projects p WHERE deadline < {TODAY} AND NOT EXISTS (SELECT 1 FROM st_backs b WHERE b.id = p.id)),
+refs AS (SELECT id FROM st_rewards UNION SELECT id FROM st_updates UNION SELECT id FROM st_backs)
+  SELECT id, id NOT IN (SELECT id FROM refs) AS deleted,
+         CASE WHEN id IN (SELECT id FROM refs) THEN 'referenced' END AS reason FROM keys"""
+QUERIES["assign_project_ids"] = """
+  SELECT id, _seq, CAST(row_number() OVER (ORDER BY _seq, id) AS BIGINT) AS new_id FROM st_projects_in"""
+
 
 def statements() -> dict[str, str]:
     """Query name -> complete SQL statement over the raw tables."""
