@@ -20,6 +20,7 @@ from crowdspark.operators import checks as C
 from crowdspark.operators import ingest as I
 from crowdspark.operators import maintenance as M
 from crowdspark.operators.audit import integrity_report
+from crowdspark.plans.incremental import load_pledges_in_pieces, seq_bounds
 from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load
 from crowdspark.schema import PLATFORM_TABLES, RAW_TABLES
 from crowdspark.sources.raw import raw_row_counts, read_raw, read_raw_batches
@@ -356,3 +357,27 @@ def assign_project_ids(spark: SparkSession, raw_dir: str, start: int = 1) -> Dat
     p = state(spark, raw_dir, "verifies")
     checked = I.ingest_projects(read_raw(spark, raw_dir, "projects"), p.creators, p.project_types)
     return M.assign_project_ids(checked.accepted.select("id", "_seq"), start)
+
+
+# ---------------------------------------------------------------- incremental pledge loads
+
+
+def resume_pledge_load(spark: SparkSession, raw_dir: str, folder: str | None = None, pieces: int = 8) -> DataFrame:
+    """Pledge ingestion in resumable arrival-ordered pieces; the final backs table."""
+    p = state(spark, raw_dir, "projects")
+    folder = folder or f"{work_root(spark)}/crowdspark/pledge-pieces-{input_fingerprint(raw_dir, RAW_TABLES)}"
+    loaded = load_pledges_in_pieces(
+        spark, read_raw(spark, raw_dir, "pledges"), p.projects, p.rewards, p.backers, folder, pieces
+    )
+    return loaded.backs
+
+
+def ingest_next_batch(spark: SparkSession, raw_dir: str, folder: str | None = None) -> DataFrame:
+    """Two pledge batches, split at the median _seq: the second is checked against the
+    pledges the first stored.  Returns backs after both batches."""
+    p = state(spark, raw_dir, "projects")
+    pledges = read_raw(spark, raw_dir, "pledges")
+    median = seq_bounds(pledges, 2)
+    folder = folder or f"{work_root(spark)}/crowdspark/pledge-batches-{input_fingerprint(raw_dir, RAW_TABLES)}"
+    loaded = load_pledges_in_pieces(spark, pledges, p.projects, p.rewards, p.backers, folder, bounds=median)
+    return loaded.backs

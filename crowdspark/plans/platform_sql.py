@@ -487,6 +487,10 @@ refs AS (SELECT id FROM st_rewards UNION SELECT id FROM st_updates UNION SELECT
 QUERIES["assign_project_ids"] = """
   SELECT id, _seq, CAST(row_number() OVER (ORDER BY _seq, id) AS BIGINT) AS new_id FROM st_projects_in"""
 
+# Incremental pledge loads end with exactly the backs of one whole-batch load.
+for _name in ("resume_pledge_load", "ingest_next_batch"):
+    QUERIES[_name] = "SELECT email, name, id, backing, request, amount FROM backs_loaded"
+
 
 def statements() -> dict[str, str]:
     """Query name -> complete SQL statement over the raw tables."""
