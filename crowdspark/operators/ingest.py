@@ -270,8 +270,18 @@ def ingest_refunds(
     return Checked("refunds", df, {"refunds": accepted})
 
 
-def ingest_updates(raw: DataFrame, projects: DataFrame) -> Checked:
-    """Project news log: one message per (time, project), first by (time, id, message)."""
+def ingest_updates(
+    raw: DataFrame,
+    projects: DataFrame,
+    stored_updates: DataFrame | None = None,
+    first_by: tuple[str, ...] = ("time", "id", "message"),
+) -> Checked:
+    """Project news log: one message per (time, project).
+
+    Among valid rows of one (time, id) the first by ``first_by`` wins (binary
+    string order); an empty ``first_by`` keeps the first to arrive.  Keys in
+    ``stored_updates`` reject every new row.
+    """
     df = match_flag(_prepare(raw), projects, [("id", "id")], "_prj")
     df = apply_rules(
         df,
@@ -280,6 +290,6 @@ def ingest_updates(raw: DataFrame, projects: DataFrame) -> Checked:
             ("foreign_key", ~F.col("_prj")),
         ],
     ).drop("_prj")
-    df = finish(mark_repeats(df, ["time", "id"], ["time", "id", "message"]))
+    df = finish(mark_repeats(df, ["time", "id"], list(first_by), stored_updates))
     accepted = df.filter(F.col("reason").isNull()).select(*_cols("updates"))
     return Checked("updates", df, {"updates": accepted})

@@ -24,6 +24,7 @@ from crowdspark.plans.incremental import load_pledges_in_pieces, seq_bounds
 from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load
 from crowdspark.schema import PLATFORM_TABLES, RAW_TABLES
 from crowdspark.sources.raw import raw_row_counts, read_raw, read_raw_batches
+from crowdspark.streaming import streams as S
 from crowdspark.sources.store import Platform, input_fingerprint, read_table, save_platform, work_root
 
 TODAY = "2025-07-01"
@@ -381,3 +382,74 @@ def ingest_next_batch(spark: SparkSession, raw_dir: str, folder: str | None = No
     folder = folder or f"{work_root(spark)}/crowdspark/pledge-batches-{input_fingerprint(raw_dir, RAW_TABLES)}"
     loaded = load_pledges_in_pieces(spark, pledges, p.projects, p.rewards, p.backers, folder, bounds=median)
     return loaded.backs
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_folder(spark: SparkSession, raw_dir: str, name: str) -> str:
+    return f"{work_root(spark)}/crowdspark/stream-{name}-{input_fingerprint(raw_dir, RAW_TABLES)}"
+
+
+def _pledge_sink(spark: SparkSession, raw_dir: str):
+    return S.pledge_stream(spark, raw_dir, state(spark, raw_dir, "projects"), _stream_folder(spark, raw_dir, "pledges"))
+
+
+def _signup_sink(spark: SparkSession, raw_dir: str):
+    return S.signup_stream(spark, raw_dir, _stream_folder(spark, raw_dir, "signups"))
+
+
+def _refund_sink(spark: SparkSession, raw_dir: str):
+    p = state(spark, raw_dir, "refund_requests")
+    return S.refund_stream(spark, raw_dir, p, _stream_folder(spark, raw_dir, "refunds"))
+
+
+def _update_sink(spark: SparkSession, raw_dir: str):
+    projects = state(spark, raw_dir, "projects").projects
+    return S.update_stream(spark, raw_dir, projects, _stream_folder(spark, raw_dir, "updates"))
+
+
+def _request_sink(spark: SparkSession, raw_dir: str):
+    p = state(spark, raw_dir, "pledges")
+    return S.refund_request_stream(spark, raw_dir, p, _stream_folder(spark, raw_dir, "refund_requests"))
+
+
+def stream_pledges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pledges validated into backs as a stream; the backs table once the input is consumed."""
+    return _pledge_sink(spark, raw_dir).read("backs")
+
+
+def stream_signups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _signup_sink(spark, raw_dir).read("users")
+
+
+def stream_refund_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    backs = state(spark, raw_dir, "pledges").backs
+    return S.requested_backs(_request_sink(spark, raw_dir), backs).select("email", "id", "request")
+
+
+def stream_refunds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _refund_sink(spark, raw_dir).read("refunds")
+
+
+def stream_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _update_sink(spark, raw_dir).read("updates").select("time", "id")
+
+
+def stream_project_funding(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.running_funding(_pledge_sink(spark, raw_dir), state(spark, raw_dir, "projects").projects)
+
+
+def stream_goal_reached(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.goal_reached(_pledge_sink(spark, raw_dir), state(spark, raw_dir, "projects").projects)
+
+
+def stream_late_refund_watch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    p = state(spark, raw_dir, "pledges")
+    return S.late_watch(_request_sink(spark, raw_dir), p.backs, p.projects)
+
+
+def stream_rejection_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return S.rejection_counts(
+        _signup_sink(spark, raw_dir), _pledge_sink(spark, raw_dir), _refund_sink(spark, raw_dir), _update_sink(spark, raw_dir)
+    )

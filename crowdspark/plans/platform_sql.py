@@ -491,6 +491,29 @@ QUERIES["assign_project_ids"] = """
 for _name in ("resume_pledge_load", "ingest_next_batch"):
     QUERIES[_name] = "SELECT email, name, id, backing, request, amount FROM backs_loaded"
 
+# A consumed stream ends with the tables of the matching batch ingestion.
+QUERIES["stream_pledges"] = "SELECT email, name, id, backing, request, amount FROM backs_loaded"
+QUERIES["stream_signups"] = "SELECT email, name, cc1, cc2 FROM st_users"
+QUERIES["stream_refund_requests"] = QUERIES["apply_refund_requests"]
+QUERIES["stream_refunds"] = "SELECT email, pid, eid, date, accepted FROM st_refunds"
+QUERIES["stream_updates"] = "SELECT DISTINCT time, id FROM st_updates"
+QUERIES["stream_project_funding"] = QUERIES["project_funding"]
+QUERIES["stream_late_refund_watch"] = QUERIES["late_refund_requests"]
+QUERIES["stream_goal_reached"] = """
+daily AS (SELECT id, backing, sum(amount) AS amt FROM st_backs GROUP BY id, backing),
+cum AS (SELECT id, backing, sum(amt) OVER (PARTITION BY id ORDER BY backing) AS c FROM daily),
+reached AS (
+  SELECT p.id, min(c.backing) AS reached_on, p.created FROM st_projects p JOIN cum c ON c.id = p.id
+  WHERE c.c >= p.goal GROUP BY p.id, p.created)
+  SELECT id, reached_on, CAST(reached_on - created AS INTEGER) AS days FROM reached"""
+QUERIES["stream_rejection_counts"] = f"""
+  SELECT source_table, reason, {_sev()} AS severity, count(*) AS rows FROM (
+    SELECT 'signups' AS source_table, reason FROM s_v
+    UNION ALL SELECT 'pledges', reason FROM g_v
+    UNION ALL SELECT 'refunds', reason FROM f_v
+    UNION ALL SELECT 'updates', reason FROM u_v) x
+  WHERE reason IS NOT NULL GROUP BY source_table, reason"""
+
 
 def statements() -> dict[str, str]:
     """Query name -> complete SQL statement over the raw tables."""
