@@ -200,17 +200,18 @@ def _success_candidates(p: Platform, today: str | _dt.date, ptype: str | None) -
     return projects.join(totals, "id").withColumn("_ratio", ratio_key(F.col("total"), F.col("goal")))
 
 
-_SUCCESS_ORDER = [F.col("_ratio").desc(), F.col("deadline").desc(), F.col("id").asc()]
+def _success_order() -> list[Column]:
+    return [F.col("_ratio").desc(), F.col("deadline").desc(), F.col("id").asc()]
 
 
 def find_top_success(p: Platform, n: int | None = 10, today: str | _dt.date = "2025-07-01", ptype: str = "Games") -> DataFrame:
     """Top n finished projects of one type by pledged total / goal, then later deadline, then id."""
-    ranked = top_n(_success_candidates(p, today, ptype), _SUCCESS_ORDER, n)
+    ranked = top_n(_success_candidates(p, today, ptype), _success_order(), n)
     return ranked.select("rank", "id", "name", "email", money(F.col("total")).alias("amount"))
 
 
 def top_success_per_type(p: Platform, n: int | None = 10, today: str | _dt.date = "2025-07-01") -> DataFrame:
-    ranked = top_n_per_group(_success_candidates(p, today, None), ["ptype"], _SUCCESS_ORDER, n)
+    ranked = top_n_per_group(_success_candidates(p, today, None), ["ptype"], _success_order(), n)
     return ranked.select("ptype", "rank", "id", "name", "email", money(F.col("total")).alias("amount"))
 
 
@@ -251,17 +252,18 @@ def _popular_candidates(p: Platform, today: str | _dt.date, ptype: str | None) -
     return projects.select("id", "ptype", "name", "email").join(days, "id")
 
 
-_POPULAR_ORDER = [F.col("days").asc(), F.col("id").asc()]
+def _popular_order() -> list[Column]:
+    return [F.col("days").asc(), F.col("id").asc()]
 
 
 def find_top_popular(p: Platform, n: int | None = 10, today: str | _dt.date = "2025-07-01", ptype: str = "Games") -> DataFrame:
     """Top n projects of one type that reached their goal fastest after creation."""
-    ranked = top_n(_popular_candidates(p, today, ptype), _POPULAR_ORDER, n)
+    ranked = top_n(_popular_candidates(p, today, ptype), _popular_order(), n)
     return ranked.select("rank", "id", "name", "email", "days")
 
 
 def top_popular_per_type(p: Platform, n: int | None = 10, today: str | _dt.date = "2025-07-01") -> DataFrame:
-    ranked = top_n_per_group(_popular_candidates(p, today, None), ["ptype"], _POPULAR_ORDER, n)
+    ranked = top_n_per_group(_popular_candidates(p, today, None), ["ptype"], _popular_order(), n)
     return ranked.select("ptype", "rank", "id", "name", "email", "days")
 
 

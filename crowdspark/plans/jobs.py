@@ -23,8 +23,10 @@ from crowdspark.operators.audit import integrity_report
 from crowdspark.plans.incremental import load_pledges_in_pieces, seq_bounds
 from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load
 from crowdspark.schema import PLATFORM_TABLES, RAW_TABLES
-from crowdspark.sources.raw import raw_row_counts, read_raw, read_raw_batches
+from crowdspark.sources import raw as R
+from crowdspark.sources.raw import read_raw
 from crowdspark.streaming import streams as S
+from crowdspark.streaming.sink import raw_stream
 from crowdspark.sources.store import Platform, input_fingerprint, read_table, save_platform, work_root
 
 TODAY = "2025-07-01"
@@ -39,9 +41,9 @@ def state(spark: SparkSession, raw_dir: str, until: str | None = None) -> Platfo
 # ---------------------------------------------------------------- loading
 
 
-def read_raw_batches_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+def read_raw_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read the nine raw tables with their declared schemas; row count per table."""
-    return raw_row_counts(read_raw_batches(spark, raw_dir))
+    return R.raw_row_counts(R.read_raw_batches(spark, raw_dir))
 
 
 def load_platform(spark: SparkSession, raw_dir: str, folder: str | None = None) -> DataFrame:
@@ -241,23 +243,23 @@ def check_refund_request(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return C.check_not_null(read_raw_batches(spark, raw_dir), RAW_TABLES)
+    return C.check_not_null(R.read_raw_batches(spark, raw_dir), RAW_TABLES)
 
 
 def check_predicates(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return C.check_predicates(read_raw_batches(spark, raw_dir))
+    return C.check_predicates(R.read_raw_batches(spark, raw_dir))
 
 
 def check_primary_key(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return C.check_primary_key(read_raw_batches(spark, raw_dir))
+    return C.check_primary_key(R.read_raw_batches(spark, raw_dir))
 
 
 def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return C.check_foreign_keys(read_raw_batches(spark, raw_dir))
+    return C.check_foreign_keys(R.read_raw_batches(spark, raw_dir))
 
 
 def check_max_length(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return C.check_max_length(read_raw_batches(spark, raw_dir))
+    return C.check_max_length(R.read_raw_batches(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- maintenance
@@ -392,26 +394,29 @@ def _stream_folder(spark: SparkSession, raw_dir: str, name: str) -> str:
 
 
 def _pledge_sink(spark: SparkSession, raw_dir: str):
-    return S.pledge_stream(spark, raw_dir, state(spark, raw_dir, "projects"), _stream_folder(spark, raw_dir, "pledges"))
+    p = state(spark, raw_dir, "projects")
+    return S.pledge_stream(spark, raw_stream(spark, raw_dir, "pledges"), p, _stream_folder(spark, raw_dir, "pledges"))
 
 
 def _signup_sink(spark: SparkSession, raw_dir: str):
-    return S.signup_stream(spark, raw_dir, _stream_folder(spark, raw_dir, "signups"))
+    return S.signup_stream(spark, raw_stream(spark, raw_dir, "signups"), _stream_folder(spark, raw_dir, "signups"))
 
 
 def _refund_sink(spark: SparkSession, raw_dir: str):
     p = state(spark, raw_dir, "refund_requests")
-    return S.refund_stream(spark, raw_dir, p, _stream_folder(spark, raw_dir, "refunds"))
+    return S.refund_stream(spark, raw_stream(spark, raw_dir, "refunds"), p, _stream_folder(spark, raw_dir, "refunds"))
 
 
 def _update_sink(spark: SparkSession, raw_dir: str):
     projects = state(spark, raw_dir, "projects").projects
-    return S.update_stream(spark, raw_dir, projects, _stream_folder(spark, raw_dir, "updates"))
+    stream = raw_stream(spark, raw_dir, "updates")
+    return S.update_stream(spark, stream, projects, _stream_folder(spark, raw_dir, "updates"))
 
 
 def _request_sink(spark: SparkSession, raw_dir: str):
     p = state(spark, raw_dir, "pledges")
-    return S.refund_request_stream(spark, raw_dir, p, _stream_folder(spark, raw_dir, "refund_requests"))
+    stream = raw_stream(spark, raw_dir, "refund_requests")
+    return S.refund_request_stream(spark, stream, p, _stream_folder(spark, raw_dir, "refund_requests"))
 
 
 def stream_pledges(spark: SparkSession, raw_dir: str) -> DataFrame:

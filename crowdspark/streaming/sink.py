@@ -20,17 +20,22 @@ from crowdspark.sources.raw import read_raw
 from crowdspark.sources.store import ProgressLog, run_step
 
 
-def raw_stream(spark: SparkSession, raw_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of one raw table, in arrival (file) order, with its declared schema.
-
-    The stored schema is checked once against the declared one, as for batch reads.
+def raw_stream(
+    spark: SparkSession, folder: str, name: str, pattern: str | None = None, files_per_trigger: int = 1
+) -> DataFrame:
+    """Stream the files of one raw table from ``folder``, oldest first, with its declared schema.
+
+    By default the table's file is ``<name>.parquet``; a folder that receives
+    a file per delivery passes a ``pattern`` such as ``*.parquet``.  Each
+    micro-batch takes ``files_per_trigger`` files.
     """
-    read_raw(spark, raw_dir, name)  # fails fast on a missing column or a lossy type
+    if pattern is None:
+        read_raw(spark, folder, name)  # fails fast on a missing column or a lossy type
     return (
         spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", pattern or f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(raw_dir)
+        .parquet(folder)
     )
 
 

@@ -1,6 +1,7 @@
 """Continuous ingestion of the platform's batches with Structured Streaming.
 
-Each stream reads one raw table as a file stream and validates every
+Each stream reads one raw table as a streaming DataFrame (see
+``sink.raw_stream``) and validates every
 micro-batch with the same rules as the batch ingestion, against the stored
 parent tables and against the keys earlier micro-batches already wrote, so
 the first arrival of a key wins.  Rows arrive in ``_seq`` order, hence the
@@ -24,7 +25,7 @@ from crowdspark.operators import ingest as I
 from crowdspark.operators.analytics import goal_reached_on
 from crowdspark.schema import MONEY, PLATFORM, RAW_SCHEMAS
 from crowdspark.sources.store import Platform
-from crowdspark.streaming.sink import EpochSink, drain, raw_stream
+from crowdspark.streaming.sink import EpochSink, drain
 
 _VERDICT = [T.StructField("reason", T.StringType()), T.StructField("severity", T.StringType())]
 COUNTS = T.StructType(
@@ -47,7 +48,7 @@ def _counts(source: str, rejected: DataFrame) -> DataFrame:
     )
 
 
-def signup_stream(spark: SparkSession, raw_dir: str, folder: str) -> EpochSink:
+def signup_stream(spark: SparkSession, stream: DataFrame, folder: str) -> EpochSink:
     """Sign-up calls into users, backers and creators as they arrive."""
     sink = EpochSink(
         spark,
@@ -65,11 +66,11 @@ def signup_stream(spark: SparkSession, raw_dir: str, folder: str) -> EpochSink:
         checked = I.ingest_users(batch, stored_users=sink.read("users"))
         return {**checked.tables, "rejected": checked.rejected, "counts": _counts("signups", checked.rejected)}
 
-    drain(raw_stream(spark, raw_dir, "signups"), sink, process)
+    drain(stream, sink, process)
     return sink
 
 
-def pledge_stream(spark: SparkSession, raw_dir: str, p: Platform, folder: str) -> EpochSink:
+def pledge_stream(spark: SparkSession, stream: DataFrame, p: Platform, folder: str) -> EpochSink:
     """Pledges into backs as they arrive, against the stored projects, tiers and backers.
 
     Besides the rows, every micro-batch records its pledged amount per project
@@ -106,7 +107,7 @@ def pledge_stream(spark: SparkSession, raw_dir: str, p: Platform, folder: str) -
             "daily": daily,
         }
 
-    drain(raw_stream(spark, raw_dir, "pledges"), sink, process)
+    drain(stream, sink, process)
     return sink
 
 
@@ -129,7 +130,7 @@ def goal_reached(sink: EpochSink, projects: DataFrame) -> DataFrame:
     return reached.select("id", "reached_on", F.col("days").cast("int"))
 
 
-def refund_request_stream(spark: SparkSession, raw_dir: str, p: Platform, folder: str) -> EpochSink:
+def refund_request_stream(spark: SparkSession, stream: DataFrame, p: Platform, folder: str) -> EpochSink:
     """Refund-request updates judged as they arrive against the pledges and project totals."""
     sink = EpochSink(
         spark,
@@ -153,7 +154,7 @@ def refund_request_stream(spark: SparkSession, raw_dir: str, p: Platform, folder
         rejected = judged.filter(F.col("reason").isNotNull()).drop(I.ROW_ID)
         return {"requests": valid, "rejected": rejected}
 
-    drain(raw_stream(spark, raw_dir, "refund_requests"), sink, process)
+    drain(stream, sink, process)
     return sink
 
 
@@ -175,7 +176,7 @@ def late_watch(sink: EpochSink, backs: DataFrame, projects: DataFrame, days: int
     )
 
 
-def refund_stream(spark: SparkSession, raw_dir: str, p: Platform, folder: str) -> EpochSink:
+def refund_stream(spark: SparkSession, stream: DataFrame, p: Platform, folder: str) -> EpochSink:
     """Refund decisions as they arrive: late requests force a rejection, repeated keys are refused."""
     sink = EpochSink(
         spark,
@@ -191,11 +192,11 @@ def refund_stream(spark: SparkSession, raw_dir: str, p: Platform, folder: str) -
             "counts": _counts("refunds", checked.rejected),
         }
 
-    drain(raw_stream(spark, raw_dir, "refunds"), sink, process)
+    drain(stream, sink, process)
     return sink
 
 
-def update_stream(spark: SparkSession, raw_dir: str, projects: DataFrame, folder: str) -> EpochSink:
+def update_stream(spark: SparkSession, stream: DataFrame, projects: DataFrame, folder: str) -> EpochSink:
     """The project news log as it arrives; the first message to arrive for a (time, project) wins."""
     sink = EpochSink(
         spark,
@@ -211,7 +212,7 @@ def update_stream(spark: SparkSession, raw_dir: str, projects: DataFrame, folder
             "counts": _counts("updates", checked.rejected),
         }
 
-    drain(raw_stream(spark, raw_dir, "updates"), sink, process)
+    drain(stream, sink, process)
     return sink
 
 
