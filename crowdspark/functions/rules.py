@@ -72,14 +72,20 @@ def ratio_key(total: Column, goal: Column) -> Column:
     return total.cast(T.DecimalType(20, 2)) / goal
 
 
-def match_flag(df: DataFrame, parent: DataFrame, pairs: Iterable[tuple[str, str]], flag: str) -> DataFrame:
+def match_flag(
+    df: DataFrame, parent: DataFrame, pairs: Iterable[tuple[str, str]], flag: str, unique: bool = False
+) -> DataFrame:
     """Add boolean ``flag``: whether the row's reference finds a parent row.
 
-    ``parent`` is reduced to its distinct key values first, so the left join
-    never multiplies rows.  A NULL reference part finds no parent.
+    Unless the referenced columns are already ``unique`` in ``parent`` (a
+    platform table's key), the parent is reduced to its distinct key values
+    first, so the left join never multiplies rows.  A NULL reference part
+    finds no parent.
     """
     pairs = list(pairs)
-    keys = parent.select(*[F.col(p).alias(f"_{flag}_{i}") for i, (_, p) in enumerate(pairs)]).distinct()
+    keys = parent.select(*[F.col(p).alias(f"_{flag}_{i}") for i, (_, p) in enumerate(pairs)])
+    if not unique:
+        keys = keys.distinct()
     keys = keys.withColumn(flag, F.lit(True))
     cond = None
     for i, (c, _) in enumerate(pairs):

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdspark.functions.rules import LATE_REFUND_DAYS, any_null, fails, match_flag, not_passes
-from crowdspark.operators.validate import ROW_ID, Checked, apply_rules, finish, mark_repeats, with_row_id
+from crowdspark.operators.validate import (
+    ROW_ID,
+    Checked,
+    accepted_of,
+    apply_rules,
+    finish,
+    mark_repeats,
+    with_row_id,
+)
 from crowdspark.schema import PLATFORM
 
 ROLES = ("BACKER", "CREATOR", "BOTH")
@@ -38,13 +46,12 @@ def ingest_employees(raw: DataFrame) -> Checked:
         ],
     )
     df = finish(mark_repeats(df, ["id"], ["id", "name", "salary"]))
-    checked = Checked("employees", df)
-    return Checked("employees", df, {"employees": checked.accepted.select(*_cols("employees"))})
+    return Checked("employees", df, lambda rows: {"employees": accepted_of(rows).select(*_cols("employees"))})
 
 
 def ingest_project_types(raw: DataFrame, employees: DataFrame) -> Checked:
     """Project types, each owned by a stored employee; one row per name."""
-    df = match_flag(_prepare(raw), employees, [("id", "id")], "_emp")
+    df = match_flag(_prepare(raw), employees, [("id", "id")], "_emp", unique=True)
     df = apply_rules(
         df,
         [
@@ -53,8 +60,7 @@ def ingest_project_types(raw: DataFrame, employees: DataFrame) -> Checked:
         ],
     ).drop("_emp")
     df = finish(mark_repeats(df, ["name"], ["name", "id"]))
-    accepted = df.filter(F.col("reason").isNull()).select(*_cols("project_types"))
-    return Checked("project_types", df, {"project_types": accepted})
+    return Checked("project_types", df, lambda rows: {"project_types": accepted_of(rows).select(*_cols("project_types"))})
 
 
 def ingest_users(raw: DataFrame, stored_users: DataFrame | None = None) -> Checked:
@@ -80,22 +86,22 @@ def ingest_users(raw: DataFrame, stored_users: DataFrame | None = None) -> Check
         ],
     )
     df = finish(mark_repeats(df, ["email"], ["_seq"], stored_users))
-    ok = df.filter(F.col("reason").isNull())
-    return Checked(
-        "signups",
-        df,
-        {
+
+    def derive(rows: DataFrame) -> dict[str, DataFrame]:
+        ok = accepted_of(rows)
+        return {
             "users": ok.select(*_cols("users")),
             "backers": ok.filter(backer).select(*_cols("backers")),
             "creators": ok.filter(creator).select(*_cols("creators")),
-        },
-    )
+        }
+
+    return Checked("signups", df, derive)
 
 
 def ingest_verifications(raw: DataFrame, users: DataFrame, employees: DataFrame) -> Checked:
     """Identity checks: known user and employee, one verification per user."""
-    df = match_flag(_prepare(raw), users, [("email", "email")], "_user")
-    df = match_flag(df, employees, [("id", "id")], "_emp")
+    df = match_flag(_prepare(raw), users, [("email", "email")], "_user", unique=True)
+    df = match_flag(df, employees, [("id", "id")], "_emp", unique=True)
     df = apply_rules(
         df,
         [
@@ -104,8 +110,7 @@ def ingest_verifications(raw: DataFrame, users: DataFrame, employees: DataFrame)
         ],
     ).drop("_user", "_emp")
     df = finish(mark_repeats(df, ["email"], ["_seq"]))
-    accepted = df.filter(F.col("reason").isNull()).select(*_cols("verifies"))
-    return Checked("verifies", df, {"verifies": accepted})
+    return Checked("verifies", df, lambda rows: {"verifies": accepted_of(rows).select(*_cols("verifies"))})
 
 
 def _tier_rules():
@@ -124,8 +129,8 @@ def ingest_projects(
     raw: DataFrame, creators: DataFrame, project_types: DataFrame, stored_projects: DataFrame | None = None
 ) -> Checked:
     """Project submissions: each project with its reward tiers, all or nothing."""
-    df = match_flag(_prepare(raw), creators, [("email", "email")], "_creator")
-    df = match_flag(df, project_types, [("ptype", "name")], "_type")
+    df = match_flag(_prepare(raw), creators, [("email", "email")], "_creator", unique=True)
+    df = match_flag(df, project_types, [("ptype", "name")], "_type", unique=True)
     missing, not_positive, repeated = _tier_rules()
     df = apply_rules(
         df,
@@ -140,17 +145,17 @@ def ingest_projects(
         ],
     ).drop("_creator", "_type")
     df = finish(mark_repeats(df, ["id"], ["_seq"], stored_projects))
-    ok = df.filter(F.col("reason").isNull())
-    rewards = ok.select(
-        "id",
-        F.inline(
-            F.transform(
-                "names",
-                lambda n, i: F.struct(n.alias("name"), F.try_element_at(F.col("amounts"), i + 1).alias("min_amt")),
-            )
-        ),
-    ).select(*_cols("rewards"))
-    return Checked("projects", df, {"projects": ok.select(*_cols("projects")), "rewards": rewards})
+
+    def derive(rows: DataFrame) -> dict[str, DataFrame]:
+        ok = accepted_of(rows)
+        tiers = F.transform(
+            "names",
+            lambda n, i: F.struct(n.alias("name"), F.try_element_at(F.col("amounts"), i + 1).alias("min_amt")),
+        )
+        rewards = ok.select("id", F.inline(tiers)).select(*_cols("rewards"))
+        return {"projects": ok.select(*_cols("projects")), "rewards": rewards}
+
+    return Checked("projects", df, derive)
 
 
 def project_windows(projects: DataFrame, rewards: DataFrame) -> DataFrame:
@@ -178,7 +183,7 @@ def ingest_pledges(
     """
     win = project_windows(projects, rewards).withColumnRenamed("id", "_pid").withColumn("_known", F.lit(True))
     df = _prepare(raw).join(win, F.col("id") == F.col("_pid"), "left")
-    df = match_flag(df, backers, [("email", "email")], "_backer")
+    df = match_flag(df, backers, [("email", "email")], "_backer", unique=True)
     min_amt = F.try_element_at(F.col("tiers"), F.col("name"))
     df = apply_rules(
         df,
@@ -194,8 +199,7 @@ def ingest_pledges(
         ],
     ).drop("_pid", "_known", "created", "deadline", "tiers", "_backer")
     df = finish(mark_repeats(df, ["email", "id"], ["_seq"], stored_backs))
-    accepted = df.filter(F.col("reason").isNull()).select(*_cols("backs"))
-    return Checked("pledges", df, {"backs": accepted})
+    return Checked("pledges", df, lambda rows: {"backs": accepted_of(rows).select(*_cols("backs"))})
 
 
 def project_totals(backs: DataFrame) -> DataFrame:
@@ -207,7 +211,7 @@ def check_refund_requests(requests: DataFrame, backs: DataFrame, projects: DataF
     """Judge refund-request updates: the pledge exists, its project is funded and
     the new request is after the deadline.  Totals are taken before the update."""
     funding = project_totals(backs).join(projects.select("id", "goal", "deadline"), "id")
-    df = match_flag(_prepare(requests), backs, [("email", "email"), ("id", "id")], "_pledge")
+    df = match_flag(_prepare(requests), backs, [("email", "email"), ("id", "id")], "_pledge", unique=True)
     df = df.join(funding.withColumnRenamed("id", "_fid"), F.col("id") == F.col("_fid"), "left")
     ok = F.col("_pledge") & (F.col("total") >= F.col("goal")) & (F.col("request") > F.col("deadline"))
     df = apply_rules(df, [("refund_rule", not_passes(ok))])
@@ -221,15 +225,15 @@ def apply_refund_requests(requests: DataFrame, backs: DataFrame, projects: DataF
     aside as skipped.  A stored request is never cleared.
     """
     judged = check_refund_requests(requests, backs, projects)
-    latest = (
-        judged.filter(F.col("reason").isNull())
-        .groupBy("email", "id")
-        .agg(F.max_by("request", "_seq").alias("_new_request"))
-    )
-    updated = backs.join(latest, ["email", "id"], "left").withColumn(
-        "request", F.coalesce(F.col("_new_request"), F.col("request"))
-    )
-    return Checked("refund_requests", judged, {"backs": updated.select(*_cols("backs"))})
+
+    def derive(rows: DataFrame) -> dict[str, DataFrame]:
+        latest = accepted_of(rows).groupBy("email", "id").agg(F.max_by("request", "_seq").alias("_new_request"))
+        updated = backs.join(latest, ["email", "id"], "left").withColumn(
+            "request", F.coalesce(F.col("_new_request"), F.col("request"))
+        )
+        return {"backs": updated.select(*_cols("backs"))}
+
+    return Checked("refund_requests", judged, derive)
 
 
 def ingest_refunds(
@@ -248,7 +252,7 @@ def ingest_refunds(
         F.col("pid") == F.col("_prj"),
         "left",
     )
-    df = match_flag(df, employees, [("eid", "id")], "_emp")
+    df = match_flag(df, employees, [("eid", "id")], "_emp", unique=True)
     late = fails(F.col("_request") > F.date_add(F.col("_deadline"), LATE_REFUND_DAYS))
     df = df.withColumn("_given", F.col("accepted")).withColumn(
         "accepted", F.when(late, F.lit(False)).otherwise(F.col("accepted"))
@@ -266,8 +270,7 @@ def ingest_refunds(
     # A rejected row reports the decision as it was given.
     df = df.withColumn("accepted", F.when(F.col("reason").isNull(), F.col("accepted")).otherwise(F.col("_given")))
     df = df.drop("_bemail", "_bid", "_request", "_prj", "_deadline", "_emp", "_given")
-    accepted = df.filter(F.col("reason").isNull()).select(*_cols("refunds"))
-    return Checked("refunds", df, {"refunds": accepted})
+    return Checked("refunds", df, lambda rows: {"refunds": accepted_of(rows).select(*_cols("refunds"))})
 
 
 def ingest_updates(
@@ -282,7 +285,7 @@ def ingest_updates(
     string order); an empty ``first_by`` keeps the first to arrive.  Keys in
     ``stored_updates`` reject every new row.
     """
-    df = match_flag(_prepare(raw), projects, [("id", "id")], "_prj")
+    df = match_flag(_prepare(raw), projects, [("id", "id")], "_prj", unique=True)
     df = apply_rules(
         df,
         [
@@ -291,5 +294,4 @@ def ingest_updates(
         ],
     ).drop("_prj")
     df = finish(mark_repeats(df, ["time", "id"], list(first_by), stored_updates))
-    accepted = df.filter(F.col("reason").isNull()).select(*_cols("updates"))
-    return Checked("updates", df, {"updates": accepted})
+    return Checked("updates", df, lambda rows: {"updates": accepted_of(rows).select(*_cols("updates"))})

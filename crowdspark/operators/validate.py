@@ -14,8 +14,8 @@ The verdict is then joined back on the unique row id, which spreads evenly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,23 @@ def apply_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame
     return df.withColumn("reason", first_failure(rules))
 
 
+_ROW_SPAN = "9223372036854775808"  # 2^63: row ids are non-negative longs
+
+
+def _first_key(order: Sequence[str]) -> tuple:
+    """An aggregate picking the first row per key, and how to read the row id back from it.
+
+    Ordered by ``_seq`` alone, the pair (_seq, row id) packs into one
+    decimal(38,0), so ``min`` stays a hash aggregate; other orders take the
+    ``min`` of a struct.
+    """
+    if list(order) == ["_seq"]:
+        span = F.lit(_ROW_SPAN).cast("decimal(38,0)")
+        packed = F.col("_seq").cast("decimal(38,0)") * span + F.col(ROW_ID).cast("decimal(38,0)")
+        return F.min(packed), lambda first: F.pmod(first, span).cast("bigint")
+    return F.min(F.struct(*[F.col(c) for c in order], F.col(ROW_ID))), lambda first: first[ROW_ID]
+
+
 def mark_repeats(
     df: DataFrame,
     key: Sequence[str],
@@ -52,10 +69,11 @@ def mark_repeats(
     valid = df.filter(F.col("reason").isNull())
     if stored_keys is not None:
         valid = valid.join(stored_keys.select(*key).distinct(), list(key), "left_anti")
+    first, row_of = _first_key(order)
     winners = (
         valid.groupBy(*key)
-        .agg(F.min(F.struct(*[F.col(c) for c in order], F.col(ROW_ID))).alias("_first"))
-        .select(F.col(f"_first.{ROW_ID}").alias(ROW_ID), F.lit(True).alias("_wins"))
+        .agg(first.alias("_first"))
+        .select(row_of(F.col("_first")).alias(ROW_ID), F.lit(True).alias("_wins"))
     )
     out = df.join(winners, ROW_ID, "left")
     return out.withColumn(
@@ -72,11 +90,20 @@ def finish(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Checked:
-    """One ingestion step: the rows it writes, and every input row with its verdict."""
+    """One ingestion step: every input row with its verdict, and how to derive the rows it writes.
+
+    ``derive`` maps verdict rows (the input columns plus reason and severity)
+    to the tables the step writes, so a job can persist the verdicts once and
+    derive its tables from the written copy.
+    """
 
     source: str
     rows: DataFrame  # input columns + reason + severity (+ row id)
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    derive: Callable[[DataFrame], dict[str, DataFrame]]
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return self.derive(self.rows)
 
     @property
     def accepted(self) -> DataFrame:
@@ -84,7 +111,15 @@ class Checked:
 
     @property
     def rejected(self) -> DataFrame:
-        return self.rows.filter(F.col("reason").isNotNull()).drop(ROW_ID)
+        return rejected_of(self.rows)
 
     def verdicts(self, *columns: str) -> DataFrame:
         return self.rows.select(*columns, "reason", "severity")
+
+
+def rejected_of(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("reason").isNotNull()).drop(ROW_ID)
+
+
+def accepted_of(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("reason").isNull())

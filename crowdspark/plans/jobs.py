@@ -68,35 +68,33 @@ def save_and_reload_state(spark: SparkSession, raw_dir: str, folder: str | None
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _verdicts(spark: SparkSession, raw_dir: str, source: str, *columns: str) -> DataFrame:
+    """The load's verdict on every row of raw batch ``source``: the given columns, reason, severity."""
+    return loaded_platform(spark, raw_dir).verdicts(source).select(*columns, "reason", "severity")
+
+
 def ingest_employees(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return I.ingest_employees(read_raw(spark, raw_dir, "employees")).verdicts("id", "name", "salary")
+    return _verdicts(spark, raw_dir, "employees", "id", "name", "salary")
 
 
 def ingest_project_types(spark: SparkSession, raw_dir: str) -> DataFrame:
-    p = state(spark, raw_dir, "employees")
-    return I.ingest_project_types(read_raw(spark, raw_dir, "project_types"), p.employees).verdicts("name", "id")
+    return _verdicts(spark, raw_dir, "project_types", "name", "id")
 
 
 def ingest_users(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return I.ingest_users(read_raw(spark, raw_dir, "signups")).verdicts("email", "_seq", "kind")
+    return _verdicts(spark, raw_dir, "signups", "email", "_seq", "kind")
 
 
 def ingest_verifications(spark: SparkSession, raw_dir: str) -> DataFrame:
-    p = state(spark, raw_dir, "signups")
-    checked = I.ingest_verifications(read_raw(spark, raw_dir, "verifies"), p.users, p.employees)
-    return checked.verdicts("email", "id", "verified", "_seq")
+    return _verdicts(spark, raw_dir, "verifies", "email", "id", "verified", "_seq")
 
 
 def ingest_projects(spark: SparkSession, raw_dir: str) -> DataFrame:
-    p = state(spark, raw_dir, "verifies")
-    checked = I.ingest_projects(read_raw(spark, raw_dir, "projects"), p.creators, p.project_types)
-    return checked.verdicts("id", "_seq")
+    return _verdicts(spark, raw_dir, "projects", "id", "_seq")
 
 
 def ingest_pledges(spark: SparkSession, raw_dir: str) -> DataFrame:
-    p = state(spark, raw_dir, "projects")
-    checked = I.ingest_pledges(read_raw(spark, raw_dir, "pledges"), p.projects, p.rewards, p.backers)
-    return checked.verdicts("email", "id", "_seq")
+    return _verdicts(spark, raw_dir, "pledges", "email", "id", "_seq")
 
 
 def apply_refund_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -105,14 +103,11 @@ def apply_refund_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def ingest_refunds(spark: SparkSession, raw_dir: str) -> DataFrame:
-    p = state(spark, raw_dir, "refund_requests")
-    checked = I.ingest_refunds(read_raw(spark, raw_dir, "refunds"), p.backs, p.projects, p.employees)
-    return checked.verdicts("email", "pid", "_seq", "accepted")
+    return _verdicts(spark, raw_dir, "refunds", "email", "pid", "_seq", "accepted")
 
 
 def ingest_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
-    p = state(spark, raw_dir, "refunds")
-    return I.ingest_updates(read_raw(spark, raw_dir, "updates"), p.projects).verdicts("time", "id", "message")
+    return _verdicts(spark, raw_dir, "updates", "time", "id", "message")
 
 
 # ---------------------------------------------------------------- analytics
@@ -238,8 +233,9 @@ def check_refund(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_refund_request(spark: SparkSession, raw_dir: str) -> DataFrame:
-    p = state(spark, raw_dir, "pledges")
-    return C.check_refund_request(read_raw(spark, raw_dir, "refund_requests"), p.backs, p.projects)
+    """The load's verdict on each refund-request update, as passed / not passed."""
+    verdicts = _verdicts(spark, raw_dir, "refund_requests", "email", "id", "_seq")
+    return verdicts.select("email", "id", "_seq", F.col("reason").isNull().alias("passed"))
 
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -357,9 +353,8 @@ def delete_unbacked_projects(spark: SparkSession, raw_dir: str, today: str | _dt
 
 def assign_project_ids(spark: SparkSession, raw_dir: str, start: int = 1) -> DataFrame:
     """Dense ids in arrival order for the projects the load accepted."""
-    p = state(spark, raw_dir, "verifies")
-    checked = I.ingest_projects(read_raw(spark, raw_dir, "projects"), p.creators, p.project_types)
-    return M.assign_project_ids(checked.accepted.select("id", "_seq"), start)
+    accepted = _verdicts(spark, raw_dir, "projects", "id", "_seq").filter(F.col("reason").isNull())
+    return M.assign_project_ids(accepted.select("id", "_seq"), start)
 
 
 # ---------------------------------------------------------------- incremental pledge loads

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdspark.operators import ingest
 from crowdspark.operators.audit import integrity_report
-from crowdspark.operators.validate import Checked
+from crowdspark.operators.validate import ROW_ID, Checked, rejected_of
 from crowdspark.schema import PLATFORM_TABLES, RAW_TABLES
 from crowdspark.sources.raw import read_raw
 from crowdspark.sources.store import (
@@ -26,6 +26,7 @@ from crowdspark.sources.store import (
     empty_platform,
     input_fingerprint,
     read_table,
+    run_staged_step,
     run_step,
     work_root,
 )
@@ -77,17 +78,28 @@ class LoadedPlatform:
         return empty.with_tables(**{n: read_table(self.spark, p, n) for n, p in paths.items()})
 
     def rejected(self, source: str) -> DataFrame:
-        step = "signups" if source == "signups" else source
-        return self.spark.read.parquet(self.step_outputs[step][f"rejected/{source}"])
+        """The rows of raw batch ``source`` that the load rejected or skipped, with reason and severity."""
+        return self.spark.read.parquet(self.step_outputs[source][f"rejected/{source}"])
+
+    def verdicts(self, source: str) -> DataFrame:
+        """Every row of raw batch ``source`` with its verdict (reason and severity NULL when accepted)."""
+        return self.spark.read.parquet(self.step_outputs[source][f"verdicts/{source}"])
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.raw_dir, name)
 
 
-def _outputs(checked: Checked) -> dict[str, DataFrame]:
-    out = {f"tables/{name}": df for name, df in checked.tables.items()}
-    out[f"rejected/{checked.source}"] = checked.rejected
-    return out
+def _stage(make: Callable[[], Checked]):
+    """Write a step's verdicts once, then derive its tables and rejected rows from the written copy."""
+
+    def stage(write) -> None:
+        checked = make()
+        verdicts = write(f"verdicts/{checked.source}", checked.rows.drop(ROW_ID))
+        for name, df in checked.derive(verdicts).items():
+            write(f"tables/{name}", df)
+        write(f"rejected/{checked.source}", rejected_of(verdicts))
+
+    return stage
 
 
 def _step_builders(spark: SparkSession, raw_dir: str, tables: Callable[[], dict[str, str]]):
@@ -100,21 +112,17 @@ def _step_builders(spark: SparkSession, raw_dir: str, tables: Callable[[], dict[
         return read_raw(spark, raw_dir, name)
 
     return {
-        "employees": lambda: _outputs(ingest.ingest_employees(raw("employees"))),
-        "project_types": lambda: _outputs(ingest.ingest_project_types(raw("project_types"), t("employees"))),
-        "signups": lambda: _outputs(ingest.ingest_users(raw("signups"))),
-        "verifies": lambda: _outputs(ingest.ingest_verifications(raw("verifies"), t("users"), t("employees"))),
-        "projects": lambda: _outputs(ingest.ingest_projects(raw("projects"), t("creators"), t("project_types"))),
-        "pledges": lambda: _outputs(
-            ingest.ingest_pledges(raw("pledges"), t("projects"), t("rewards"), t("backers"))
-        ),
-        "refund_requests": lambda: _outputs(
-            ingest.apply_refund_requests(raw("refund_requests"), t("backs"), t("projects"))
-        ),
-        "refunds": lambda: _outputs(
-            ingest.ingest_refunds(raw("refunds"), t("backs"), t("projects"), t("employees"))
+        "employees": _stage(lambda: ingest.ingest_employees(raw("employees"))),
+        "project_types": _stage(lambda: ingest.ingest_project_types(raw("project_types"), t("employees"))),
+        "signups": _stage(lambda: ingest.ingest_users(raw("signups"))),
+        "verifies": _stage(lambda: ingest.ingest_verifications(raw("verifies"), t("users"), t("employees"))),
+        "projects": _stage(lambda: ingest.ingest_projects(raw("projects"), t("creators"), t("project_types"))),
+        "pledges": _stage(lambda: ingest.ingest_pledges(raw("pledges"), t("projects"), t("rewards"), t("backers"))),
+        "refund_requests": _stage(
+            lambda: ingest.apply_refund_requests(raw("refund_requests"), t("backs"), t("projects"))
         ),
-        "updates": lambda: _outputs(ingest.ingest_updates(raw("updates"), t("projects"))),
+        "refunds": _stage(lambda: ingest.ingest_refunds(raw("refunds"), t("backs"), t("projects"), t("employees"))),
+        "updates": _stage(lambda: ingest.ingest_updates(raw("updates"), t("projects"))),
     }
 
 
@@ -140,7 +148,7 @@ def run_load(
 
     builders = _step_builders(spark, raw_dir, committed_tables)
     for step in STEPS:
-        run_step(log, step, builders[step], done)
+        run_staged_step(log, step, builders[step], done)
         if step == until:
             return LoadedPlatform(spark, raw_dir, folder, dict(done))
     loaded = LoadedPlatform(spark, raw_dir, folder, dict(done))

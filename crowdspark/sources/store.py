@@ -28,6 +28,9 @@ from crowdspark.schema import PLATFORM, PLATFORM_TABLES
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
+# Version of the folder layout this code writes; folders of another layout are never reused.
+LAYOUT = "v2"
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and derived tables.
@@ -53,7 +56,8 @@ def work_root(spark: SparkSession) -> str:
 
 def input_fingerprint(raw_dir: str, names: tuple[str, ...]) -> str:
     """Identify a set of raw inputs by location and, where visible locally, size and mtime."""
-    h = hashlib.sha1(os.path.abspath(raw_dir).encode() if "://" not in raw_dir else raw_dir.encode())
+    h = hashlib.sha1(LAYOUT.encode())
+    h.update(os.path.abspath(raw_dir).encode() if "://" not in raw_dir else raw_dir.encode())
     for name in names:
         p = os.path.join(raw_dir, f"{name}.parquet")
         if os.path.exists(p):
@@ -135,6 +139,36 @@ def run_step(
     return paths
 
 
+def run_staged_step(
+    log: ProgressLog,
+    step: str,
+    stage: Callable[[Callable[[str, DataFrame], DataFrame]], None],
+    completed: dict[str, dict[str, str]] | None = None,
+) -> dict[str, str]:
+    """Like :func:`run_step`, for steps whose later outputs derive from earlier ones.
+
+    ``stage`` receives ``write(name, df)``, which writes ``df`` into the
+    attempt folder and returns the written data read back, so each later
+    output reads a finished file instead of recomputing its inputs.
+    """
+    done = log.completed() if completed is None else completed
+    if step in done:
+        return done[step]
+    attempt = log.new_attempt(step)
+    paths: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{attempt}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        paths[name] = path
+        return log.spark.read.schema(df.schema).parquet(path)
+
+    stage(write)
+    log.commit(step, paths)
+    done[step] = paths
+    return paths
+
+
 @dataclass(frozen=True)
 class Platform:
     """The eleven platform tables as one immutable bundle; a change returns a new bundle."""
