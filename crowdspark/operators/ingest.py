@@ -63,11 +63,12 @@ def ingest_project_types(raw: DataFrame, employees: DataFrame) -> Checked:
     return Checked("project_types", df, lambda rows: {"project_types": accepted_of(rows).select(*_cols("project_types"))})
 
 
-def ingest_users(raw: DataFrame, stored_users: DataFrame | None = None) -> Checked:
+def ingest_users(raw: DataFrame, stored_users: DataFrame | None = None, check_cards: bool = True) -> Checked:
     """Sign-up calls: a user plus a backer role, a creator role or both, all or nothing.
 
     ``kind`` is matched exactly.  A backer needs the full postal address, a
     creator only the country; a pure creator's street address is dropped.
+    ``check_cards`` applies the rule that the two payment cards differ.
     """
     kind = F.col("kind")
     backer = kind.isin("BACKER", "BOTH")
@@ -81,7 +82,7 @@ def ingest_users(raw: DataFrame, stored_users: DataFrame | None = None) -> Check
                 | (F.coalesce(backer, F.lit(False)) & any_null("street", "num", "zip", "country"))
                 | (F.coalesce(creator, F.lit(False)) & F.col("country").isNull()),
             ),
-            ("check", fails(F.col("cc1") == F.col("cc2"))),
+            ("check", fails(F.col("cc1") == F.col("cc2")) & F.lit(check_cards)),
             ("role", not_passes(kind.isin(*ROLES))),
         ],
     )
@@ -175,11 +176,13 @@ def ingest_pledges(
     rewards: DataFrame,
     backers: DataFrame,
     stored_backs: DataFrame | None = None,
+    check_window: bool = True,
 ) -> Checked:
     """Pledges into backs: pledge window and reward minimum (skipped), then table rules.
 
     ``stored_backs`` holds pledges written by earlier batches; their keys
-    reject new rows as ``duplicate_key``.
+    reject new rows as ``duplicate_key``.  Without ``check_window`` the pledge
+    date is not judged (a schema that stores no pledge date).
     """
     win = project_windows(projects, rewards).withColumnRenamed("id", "_pid").withColumn("_known", F.lit(True))
     df = _prepare(raw).join(win, F.col("id") == F.col("_pid"), "left")
@@ -190,7 +193,8 @@ def ingest_pledges(
         [
             (
                 "backing_window",
-                not_passes(F.col("_known") & (F.col("created") <= F.col("backing")) & (F.col("backing") <= F.col("deadline"))),
+                not_passes(F.col("_known") & (F.col("created") <= F.col("backing")) & (F.col("backing") <= F.col("deadline")))
+                & F.lit(check_window),
             ),
             ("reward_amount", not_passes(F.col("amount") >= min_amt)),
             ("not_null", any_null("email", "name")),

@@ -35,7 +35,27 @@ def with_row_id(df: DataFrame) -> DataFrame:
 
 
 def apply_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
-    return df.withColumn("reason", first_failure(rules))
+    """Set ``reason`` to the first failing rule; a reason the input already carries comes first."""
+    reason = first_failure(rules)
+    if "reason" in df.columns:
+        reason = F.coalesce(F.col("reason"), reason)
+    return df.withColumn("reason", reason)
+
+
+def flag_too_long(df: DataFrame, limits: Sequence[tuple[str, int, Column | None]]) -> DataFrame:
+    """Give ``too_long`` to rows whose strings exceed a column's length limit in characters.
+
+    Each limit is (column, characters, applies) where ``applies`` limits the
+    rule to some rows (NULL means every row).  NULL values never fail.
+    """
+    over = F.lit(False)
+    for col, limit, applies in limits:
+        exceeded = F.coalesce(F.length(col) > limit, F.lit(False))
+        over = over | (exceeded if applies is None else (exceeded & F.coalesce(applies, F.lit(False))))
+    reason = F.when(over, F.lit("too_long"))
+    if "reason" in df.columns:
+        reason = F.coalesce(F.col("reason"), reason)
+    return df.withColumn("reason", reason)
 
 
 _ROW_SPAN = "9223372036854775808"  # 2^63: row ids are non-negative longs

@@ -20,6 +20,7 @@ from crowdspark.operators import checks as C
 from crowdspark.operators import ingest as I
 from crowdspark.operators import maintenance as M
 from crowdspark.operators.audit import integrity_report
+from crowdspark.plans.alternate import alternate_row_counts, run_alternate_load
 from crowdspark.plans.incremental import load_pledges_in_pieces, seq_bounds
 from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load
 from crowdspark.schema import PLATFORM_TABLES, RAW_TABLES
@@ -56,6 +57,12 @@ def resume_load_platform(spark: SparkSession, raw_dir: str, folder: str | None =
     return load_platform(spark, raw_dir, folder)
 
 
+def alternate_schema_load(spark: SparkSession, raw_dir: str, folder: str | None = None) -> DataFrame:
+    """Full load under the length-bounded alternate schema; row count per written table."""
+    folder = folder or f"{work_root(spark)}/crowdspark/alternate-{input_fingerprint(raw_dir, RAW_TABLES)}"
+    return alternate_row_counts(spark, run_alternate_load(spark, raw_dir, folder))
+
+
 def verify_state_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return integrity_report(state(spark, raw_dir))
 
