@@ -84,11 +84,12 @@ def mark_repeats(
     """Reject as ``duplicate_key`` every otherwise-valid row that is not first for its key.
 
     ``order`` gives "first"; the row id breaks ties between copies.  Keys in
-    ``stored_keys`` (already written by an earlier batch) reject every row.
+    ``stored_keys`` (rows an earlier batch wrote to a table keyed on ``key``,
+    so each key once) reject every row.
     """
     valid = df.filter(F.col("reason").isNull())
     if stored_keys is not None:
-        valid = valid.join(stored_keys.select(*key).distinct(), list(key), "left_anti")
+        valid = valid.join(stored_keys.select(*key), list(key), "left_anti")
     first, row_of = _first_key(order)
     winners = (
         valid.groupBy(*key)
