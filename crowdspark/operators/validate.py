@@ -89,7 +89,11 @@ def mark_repeats(
     """
     valid = df.filter(F.col("reason").isNull())
     if stored_keys is not None:
-        valid = valid.join(stored_keys.select(*key), list(key), "left_anti")
+        # Narrow the stored keys to the batch's own keys first: a small batch's keys can be
+        # broadcast into the scan of the stored table, so that table is never shuffled.
+        batch_keys = valid.select(*key).distinct()
+        seen = stored_keys.select(*key).join(batch_keys, list(key), "left_semi")
+        valid = valid.join(seen, list(key), "left_anti")
     first, row_of = _first_key(order)
     winners = (
         valid.groupBy(*key)
