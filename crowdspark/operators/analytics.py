@@ -348,3 +348,39 @@ def approx_pledge_quantiles_by_type(p: Platform, accuracy: int = 10000) -> DataF
     return _typed_backs(p).groupBy("ptype").agg(F.count(F.lit(1)).alias("pledges"), q.alias("_q")).select(
         "ptype", "pledges", money(F.col("_q")[0]).alias("p50"), money(F.col("_q")[1]).alias("p90")
     )
+
+
+def refund_outcomes_by_type(p: Platform, days: int = LATE_REFUND_DAYS) -> DataFrame:
+    """Refund decisions per project type and decision month: accepted, rejected, and rejected
+    because the request came more than ``days`` days after the deadline."""
+    decided = (
+        p.refunds.join(p.backs.select(F.col("email"), F.col("id").alias("pid"), "request"), ["email", "pid"])
+        .join(p.projects.select(F.col("id").alias("pid"), "ptype", "deadline"), "pid")
+        .withColumn("month", F.trunc("date", "month"))
+    )
+    late = F.col("request") > F.date_add("deadline", days)
+    return decided.groupBy("ptype", "month").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
+        F.count(F.when(~F.col("accepted") & late, 1)).alias("rejected_late"),
+    )
+
+
+def creator_track_record(p: Platform, today: str | _dt.date = "2025-07-01") -> DataFrame:
+    """Per creator: projects launched, finished by ``today``, funded among the finished, and the
+    median days to goal (pledges dated <= today) over the projects that reached it.
+
+    The median keeps a count per distinct day value, so its memory is bounded by
+    the range of days, not by the creator's number of projects.
+    """
+    status = p.projects.select("id", "email", "goal", "deadline").join(
+        p.backs.groupBy("id").agg(F.sum("amount").alias("total")), "id", "left"
+    ).join(closest_date_goal(p, today), "id", "left")
+    finished = F.col("deadline") < date_lit(today)
+    return status.groupBy("email").agg(
+        F.count(F.lit(1)).alias("projects"),
+        F.count(F.when(finished, 1)).alias("finished"),
+        F.count(F.when(finished & (F.coalesce(F.col("total"), F.lit(0)) >= F.col("goal")), 1)).alias("funded"),
+        F.median("days").alias("median_days_to_goal"),
+    )

@@ -460,3 +460,14 @@ def stream_rejection_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return S.rejection_counts(
         _signup_sink(spark, raw_dir), _pledge_sink(spark, raw_dir), _refund_sink(spark, raw_dir), _update_sink(spark, raw_dir)
     )
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def refund_outcomes_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return A.refund_outcomes_by_type(state(spark, raw_dir))
+
+
+def creator_track_record(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    return A.creator_track_record(state(spark, raw_dir), today)

@@ -514,6 +514,20 @@ QUERIES["stream_rejection_counts"] = f"""
     UNION ALL SELECT 'updates', reason FROM u_v) x
   WHERE reason IS NOT NULL GROUP BY source_table, reason"""
 
+QUERIES["refund_outcomes_by_type"] = """
+  SELECT p.ptype, CAST(date_trunc('month', r.date) AS DATE) AS month, count(*) AS decisions,
+         count(*) FILTER (WHERE r.accepted) AS accepted, count(*) FILTER (WHERE NOT r.accepted) AS rejected,
+         count(*) FILTER (WHERE NOT r.accepted AND b.request > p.deadline + 90) AS rejected_late
+  FROM st_refunds r JOIN st_backs b ON b.email = r.email AND b.id = r.pid JOIN st_projects p ON p.id = r.pid
+  GROUP BY p.ptype, month"""
+QUERIES["creator_track_record"] = f"""{_CLOSEST},
+totals AS (SELECT id, sum(amount) AS total FROM st_backs GROUP BY id)
+  SELECT p.email, count(*) AS projects, count(*) FILTER (WHERE p.deadline < {TODAY}) AS finished,
+         count(*) FILTER (WHERE p.deadline < {TODAY} AND coalesce(t.total, 0) >= p.goal) AS funded,
+         median(c.days) AS median_days_to_goal
+  FROM st_projects p LEFT JOIN totals t ON t.id = p.id LEFT JOIN closest c ON c.id = p.id
+  GROUP BY p.email"""
+
 
 def statements() -> dict[str, str]:
     """Query name -> complete SQL statement over the raw tables."""
