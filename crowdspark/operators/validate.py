@@ -26,14 +26,23 @@ ROW_ID = "_row"
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
-    """Tag each raw row with a stable unique id, so identical copies stay distinguishable.
+    """Tag each raw row with a unique id, so identical copies stay distinguishable.
 
-    The id is taken right after the scan; a lost partition is recomputed from
-    the same file split and gets the same ids.
+    The duplicate check reads the batch twice and needs the same ids both
+    times.  A file scan, filtered or not, returns its rows in the same
+    partitions and order each time it is read (a lost partition is recomputed
+    from the same file split), so ids taken right after the scan are stable.
+    Input that went through a shuffle is not; pass it through :func:`stable`.
     """
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
+def stable(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back, so every later read
+    sees the same partitions and row order (a shuffled input does not)."""
+    return df.checkpoint(eager=True)
+
+
 def apply_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """Set ``reason`` to the first failing rule; a reason the input already carries comes first."""
     reason = first_failure(rules)
