@@ -132,6 +132,37 @@ def rename_project_types(p: Platform, mapping: DataFrame | None = None) -> tuple
     return changed, changed.projects.select("id", "ptype")
 
 
+def rename_project_ids(p: Platform, mapping: DataFrame) -> tuple[Platform, DataFrame]:
+    """Renumber projects (``mapping``: old_id, new_id), carrying the ids into rewards and updates.
+
+    Pledges refer to reward tiers without cascading, so a project with pledges
+    is refused as 'blocked'; a new id that is already a project, or the target
+    of another row, is refused as 'collision'.
+    """
+    blocked = p.backs.select(F.col("id").alias("old_id")).distinct().withColumn("_blocked", F.lit(True))
+    taken = p.projects.select(F.col("id").alias("new_id")).withColumn("_taken", F.lit(True))
+    targets = mapping.groupBy("new_id").agg(F.count(F.lit(1)).alias("_targets"))
+    judged = mapping.join(blocked, "old_id", "left").join(taken, "new_id", "left").join(targets, "new_id", "left")
+    reason = (
+        F.when(F.col("_blocked").isNotNull(), F.lit("blocked"))
+        .when(F.col("_taken").isNotNull() | (F.col("_targets") > 1), F.lit("collision"))
+        .otherwise(F.lit(None).cast("string"))
+    )
+    report = judged.select("old_id", "new_id", reason.isNull().alias("applied"), reason.alias("reason"))
+    applied = report.filter("applied").select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new"))
+
+    def renumber(df: DataFrame, name: str) -> DataFrame:
+        out = df.join(applied, df["id"] == applied["_old"], "left")
+        return out.withColumn("id", F.coalesce(F.col("_new"), F.col("id"))).select(*_cols(name))
+
+    changed = p.with_tables(
+        projects=renumber(p.projects, "projects"),
+        rewards=renumber(p.rewards, "rewards"),
+        updates=renumber(p.updates, "updates"),
+    )
+    return changed, report
+
+
 def delete_rewards(p: Platform, cutoff: str | _dt.date = "2024-01-01") -> tuple[Platform, DataFrame]:
     """Delete the reward tiers of projects with deadline < cutoff, except tiers a pledge refers to."""
     old = p.projects.filter(F.col("deadline") < date_lit(cutoff)).select("id")

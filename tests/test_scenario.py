@@ -144,3 +144,13 @@ def test_closest_date_goal_over_several_days(spark, p):
     assert days[12] == 8 and days[13] == 0 and days[3] is None
     # Pledges after today do not count.
     assert {r.id: r.days for r in A.closest_date_goal(q, D(2022, 11, 24)).collect()}[12] is None
+
+
+def test_rename_project_ids(spark, p):
+    mapping = spark.createDataFrame([(3, 300), (0, 400), (12, 1), (13, 500), (11, 500)], "old_id long, new_id long")
+    changed, report = M.rename_project_ids(p, mapping)
+    got = {r.old_id: r.reason for r in report.collect()}
+    assert got == {3: None, 0: "blocked", 12: "collision", 13: "collision", 11: "blocked"}
+    ids = {r.id for r in changed.projects.collect()}
+    assert 300 in ids and 3 not in ids and 0 in ids and 12 in ids
+    assert {r.id for r in changed.rewards.collect()} == ids
