@@ -367,13 +367,23 @@ def assign_project_ids(spark: SparkSession, raw_dir: str, start: int = 1) -> Dat
 # ---------------------------------------------------------------- incremental pledge loads
 
 
-def resume_pledge_load(spark: SparkSession, raw_dir: str, folder: str | None = None, pieces: int = 8) -> DataFrame:
-    """Pledge ingestion in resumable arrival-ordered pieces; the final backs table."""
+PLEDGES_PER_PIECE = 50_000_000
+
+
+def resume_pledge_load(
+    spark: SparkSession, raw_dir: str, folder: str | None = None, pieces: int | None = None
+) -> DataFrame:
+    """Pledge ingestion in resumable arrival-ordered pieces; the final backs table.
+
+    By default a piece holds about 50 million pledges (at least two pieces),
+    so a restart repeats at most one piece's work.
+    """
     p = state(spark, raw_dir, "projects")
+    pledges = read_raw(spark, raw_dir, "pledges")
+    if pieces is None:
+        pieces = max(2, -(-pledges.count() // PLEDGES_PER_PIECE))  # a count from Parquet metadata
     folder = folder or f"{work_root(spark)}/crowdspark/pledge-pieces-{input_fingerprint(raw_dir, RAW_TABLES)}"
-    loaded = load_pledges_in_pieces(
-        spark, read_raw(spark, raw_dir, "pledges"), p.projects, p.rewards, p.backers, folder, pieces
-    )
+    loaded = load_pledges_in_pieces(spark, pledges, p.projects, p.rewards, p.backers, folder, pieces)
     return loaded.backs
 
 
