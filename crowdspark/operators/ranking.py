@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdspark.sources.store import work_root
+
 
 def _check_n(n: int | None) -> None:
     if n is not None and n < 0:
@@ -27,6 +29,7 @@ def _check_n(n: int | None) -> None:
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", start: int = 1) -> DataFrame:
     """Add dense positions ``start, start+1, ...`` following ``order`` (which must be total)."""
+    work_root(df.sparkSession)  # checkpoints go to the session's shared folder
     parts = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     parts = parts.checkpoint()  # pin the range split: both passes below must see the same partitions
     sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdspark.functions.rules import first_failure, severity_of
+from crowdspark.sources.store import work_root
 
 ROW_ID = "_row"
 
@@ -40,6 +41,7 @@ def with_row_id(df: DataFrame) -> DataFrame:
 def stable(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back, so every later read
     sees the same partitions and row order (a shuffled input does not)."""
+    work_root(df.sparkSession)  # checkpoints go to the session's shared folder
     return df.checkpoint(eager=True)
 
 

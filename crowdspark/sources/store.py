@@ -33,24 +33,21 @@ LAYOUT = "v3"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate and derived tables.
+    """The shared folder for intermediate and derived tables, also used for checkpoints.
 
     Taken from ``spark.checkpoint.dir``.  Only a local-mode session without
     that setting gets a private temporary folder; on a cluster the setting is
     required, because a machine-local folder is not visible to executors.
     """
-    root = spark.conf.get(WORK_DIR_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(WORK_DIR_CONF, None) or sc.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
-        elif (sc.master or "").startswith("local"):
-            root = tempfile.mkdtemp(prefix="crowdspark-")
-            sc.setCheckpointDir(root)
-            spark.conf.set(WORK_DIR_CONF, root)
-        else:
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(f"set {WORK_DIR_CONF} to a shared folder before running crowdspark jobs")
+        root = tempfile.mkdtemp(prefix="crowdspark-")
+        spark.conf.set(WORK_DIR_CONF, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
