@@ -85,9 +85,6 @@ class LoadedPlatform:
         """Every row of raw batch ``source`` with its verdict (reason and severity NULL when accepted)."""
         return self.spark.read.parquet(self.step_outputs[source][f"verdicts/{source}"])
 
-    def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, name)
-
 
 def _stage(make: Callable[[], Checked]):
     """Write a step's verdicts once, then derive its tables and rejected rows from the written copy."""

@@ -21,7 +21,6 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdspark.schema import PLATFORM, PLATFORM_TABLES
@@ -65,14 +64,6 @@ def input_fingerprint(raw_dir: str, names: tuple[str, ...]) -> str:
     return h.hexdigest()[:16]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("text").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 _PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType()),
