@@ -8,15 +8,15 @@ from compare import spark_rows
 from pyspark.sql import functions as F
 
 from crowdspark.operators import analytics as A
-from crowdspark.operators.ingest import ingest_pledges, ingest_users
+from crowdspark.operators.ingest import ingest_pledges, ingest_updates, ingest_users
 from crowdspark.plans.load import run_load
 from crowdspark.sources.raw import read_raw
 from crowdspark.streaming import streams as S
 from crowdspark.streaming.sink import raw_stream
 
 
-def _deliveries(spark, df, folder, pieces):
-    """Write ``df`` as ``pieces`` files in _seq order, each file older than the next."""
+def _deliveries(spark, df, folder, pieces, reverse=False):
+    """Write ``df`` as ``pieces`` files in _seq order (or reversed), each file older than the next."""
     os.makedirs(folder)
     bounds = df.approxQuantile("_seq", [i / pieces for i in range(1, pieces)], 0.0)
     edges = [None, *bounds, None]
@@ -31,7 +31,7 @@ def _deliveries(spark, df, folder, pieces):
         (data,) = [f for f in os.listdir(tmp) if f.endswith(".parquet")]
         target = os.path.join(folder, f"delivery-{i:03d}.parquet")
         os.rename(os.path.join(tmp, data), target)
-        stamp = time.time() - 1000 + i * 10
+        stamp = time.time() - 1000 + (pieces - i if reverse else i) * 10
         os.utime(target, (stamp, stamp))
 
 
@@ -73,3 +73,26 @@ def test_signup_stream_equals_batch(spark, small_dir, scratch):
     whole = ingest_users(signups)
     for name in ("users", "backers", "creators"):
         assert spark_rows(sink.read(name)) == spark_rows(whole.tables[name])
+
+
+def test_refund_request_stream_in_any_order(spark, small_dir, loaded, scratch):
+    """The valid request with the largest _seq decides, even when later requests arrive first."""
+    p = loaded.platform("pledges")
+    requests = read_raw(spark, small_dir, "refund_requests")
+    incoming = os.path.join(scratch, "incoming")
+    _deliveries(spark, requests, incoming, 3, reverse=True)
+    stream = raw_stream(spark, incoming, "refund_requests", "delivery-*.parquet")
+    sink = S.refund_request_stream(spark, stream, p, os.path.join(scratch, "r"))
+    want = loaded.platform("refund_requests").backs.select("email", "id", "request")
+    assert spark_rows(S.requested_backs(sink, p.backs).select("email", "id", "request")) == spark_rows(want)
+
+
+def test_update_stream_keeps_one_per_instant(spark, small_dir, loaded, scratch):
+    projects = loaded.platform().projects
+    news = read_raw(spark, small_dir, "updates").withColumn("_seq", F.monotonically_increasing_id())
+    incoming = os.path.join(scratch, "incoming")
+    _deliveries(spark, news, incoming, 3)
+    stream = raw_stream(spark, incoming, "updates", "delivery-*.parquet")
+    sink = S.update_stream(spark, stream, projects, os.path.join(scratch, "u"))
+    whole = ingest_updates(read_raw(spark, small_dir, "updates"), projects).tables["updates"]
+    assert spark_rows(sink.read("updates").select("time", "id")) == spark_rows(whole.select("time", "id"))
