@@ -62,14 +62,35 @@ def money(c: Column) -> Column:
     return c.cast(MONEY)
 
 
-def ratio_key(total: Column, goal: Column) -> Column:
-    """total / goal as decimal(38,18), a sort key for funding ratios.
+# Euclid's algorithm on amounts below 10^18 cents ends within 90 steps.
+_RATIO_TERMS = 100
+_RATIO_END = "10000000000000000000000000000000000000"  # 10^37, larger than any term
 
-    Narrowing the total to decimal(20,2) before dividing keeps 18 fractional
-    digits.  Two different ratios with goals below 10^7 differ by more than
-    10^-18, so they never collapse into a tie.
+
+def ratio_key(total: str, goal: str) -> Column:
+    """An exact sort key for the fraction total / goal, two positive money columns named here.
+
+    The key is the fraction's continued-fraction expansion [q0; q1, q2, ...]
+    found with Euclid's algorithm on the amounts in cents.  A larger q0 means
+    a larger fraction, a larger q1 a smaller one, and so on alternately, so
+    the terms are stored with alternating signs.  A closing term stands for
+    the infinite term after the last one.  Comparing two keys element by
+    element then orders the fractions exactly, with equal fractions giving
+    equal keys.
+    """
+    cents = "CAST(`{}` * 100 AS DECIMAL(38,0))"
+    a0, b0 = cents.format(total), cents.format(goal)
+    expr = f"""
+        aggregate(
+          sequence(1, {_RATIO_TERMS}),
+          named_struct('a', {a0}, 'b', {b0}, 'k', CAST(array() AS ARRAY<DECIMAL(38,0)>)),
+          (acc, i) -> IF(acc.b = 0, acc, named_struct(
+            'a', acc.b,
+            'b', acc.a - CAST(acc.a div acc.b AS DECIMAL(38,0)) * acc.b,
+            'k', concat(acc.k, array(CAST(IF(i % 2 = 1, 1, -1) * CAST(acc.a div acc.b AS DECIMAL(38,0)) AS DECIMAL(38,0)))))),
+          acc -> concat(acc.k, array(CAST(IF(size(acc.k) % 2 = 0, 1, -1) * {_RATIO_END} AS DECIMAL(38,0)))))
     """
-    return total.cast(T.DecimalType(20, 2)) / goal
+    return F.expr(expr)
 
 
 def match_flag(

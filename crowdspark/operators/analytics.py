@@ -197,7 +197,7 @@ def _success_candidates(p: Platform, today: str | _dt.date, ptype: str | None) -
         projects = projects.filter(F.col("ptype") == ptype)
     projects = projects.select("id", "ptype", "name", "email", "goal", "deadline")
     totals = p.backs.join(projects.select("id"), "id", "left_semi").groupBy("id").agg(F.sum("amount").alias("total"))
-    return projects.join(totals, "id").withColumn("_ratio", ratio_key(F.col("total"), F.col("goal")))
+    return projects.join(totals, "id").withColumn("_ratio", ratio_key("total", "goal"))
 
 
 def _success_order() -> list[Column]:

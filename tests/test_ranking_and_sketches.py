@@ -2,9 +2,12 @@
 
 import math
 import random
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
+from crowdspark.functions.rules import ratio_key
 from crowdspark.operators import analytics as A
 from crowdspark.operators.ranking import number_rows, top_n, top_n_per_group
 from crowdspark.plans import jobs
@@ -54,3 +57,19 @@ def test_approx_quantiles_rank_error(spark, small_dir):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks, "the estimate is an amount that occurs"
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_ratio_key_orders_fractions_exactly(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(1500):
+        g = rng.choice([rng.randint(1, 10**4), rng.randint(1, 10**12), rng.randint(10**15, 10**18 - 1)])
+        t = rng.choice([rng.randint(1, 10**6), g * rng.randint(1, 5), g + rng.choice([-1, 1]), rng.randint(1, 10**20)])
+        rows.append((i, Decimal(t) / 100, Decimal(g) / 100))
+    for j in range(100):  # neighbouring fractions with denominators near 10^17 cents
+        g = 10**17 + j
+        rows += [(10000 + j, Decimal(g - 1) / 100, Decimal(g) / 100), (20000 + j, Decimal(g) / 100, Decimal(g + 1) / 100)]
+    df = spark.createDataFrame(rows, "id long, total decimal(28,2), goal decimal(18,2)")
+    got = [r.id for r in df.orderBy(ratio_key("total", "goal").desc(), F.col("id")).collect()]
+    want = [r[0] for r in sorted(rows, key=lambda r: (-Fraction(int(r[1] * 100), int(r[2] * 100)), r[0]))]
+    assert got == want
