@@ -28,7 +28,14 @@ from crowdspark.sources import raw as R
 from crowdspark.sources.raw import read_raw
 from crowdspark.streaming import streams as S
 from crowdspark.streaming.sink import raw_stream
-from crowdspark.sources.store import Platform, input_fingerprint, read_table, save_platform, work_root
+from crowdspark.sources.store import (
+    Platform,
+    input_fingerprint,
+    read_saved_platform,
+    read_table,
+    save_platform,
+    work_root,
+)
 
 TODAY = "2025-07-01"
 REFUND_DAY = "2026-07-01"
@@ -70,8 +77,9 @@ def verify_state_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
 def save_and_reload_state(spark: SparkSession, raw_dir: str, folder: str | None = None) -> DataFrame:
     """Save the platform tables to ``folder`` (replacing any earlier save) and read them back."""
     folder = folder or f"{work_root(spark)}/crowdspark/saved-{input_fingerprint(raw_dir, RAW_TABLES)}"
-    paths = save_platform(state(spark, raw_dir), folder)
-    rows = [(n, read_table(spark, paths[n], n).count()) for n in PLATFORM_TABLES]
+    save_platform(state(spark, raw_dir), folder)
+    saved = read_saved_platform(spark, folder)
+    rows = [(n, saved[n].count()) for n in PLATFORM_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

@@ -93,6 +93,18 @@ class ProgressLog:
                 done[r.step] = (r.committed_at, dict(r.outputs))
         return {step: outputs for step, (_, outputs) in done.items()}
 
+    def latest(self, prefix: str) -> dict[str, str] | None:
+        """Outputs of the most recent record whose step starts with ``prefix``."""
+        try:
+            rows = self.spark.read.schema(_PROGRESS_SCHEMA).json(self.log_path).filter(
+                f"startswith(step, '{prefix}')"
+            ).collect()
+        except AnalysisException:
+            return None
+        if not rows:
+            return None
+        return dict(max(rows, key=lambda r: (r.committed_at, r.step)).outputs)
+
     def commit(self, step: str, outputs: Mapping[str, str]) -> None:
         stamp = _dt.datetime.now(_dt.UTC).isoformat()
         record = self.spark.createDataFrame([(step, dict(outputs), stamp)], _PROGRESS_SCHEMA)
@@ -197,10 +209,27 @@ def read_platform(spark: SparkSession, paths: Mapping[str, str]) -> Platform:
 
 
 def save_platform(platform: Platform, folder: str) -> dict[str, str]:
-    """Write every table to ``folder/<table>``, replacing what a previous save left there."""
+    """Save every table under ``folder``; a later save to the same folder replaces this one.
+
+    Each save writes a new version folder and then commits it in the folder's
+    progress log, so readers always see one complete save.  Earlier versions
+    stay on disk untouched.
+    """
+    log = ProgressLog(platform.employees.sparkSession, folder)
+    version = f"{folder.rstrip('/')}/save-{uuid.uuid4().hex}"
     paths = {}
     for name in PLATFORM_TABLES:
-        path = f"{folder.rstrip('/')}/{name}"
-        platform[name].select(*PLATFORM[name].columns).write.mode("overwrite").parquet(path)
+        path = f"{version}/{name}"
+        platform[name].select(*PLATFORM[name].columns).write.mode("errorifexists").parquet(path)
         paths[name] = path
+    stamp = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f")
+    log.commit(f"save-{stamp}", paths)
     return paths
+
+
+def read_saved_platform(spark: SparkSession, folder: str) -> Platform:
+    """The most recent complete save in ``folder``, read with the declared types."""
+    paths = ProgressLog(spark, folder).latest("save-")
+    if paths is None:
+        raise FileNotFoundError(f"no saved platform in {folder}")
+    return read_platform(spark, paths)

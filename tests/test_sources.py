@@ -12,7 +12,7 @@ from crowdspark.plans import jobs
 from crowdspark.plans.load import run_load
 from crowdspark.schema import PLATFORM_TABLES, RAW_TABLES
 from crowdspark.sources.raw import SchemaMismatch, read_raw
-from crowdspark.sources.store import read_table, save_platform
+from crowdspark.sources.store import read_saved_platform, save_platform
 
 
 def test_reads_every_raw_table(spark, small_dir):
@@ -45,11 +45,11 @@ def test_lossy_type_fails_and_lossless_widening_reads(spark, scratch):
 def test_save_replaces_and_reads_back_typed(spark, small_dir, scratch):
     p = run_load(spark, small_dir, os.path.join(scratch, "state")).platform()
     folder = os.path.join(scratch, "saved")
-    save_platform(p, folder)
-    paths = save_platform(p, folder)  # a second save replaces the first
+    save_platform(p.with_tables(backs=p.backs.limit(5)), folder)
+    save_platform(p, folder)  # a second save replaces the first
+    saved = read_saved_platform(spark, folder)
     for name in PLATFORM_TABLES:
-        back = read_table(spark, paths[name], name)
-        assert back.schema == p[name].schema
-        assert spark_rows(back) == spark_rows(p[name])
-    times = read_table(spark, paths["updates"], "updates").agg(F.min("time")).first()[0]
+        assert saved[name].schema == p[name].schema
+        assert spark_rows(saved[name]) == spark_rows(p[name])
+    times = saved.updates.agg(F.min("time")).first()[0]
     assert isinstance(times, dt.datetime)
