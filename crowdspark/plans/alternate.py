@@ -12,6 +12,7 @@ accepted finds no project.  Refund requests are not part of this load.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,5 +160,9 @@ def run_alternate_load(spark: SparkSession, raw_dir: str, folder: str) -> dict[s
 
 
 def alternate_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    rows = [(name, spark.read.parquet(p).count()) for name, p in paths.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """One row per table of the alternate load: table_name and row_count."""
+    parts = [
+        spark.read.parquet(p).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for name, p in paths.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

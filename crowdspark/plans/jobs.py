@@ -22,7 +22,7 @@ from crowdspark.operators import maintenance as M
 from crowdspark.operators.audit import integrity_report
 from crowdspark.plans.alternate import alternate_row_counts, run_alternate_load
 from crowdspark.plans.incremental import load_pledges_in_pieces, seq_bounds
-from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load
+from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load, table_counts
 from crowdspark.schema import PLATFORM_TABLES, RAW_TABLES
 from crowdspark.sources import raw as R
 from crowdspark.sources.raw import read_raw
@@ -79,8 +79,7 @@ def save_and_reload_state(spark: SparkSession, raw_dir: str, folder: str | None
     folder = folder or f"{work_root(spark)}/crowdspark/saved-{input_fingerprint(raw_dir, RAW_TABLES)}"
     save_platform(state(spark, raw_dir), folder)
     saved = read_saved_platform(spark, folder)
-    rows = [(n, saved[n].count()) for n in PLATFORM_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return table_counts({n: saved[n] for n in PLATFORM_TABLES})
 
 
 def _verdicts(spark: SparkSession, raw_dir: str, source: str, *columns: str) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdspark.operators import ingest
 from crowdspark.operators.audit import integrity_report
@@ -169,9 +171,15 @@ def loaded_platform(spark: SparkSession, raw_dir: str, until: str | None = None)
     return run_load(spark, raw_dir, default_folder(spark, raw_dir), until=until)
 
 
+def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table: table_name and row_count, as one lazy union of counts."""
+    parts = [
+        df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def row_counts(loaded: LoadedPlatform) -> DataFrame:
     """One row per platform table: table_name and row_count."""
-    spark = loaded.spark
-    paths = loaded.table_paths()
-    rows = [(name, spark.read.parquet(paths[name]).count()) for name in PLATFORM_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    p = loaded.platform()
+    return table_counts({name: p[name] for name in PLATFORM_TABLES})
