@@ -15,7 +15,8 @@ from crowdspark.plans import jobs
 
 def test_number_rows_is_dense_and_ordered(spark):
     rng = random.Random(7)
-    rows = [(i, rng.randint(0, 50), rng.random()) for i in range(2000)]
+    # Group 0 holds about half of the rows, like a hot project type.
+    rows = [(i, 0 if rng.random() < 0.5 else rng.randint(1, 50), rng.random()) for i in range(2000)]
     df = spark.createDataFrame(rows, "id long, g long, v double").repartition(7)
     got = {r.id: r.rank for r in number_rows(df, [F.col("v").desc(), F.col("id")]).collect()}
     want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (-r[2], r[0])))}
@@ -27,6 +28,8 @@ def test_number_rows_is_dense_and_ordered(spark):
     for row in sorted(rows, key=lambda r: (-r[2], r[0])):
         by_group.setdefault(row[1], []).append(row[0])
     assert {(r.g, r.rank, r.id) for r in per} == {(g, i + 1, x) for g, ids in by_group.items() for i, x in enumerate(ids[:3])}
+    every = top_n_per_group(df, ["g"], [F.col("v").desc(), F.col("id")], None).collect()
+    assert {(r.g, r.rank, r.id) for r in every} == {(g, i + 1, x) for g, ids in by_group.items() for i, x in enumerate(ids)}
 
 
 def test_approx_backers_within_bounds(spark, small_dir):
