@@ -71,6 +71,7 @@ def alternate_schema_load(spark: SparkSession, raw_dir: str, folder: str | None
 
 
 def verify_state_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Audit the loaded tables: per table, rows and the rows breaking a key, reference, NOT NULL or CHECK rule."""
     return integrity_report(state(spark, raw_dir))
 
 
@@ -88,26 +89,32 @@ def _verdicts(spark: SparkSession, raw_dir: str, source: str, *columns: str) ->
 
 
 def ingest_employees(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The load's verdict on every employee row: id, name, salary, reason, severity."""
     return _verdicts(spark, raw_dir, "employees", "id", "name", "salary")
 
 
 def ingest_project_types(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The load's verdict on every project-type row, checked against the stored employees."""
     return _verdicts(spark, raw_dir, "project_types", "name", "id")
 
 
 def ingest_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The load's verdict on every sign-up call (a user plus its backer and/or creator role)."""
     return _verdicts(spark, raw_dir, "signups", "email", "_seq", "kind")
 
 
 def ingest_verifications(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The load's verdict on every identity verification, checked against users and employees."""
     return _verdicts(spark, raw_dir, "verifies", "email", "id", "verified", "_seq")
 
 
 def ingest_projects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The load's verdict on every project submission with its reward tiers."""
     return _verdicts(spark, raw_dir, "projects", "id", "_seq")
 
 
 def ingest_pledges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The load's verdict on every pledge: window and tier minimum (skipped), then the table's rules."""
     return _verdicts(spark, raw_dir, "pledges", "email", "id", "_seq")
 
 
@@ -117,10 +124,12 @@ def apply_refund_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def ingest_refunds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The load's verdict on every refund decision, with late requests forced to rejected."""
     return _verdicts(spark, raw_dir, "refunds", "email", "pid", "_seq", "accepted")
 
 
 def ingest_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The load's verdict on every news-log row, one message per (time, project)."""
     return _verdicts(spark, raw_dir, "updates", "time", "id", "message")
 
 
@@ -128,82 +137,102 @@ def ingest_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def find_superbackers(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """Stored backers who, as of ``today``, backed many recently successful projects across
+    types, or pledged a lot to them without recent refund activity."""
     return A.find_superbackers(state(spark, raw_dir), today)
 
 
 def find_top_success(
     spark: SparkSession, raw_dir: str, n: int | None = 10, today: str | _dt.date = TODAY, ptype: str = "Games"
 ) -> DataFrame:
+    """Top ``n`` finished projects of ``ptype`` by pledged total relative to goal, ties by later deadline then id."""
     return A.find_top_success(state(spark, raw_dir), n, today, ptype)
 
 
 def closest_date_goal(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """Per project, days from creation until pledges dated up to ``today`` first reached the goal."""
     return A.closest_date_goal(state(spark, raw_dir), today)
 
 
 def find_top_popular(
     spark: SparkSession, raw_dir: str, n: int | None = 10, today: str | _dt.date = TODAY, ptype: str = "Games"
 ) -> DataFrame:
+    """Top ``n`` projects of ``ptype`` that reached their goal fastest after creation."""
     return A.find_top_popular(state(spark, raw_dir), n, today, ptype)
 
 
 def successful_projects(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY, days: int = 30) -> DataFrame:
+    """Projects whose deadline fell in the ``days`` before ``today`` and whose pledges reached the goal."""
     return A.successful_projects(state(spark, raw_dir), today, days)
 
 
 def verified_users(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """Users verified on or before ``today``."""
     return A.verified_users(state(spark, raw_dir), today)
 
 
 def diverse_backers(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """Verified users who backed at least five recently successful projects of at least three types."""
     return A.diverse_backers(state(spark, raw_dir), today)
 
 
 def high_value_backers(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """Verified users who pledged at least 1500 to recently successful projects, without recent refund activity."""
     return A.high_value_backers(state(spark, raw_dir), today)
 
 
 def recent_refund_activity(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY, days: int = 30) -> DataFrame:
+    """Users with a refund request or decision dated on or after ``today - days``."""
     return A.recent_refund_activity(state(spark, raw_dir), today, days)
 
 
 def project_funding(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pledged total per project against its goal, and whether the goal was reached."""
     return A.project_funding(state(spark, raw_dir))
 
 
 def late_refund_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pledges whose refund request came more than 90 days after the deadline."""
     return A.late_refund_requests(state(spark, raw_dir))
 
 
 def approx_backers_per_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct backers per project type (within 5%; exact below 1000)."""
     return A.approx_backers_per_type(state(spark, raw_dir))
 
 
 def approx_pledge_quantiles_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pledge count and approximate median and 90th percentile amount per project type."""
     return A.approx_pledge_quantiles_by_type(state(spark, raw_dir))
 
 
 def top_success_per_type(spark: SparkSession, raw_dir: str, n: int | None = 10, today: str | _dt.date = TODAY) -> DataFrame:
+    """The ``find_top_success`` ranking for every project type at once."""
     return A.top_success_per_type(state(spark, raw_dir), n, today)
 
 
 def top_popular_per_type(spark: SparkSession, raw_dir: str, n: int | None = 10, today: str | _dt.date = TODAY) -> DataFrame:
+    """The ``find_top_popular`` ranking for every project type at once."""
     return A.top_popular_per_type(state(spark, raw_dir), n, today)
 
 
 def superbacker_measures(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """Per backer of a recently successful project, the measures behind the superbacker test."""
     return A.superbacker_measures(state(spark, raw_dir), today)
 
 
 def funding_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily pledged amounts and running totals per project."""
     return A.funding_curve(state(spark, raw_dir))
 
 
 def project_status_snapshot(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """One status line per project as of ``today``."""
     return A.project_status_snapshot(state(spark, raw_dir), today)
 
 
 def superbackers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The superbacker list on the first day of every month from 2023-02 to 2026-07."""
     return A.superbackers_by_month(state(spark, raw_dir))
 
 
@@ -226,22 +255,27 @@ def rejection_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_user_role(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per sign-up row, whether its kind is exactly BACKER, CREATOR or BOTH."""
     return C.check_user_role(read_raw(spark, raw_dir, "signups"))
 
 
 def check_project_reward(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per project submission, whether it names at least one reward tier."""
     return C.check_project_reward(read_raw(spark, raw_dir, "projects"))
 
 
 def check_reward_amount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per pledge, whether its tier exists and the amount meets the tier minimum."""
     return C.check_reward_amount(read_raw(spark, raw_dir, "pledges"), state(spark, raw_dir, "projects").rewards)
 
 
 def check_backing_window(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per pledge, whether its date lies within its stored project's window."""
     return C.check_backing_window(read_raw(spark, raw_dir, "pledges"), state(spark, raw_dir, "projects").projects)
 
 
 def check_refund(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per refund decision: skipped, forced to rejected (late request) or kept."""
     p = state(spark, raw_dir, "refund_requests")
     return C.check_refund(read_raw(spark, raw_dir, "refunds"), p.backs, p.projects)
 
@@ -253,22 +287,27 @@ def check_refund_request(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULL count of every raw column that feeds a NOT NULL platform column."""
     return C.check_not_null(R.read_raw_batches(spark, raw_dir), RAW_TABLES)
 
 
 def check_predicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw rows breaking each of the six CHECK rules (NULL passes)."""
     return C.check_predicates(R.read_raw_batches(spark, raw_dir))
 
 
 def check_primary_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per raw table, rows repeating the key of an earlier row."""
     return C.check_primary_key(R.read_raw_batches(spark, raw_dir))
 
 
 def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per reference, raw rows whose reference finds no raw parent."""
     return C.check_foreign_keys(R.read_raw_batches(spark, raw_dir))
 
 
 def check_max_length(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per sign-up and project row, the columns over the alternate schema's length limits."""
     return C.check_max_length(R.read_raw_batches(spark, raw_dir))
 
 
@@ -339,6 +378,8 @@ def refund_cycle(spark: SparkSession, raw_dir: str, eid: int = 1, today: str | _
 
 
 def cascade_email_rename(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lower-case stored emails with upper-case letters, cascading to backers, creators and
+    projects where no reference blocks it."""
     before = state(spark, raw_dir)
     after, report = M.cascade_email_rename(before)
     _write_changes(spark, raw_dir, "email_rename", before, after)
@@ -346,12 +387,14 @@ def cascade_email_rename(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def rename_project_types(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Upper-case project type names, cascading to projects, unless the new name collides."""
     before = state(spark, raw_dir)
     after, _ = M.rename_project_types(before)
     return _write_changes(spark, raw_dir, "type_rename", before, after).projects.select("id", "ptype")
 
 
 def delete_rewards(spark: SparkSession, raw_dir: str, cutoff: str | _dt.date = "2024-01-01") -> DataFrame:
+    """Delete the tiers of projects whose deadline is before ``cutoff``, unless a pledge refers to them."""
     before = state(spark, raw_dir)
     after, report = M.delete_rewards(before, cutoff)
     _write_changes(spark, raw_dir, "delete_rewards", before, after)
@@ -359,6 +402,7 @@ def delete_rewards(spark: SparkSession, raw_dir: str, cutoff: str | _dt.date = "
 
 
 def delete_unbacked_projects(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """Try to delete finished projects without pledges; refused while rewards, updates or pledges refer to them."""
     before = state(spark, raw_dir)
     after, report = M.delete_unbacked_projects(before, today)
     _write_changes(spark, raw_dir, "delete_projects", before, after)
@@ -444,36 +488,44 @@ def stream_pledges(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stream_signups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sign-ups processed as a stream; the users table once the input is consumed."""
     return _signup_sink(spark, raw_dir).read("users")
 
 
 def stream_refund_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refund-request updates applied as a stream; backs (email, id, request) once consumed."""
     backs = state(spark, raw_dir, "pledges").backs
     return S.requested_backs(_request_sink(spark, raw_dir), backs).select("email", "id", "request")
 
 
 def stream_refunds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refund decisions loaded as a stream; the refunds table once consumed."""
     return _refund_sink(spark, raw_dir).read("refunds")
 
 
 def stream_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The news log appended as a stream; one (time, id) per stored message once consumed."""
     return _update_sink(spark, raw_dir).read("updates").select("time", "id")
 
 
 def stream_project_funding(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Running pledged total per project from the pledge stream."""
     return S.running_funding(_pledge_sink(spark, raw_dir), state(spark, raw_dir, "projects").projects)
 
 
 def stream_goal_reached(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per project, the pledge day its streamed pledges first reached the goal."""
     return S.goal_reached(_pledge_sink(spark, raw_dir), state(spark, raw_dir, "projects").projects)
 
 
 def stream_late_refund_watch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pledges whose current refund request, as streamed, is more than 90 days past the deadline."""
     p = state(spark, raw_dir, "pledges")
     return S.late_watch(_request_sink(spark, raw_dir), p.backs, p.projects)
 
 
 def stream_rejection_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rejected and skipped rows of the sign-up, pledge, refund and news-log streams."""
     return S.rejection_counts(
         _signup_sink(spark, raw_dir), _pledge_sink(spark, raw_dir), _refund_sink(spark, raw_dir), _update_sink(spark, raw_dir)
     )
@@ -483,8 +535,10 @@ def stream_rejection_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def refund_outcomes_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refund decisions per project type and month: accepted, rejected, rejected as late."""
     return A.refund_outcomes_by_type(state(spark, raw_dir))
 
 
 def creator_track_record(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """Per creator: projects launched, finished, funded and median days to goal."""
     return A.creator_track_record(state(spark, raw_dir), today)
