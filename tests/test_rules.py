@@ -7,6 +7,7 @@ import pytest
 import scenario
 
 from crowdspark.operators import ingest as I
+from crowdspark.operators.constraints import insert_rows
 from crowdspark.schema import RAW_SCHEMAS
 
 D = dt.date
@@ -145,3 +146,31 @@ def test_update_rules(spark, p):
         (1, "", "not_null"), (1, "  kept byte for byte  ", ""), (1, "no time", "not_null"),
         (99, "unknown project", "foreign_key"),
     ]
+
+
+def test_insert_rows_applies_the_table_rules(spark, p):
+    rows = [
+        ("diamond", 0, Decimal(9000), 1),  # a new tier for project 0
+        ("ruby", 0, Decimal(0), 2),  # breaks min_amt > 0
+        ("ruby", 999, Decimal(5), 3),  # no such project
+        ("bronze", 0, Decimal(5), 4),  # the key (bronze, 0) is already stored
+        (None, 1, Decimal(5), 5),
+        ("emerald", 1, Decimal(5), 6),
+        ("emerald", 1, Decimal(6), 7),  # the key is taken by _seq 6 of the same batch
+    ]
+    batch = spark.createDataFrame(rows, "name string, id bigint, min_amt decimal(18,2), _seq bigint")
+    changed, checked = insert_rows(p, "rewards", batch)
+    assert _verdicts(checked) == {1: None, 2: "check", 3: "foreign_key", 4: "duplicate_key", 5: "not_null", 6: None, 7: "duplicate_key"}
+    assert changed.rewards.count() == p.rewards.count() + 2
+    # A pledge must name a stored tier of its project and come from a stored backer.
+    pledge = spark.createDataFrame(
+        [
+            (scenario.b(4), "diamond", 0, D(2023, 1, 1), None, Decimal(9500), 1),  # the tier added above
+            (scenario.b(1), "diamond", 0, D(2023, 1, 1), None, Decimal(9500), 2),  # b01 already backs project 0
+            ("stranger@example.com", "bronze", 1, D(2023, 1, 1), None, Decimal(9500), 3),
+            (scenario.b(4), "ruby", 1, D(2023, 1, 1), None, Decimal(9500), 4),  # no such tier
+        ],
+        "email string, name string, id bigint, backing date, request date, amount decimal(18,2), _seq bigint",
+    )
+    _, pledged = insert_rows(changed, "backs", pledge)
+    assert _verdicts(pledged) == {1: None, 2: "duplicate_key", 3: "foreign_key", 4: "foreign_key"}
