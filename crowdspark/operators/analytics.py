@@ -89,6 +89,8 @@ def superbacker_measures_asof(
     with an array filter; there is no join against the date list.
     """
     dates = sorted({as_date(d) for d in dates})
+    any_dates = bool(dates)
+    dates = dates or [_dt.date(1970, 1, 1)]  # placeholder; without dates the result is filtered empty
     grid = F.array(*[F.lit(d) for d in dates])
 
     def hits(deadline: Column) -> Column:
@@ -97,7 +99,7 @@ def superbacker_measures_asof(
     candidates = p.projects.filter(
         (F.col("deadline") < F.lit(dates[-1])) & (F.col("deadline") >= F.lit(dates[0] - _dt.timedelta(days=days)))
     ).select("id", "ptype", "goal", hits(F.col("deadline")).alias("as_of_dates"))
-    candidates = candidates.filter(F.size("as_of_dates") > 0)
+    candidates = candidates.filter((F.size("as_of_dates") > 0) & F.lit(any_dates))
     totals = (
         p.backs.join(candidates.select("id"), "id", "left_semi").groupBy("id").agg(F.sum("amount").alias("total"))
     )

@@ -154,3 +154,7 @@ def test_rename_project_ids(spark, p):
     ids = {r.id for r in changed.projects.collect()}
     assert 300 in ids and 3 not in ids and 0 in ids and 12 in ids
     assert {r.id for r in changed.rewards.collect()} == ids
+
+
+def test_superbackers_by_month_without_months(p):
+    assert A.superbackers_by_month(p, "2030-02-01", "2030-01-01").count() == 0
