@@ -40,27 +40,57 @@ def raw_stream(
 
 
 class EpochSink:
-    """Committed micro-batch outputs of one stream, by output name."""
+    """Committed micro-batch outputs of one stream, by output name.
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType]):
+    Every ``compact_every`` micro-batches the outputs so far are rewritten as
+    one compacted copy (committed like a micro-batch), so a reader lists the
+    latest compaction plus the few micro-batches after it, not every folder
+    the stream ever wrote.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType], compact_every: int = 50
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schemas = dict(schemas)
+        self.compact_every = compact_every
         self.log = ProgressLog(spark, self.folder)
 
-    def _paths(self, name: str) -> list[str]:
+    @staticmethod
+    def _number(step: str) -> int:
+        return int(step.rsplit("-", 1)[1])
+
+    def _visible(self) -> tuple[dict[str, str] | None, list[dict[str, str]]]:
+        """The latest compaction (if any) and the micro-batches committed after it."""
         done = self.log.completed()
-        return [out[name] for step, out in sorted(done.items()) if step.startswith("epoch-") and name in out]
+        compactions = sorted((s for s in done if s.startswith("compact-")), key=self._number)
+        base = self._number(compactions[-1]) if compactions else -1
+        epochs = sorted(
+            (s for s in done if s.startswith("epoch-") and self._number(s) > base), key=self._number
+        )
+        return (done[compactions[-1]] if compactions else None), [done[s] for s in epochs]
 
     def read(self, name: str) -> DataFrame:
         """Every committed micro-batch's ``name`` output, as one DataFrame."""
-        paths = self._paths(name)
+        compacted, epochs = self._visible()
+        paths = ([compacted[name]] if compacted and name in compacted else []) + [
+            out[name] for out in epochs if name in out
+        ]
         if not paths:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
     def commit(self, epoch_id: int, build: Callable[[], Mapping[str, DataFrame]]) -> None:
         run_step(self.log, f"epoch-{epoch_id:010d}", build)
+        _, pending = self._visible()
+        if len(pending) >= self.compact_every:
+            # AQE sizes the rewritten files ("rebalance"), however many small ones went in.
+            run_step(
+                self.log,
+                f"compact-{epoch_id:010d}",
+                lambda: {name: self.read(name).hint("rebalance") for name in self.schemas},
+            )
 
     @property
     def checkpoint(self) -> str:

@@ -70,7 +70,9 @@ def signup_stream(spark: SparkSession, stream: DataFrame, folder: str) -> EpochS
     return sink
 
 
-def pledge_stream(spark: SparkSession, stream: DataFrame, p: Platform, folder: str) -> EpochSink:
+def pledge_stream(
+    spark: SparkSession, stream: DataFrame, p: Platform, folder: str, compact_every: int = 50
+) -> EpochSink:
     """Pledges into backs as they arrive, against the stored projects, tiers and backers.
 
     Besides the rows, every micro-batch records its pledged amount per project
@@ -92,6 +94,7 @@ def pledge_stream(spark: SparkSession, stream: DataFrame, p: Platform, folder: s
                 ]
             ),
         },
+        compact_every,
     )
 
     def process(batch: DataFrame):

@@ -47,9 +47,11 @@ def test_pledge_stream_equals_batch(spark, small_dir, loaded, scratch):
     _deliveries(spark, pledges, incoming, 4)
     sink_dir = os.path.join(scratch, "sink")
 
-    sink = S.pledge_stream(spark, raw_stream(spark, incoming, "pledges", "delivery-*.parquet"), p, sink_dir)
-    epochs = [s for s in sink.log.completed() if s.startswith("epoch-")]
-    assert len(epochs) == 4
+    # Compacting after every second micro-batch: readers see one compaction plus newer batches.
+    sink = S.pledge_stream(spark, raw_stream(spark, incoming, "pledges", "delivery-*.parquet"), p, sink_dir, 2)
+    done = sink.log.completed()
+    assert len([s for s in done if s.startswith("epoch-")]) == 4
+    assert len([s for s in done if s.startswith("compact-")]) == 2
     whole = ingest_pledges(pledges, p.projects, p.rewards, p.backers)
     assert spark_rows(sink.read("backs")) == spark_rows(whole.tables["backs"])
 
@@ -60,7 +62,7 @@ def test_pledge_stream_equals_batch(spark, small_dir, loaded, scratch):
     assert spark_rows(S.goal_reached(sink, p.projects)) == spark_rows(reached)
 
     # A restart from the saved progress writes nothing new.
-    again = S.pledge_stream(spark, raw_stream(spark, incoming, "pledges", "delivery-*.parquet"), p, sink_dir)
+    again = S.pledge_stream(spark, raw_stream(spark, incoming, "pledges", "delivery-*.parquet"), p, sink_dir, 2)
     assert spark_rows(again.read("backs")) == spark_rows(whole.tables["backs"])
     assert len([s for s in again.log.completed() if s.startswith("epoch-")]) == 4
 
