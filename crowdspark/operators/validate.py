@@ -9,7 +9,8 @@ per key in the batch's order is kept and the others are rejected as
 The first row per key is found with a grouped ``min`` over (order..., row id),
 which Spark pre-aggregates on the map side, so a key, or a group of resent
 copies holding a large share of the batch, never lands whole in one task.
-The verdict is then joined back on the unique row id, which spreads evenly.
+Only the keys that have a contest (several valid rows, or a key already
+stored) are joined back to the batch.
 """
 
 from __future__ import annotations
@@ -97,27 +98,37 @@ def mark_repeats(
     ``order`` gives "first"; the row id breaks ties between copies.  Keys in
     ``stored_keys`` (rows an earlier batch wrote to a table keyed on ``key``,
     so each key once) reject every row.
+
+    Only keys with more than one valid row, or already stored, need a verdict
+    from a join; a key with a single valid row keeps it.  Those keys are
+    usually few, so adaptive execution can broadcast them (after checking
+    their size at run time) and the batch itself is not shuffled; otherwise
+    the join falls back to a sort-merge join on the key.
     """
+    key = list(key)
     valid = df.filter(F.col("reason").isNull())
+    decided = None
     if stored_keys is not None:
         # Narrow the stored keys to the batch's own keys first: a small batch's keys can be
         # broadcast into the scan of the stored table, so that table is never shuffled.
         batch_keys = valid.select(*key).distinct()
-        seen = stored_keys.select(*key).join(batch_keys, list(key), "left_semi")
-        valid = valid.join(seen, list(key), "left_anti")
+        seen = stored_keys.select(*key).join(batch_keys, key, "left_semi")
+        valid = valid.join(seen, key, "left_anti")
+        decided = seen.select(*key, F.lit(-1).cast("bigint").alias("_winner"))  # no row of the batch wins
     first, row_of = _first_key(order)
-    winners = (
+    repeated = (
         valid.groupBy(*key)
-        .agg(first.alias("_first"))
-        .select(row_of(F.col("_first")).alias(ROW_ID), F.lit(True).alias("_wins"))
+        .agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"))
+        .filter(F.col("_n") > 1)
+        .select(*key, row_of(F.col("_first")).alias("_winner"))
+    )
+    if decided is not None:
+        repeated = repeated.unionByName(decided)
+    out = df.join(repeated, key, "left")
+    loses = F.col("reason").isNull() & F.col("_winner").isNotNull() & (F.col(ROW_ID) != F.col("_winner"))
+    return out.withColumn("reason", F.when(loses, F.lit("duplicate_key")).otherwise(F.col("reason"))).drop(
+        "_winner"
     )
-    out = df.join(winners, ROW_ID, "left")
-    return out.withColumn(
-        "reason",
-        F.when(F.col("reason").isNull() & F.col("_wins").isNull(), F.lit("duplicate_key")).otherwise(
-            F.col("reason")
-        ),
-    ).drop("_wins")
 
 
 def finish(df: DataFrame) -> DataFrame:
