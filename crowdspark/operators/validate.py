@@ -15,6 +15,7 @@ stored) are joined back to the batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -101,9 +102,9 @@ def mark_repeats(
 
     Only keys with more than one valid row, or already stored, need a verdict
     from a join; a key with a single valid row keeps it.  Those keys are
-    usually few, so adaptive execution can broadcast them (after checking
-    their size at run time) and the batch itself is not shuffled; otherwise
-    the join falls back to a sort-merge join on the key.
+    usually few; they are written first, so the join sees their real size and
+    broadcasts them when small, leaving the batch unshuffled.  Otherwise it is
+    a sort-merge join on the key.
     """
     key = list(key)
     valid = df.filter(F.col("reason").isNull())
@@ -124,6 +125,13 @@ def mark_repeats(
     )
     if decided is not None:
         repeated = repeated.unionByName(decided)
+    # Written once to the shared folder, the contested keys come back with their real size, so
+    # the planner broadcasts them when they fit under the broadcast threshold and sort-merges
+    # otherwise.
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/crowdspark/contested-{uuid.uuid4().hex}"
+    repeated.write.parquet(path)
+    repeated = spark.read.schema(repeated.schema).parquet(path)
     out = df.join(repeated, key, "left")
     loses = F.col("reason").isNull() & F.col("_winner").isNotNull() & (F.col(ROW_ID) != F.col("_winner"))
     return out.withColumn("reason", F.when(loses, F.lit("duplicate_key")).otherwise(F.col("reason"))).drop(
