@@ -5,7 +5,9 @@ import io
 
 import pytest
 
+from crowdspark.operators.ingest import ingest_pledges
 from crowdspark.plans import jobs
+from crowdspark.sources.raw import read_raw
 
 BATCH_JOBS = [
     "find_superbackers", "find_top_success", "closest_date_goal", "find_top_popular", "successful_projects",
@@ -34,3 +36,12 @@ def test_no_python_udf_or_all_pairs_join(spark, small_dir, name):
 def test_date_filters_reach_the_scan(spark, small_dir):
     plan = _plan(jobs.successful_projects(spark, small_dir))
     assert "PushedFilters: [IsNotNull(deadline), GreaterThanOrEqual(deadline" in plan
+
+
+def test_pledge_check_broadcasts_small_sides(spark, small_dir):
+    """With small lookups and few contested keys, pledges are checked without being shuffled."""
+    p = jobs.state(spark, small_dir, "projects")
+    checked = ingest_pledges(read_raw(spark, small_dir, "pledges"), p.projects, p.rewards, p.backers)
+    plan = _plan(checked.rows)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") >= 3
