@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crowdspark.llm import bpe, decontaminate, placement, secrets
+from crowdspark.llm import bpe, decontaminate, minhash, placement, quality, secrets
 from crowdspark.llm.saved import saved
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
@@ -14,6 +15,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(key: str, folds: int) -> Column:
+    """A fold number that depends on the key alone."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
 def place_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard, of 256, that stores each document."""
     return placement.place(table(spark, folder, "documents"), "doc_id", SHARDS)
@@ -33,3 +39,22 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents share a passage with which benchmark items."""
     return decontaminate.overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by shared three-word shingles, at a similarity of 0.85 or more."""
+    return minhash.near_duplicates(table(spark, folder, "documents"), size=3, threshold=0.85)
+
+
+def quality_classifier(documents: DataFrame, labels: DataFrame) -> quality.Classifier:
+    """A classifier that never saw the labels of fold 1 of 3."""
+    return quality.fit(documents, labels.filter(fold("doc_id", 3) != 1))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; ``held_out`` marks those whose labels were not learned from."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score(documents, quality_classifier(documents, table(spark, folder, "labels")))
+    return scored.select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
