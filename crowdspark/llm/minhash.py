@@ -6,11 +6,12 @@ batch at a time: a pair is dropped as soon as its true similarity, given the mat
 far, reaches the threshold with less than a chosen probability.  The survivors' full
 sets decide.
 
-Within a band's bucket, documents are first compared with one of them, the pivot.
-Members of a group of copies mostly join it at once, so a bucket of n documents costs
-about n comparisons.  Further rounds take other pivots, and only for buckets that still
-hold several components; at last, all pairs that remain between components are compared,
-so no link between candidates is lost.
+Within a band's bucket, documents are first compared with one of them, the pivot: the one
+that shares most buckets with others, hence the likely original of a group of copies.  A
+bucket of n documents so costs n comparisons, and most groups are joined at once.  A family
+of candidates that still falls apart is then compared in whole, block by block: tasks get
+the sets of two blocks, count common shingles by matrix products, and return only which
+documents hang together.  So no link between candidates is lost, and pairs are never listed.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ from crowdspark.llm.saved import saved
 BANDS, ROWS = 20, 5
 #: Hashes compared before each decision, and the accepted probability that a dropped pair was similar enough.
 BATCH, MISS = 20, 1e-5
-#: Rounds with single pivots, before all remaining pairs.
-PIVOT_ROUNDS = 3
+#: Documents in each of the two blocks that a task compares.
+BLOCK = 2048
 #: Ids of documents to compare that are broadcast at most (under 200 MB); more are joined by a shuffle.
 BROADCAST_IDS = 5_000_000
 
@@ -127,34 +128,89 @@ def _survivors(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFra
     return pairs.join(one, "a").join(two, "b").select("a", "b", "least_a", "least_b").mapInArrow(prune, "a long, b long")
 
 
-def _links(pairs: DataFrame, documents: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    hundredths = round(threshold * 100)
+def _texts(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of some documents."""
+    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return documents.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+
+
+def _links(pairs: DataFrame, documents: DataFrame, size: int, hundredths: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, None
         for batch in batches:
             linked = []
-            for a, text_a, text_b in zip(batch.column(0), batch.column(2), batch.column(3), strict=True):
-                if a != last:
-                    last, left = a, shingles(text_a.as_py(), size)
-                right = shingles(text_b.as_py(), size)
+            for b, text_a, text_b in zip(batch.column(1), batch.column(2), batch.column(3), strict=True):
+                if b != last:
+                    last, left = b, shingles(text_b.as_py(), size)
+                right = shingles(text_a.as_py(), size)
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 linked.append(100 * both >= hundredths * (len(left) + len(right) - both))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+    texts = _texts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     return (
-        pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(confirm, "a long, b long")
     )
 
 
+def joined(sets: list[np.ndarray], hundredths: int) -> np.ndarray:
+    """For each set, the first of those that links between similar sets lead to."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1  # a shingle of one set alone is in no intersection
+    owner, number = owner[times[number] > 1], column[number[times[number] > 1]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(number[-1]) + 1 if len(number) else 0, 1024):
+        some = slice(*np.searchsorted(number, [at, at + 1024]))
+        has = np.zeros((len(sets), 1024), np.float32)
+        has[owner[some], number[some] - at] = 1
+        common += has @ has.T
+    linked = 100.0 * common >= hundredths * (sizes[:, None] + sizes - common.astype(float))
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        least = np.array([first[row].min() for row in linked])
+        if (least == first).all():
+            return first
+        first = least
+
+
+def _family_links(families: DataFrame, documents: DataFrame, size: int, hundredths: int) -> DataFrame:
+    """Enough links (``a``, ``b``) to connect what belongs together in each family (``doc_id``, ``family``, ``n``)."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([shingles(text.as_py(), size).tobytes() for text in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "shingles"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids = group.column("doc_id").to_numpy()
+        first = joined([np.frombuffer(s.as_py(), np.uint64) for s in group.column("shingles")], hundredths)
+        moved = first != np.arange(len(ids))
+        return pa.table({"a": ids[first[moved]], "b": ids[moved]})
+
+    sets = _texts(documents, families.select("doc_id")).mapInArrow(gather, "doc_id long, shingles binary")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    return (
+        families.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("doc_id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .join(sets, "doc_id")
+        .groupBy("family", "i", "j")
+        .applyInArrow(compare, "a long, b long")
+    )
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -163,6 +219,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8)
     links lead to, and ``kept`` marks that document.  Null and blank texts have no shingles
     and link with nothing.  Ids must be unique; other columns are not read.
     """
+    hundredths = round(threshold * 100)
     signed = saved(signatures(documents, size), "signatures")
     classes = signed.filter("n_shingles > 0").groupBy("same").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("least").alias("least")
@@ -170,42 +227,30 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8)
     classes = saved(classes, "classes")
     keys = [F.xxhash64(F.lit(k), F.substring("least", 4 * ROWS * k + 1, 4 * ROWS)) for k in range(BANDS)]
     buckets = classes.select("doc_id", F.explode(F.array(*keys)).alias("key"))
-    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = saved(buckets.join(shared, "key"), "buckets")
 
-    links, compared, members = None, None, buckets.withColumn("component", F.col("doc_id"))
-    for turn in range(PIVOT_ROUNDS + 1):
-        if turn < PIVOT_ROUNDS:
-            rank = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
-            pivots = members.groupBy("key").agg(F.min(rank).alias("pivot"))
-            others = pivots.select("key", F.col("pivot.doc_id").alias("other"), F.col("pivot.component").alias("near"))
-        else:
-            others = members.select("key", F.col("doc_id").alias("other"), F.col("component").alias("near"))
-        pairs = (
-            members.join(others, "key")
-            .filter("component != near")
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-            .distinct()
-        )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        compared = pairs if compared is None else compared.union(pairs)
-        found = saved(_links(saved(_survivors(pairs, classes, threshold), "survivors"), documents, size, threshold), "links")
-        links = found if links is None else links.union(found)
-        parts = components(links)
-        members = buckets.join(parts, F.col("doc_id") == F.col("node"), "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-        )
-        mixed_keys = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = saved(members.join(mixed_keys.filter("low < high").select("key"), "key"), "members")
-
-    first = classes.select("same", F.col("doc_id").alias("node"))
-    if links is not None:
-        first = first.join(parts, "node", "left").select("same", F.coalesce("component", "node").alias("node"))
-    component = F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id"))
+    company = buckets.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    pivots = buckets.join(company, "doc_id").groupBy("key").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot"))
+    pairs = buckets.join(pivots, "key").filter("doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+    pairs = saved(pairs.distinct(), "pairs")
+    links = saved(_links(saved(_survivors(pairs, classes, threshold), "survivors"), documents, size, hundredths), "links")
+
+    families = components(pairs).withColumnRenamed("component", "family")
+    parts = families.join(components(links), "node", "left").select(
+        F.col("node").alias("doc_id"), "family", F.coalesce("component", "node").alias("component")
+    )
+    apart = parts.groupBy("family").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    # The one pair of a family of two has been compared.
+    apart = apart.filter("n > 2 and low < high").select("family", "n")
+    families = saved(parts.select("doc_id", "family").join(apart, "family"), "families")
+    links = links.union(saved(_family_links(families, documents, size, hundredths), "links"))
+
+    first = classes.select("same", F.col("doc_id").alias("node")).join(components(links), "node", "left")
+    first = first.select("same", F.coalesce("component", "node").alias("first"))
+    component = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
     return (
         signed.select("doc_id", "n_shingles", "same")
         .join(first, "same", "left")

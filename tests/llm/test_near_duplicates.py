@@ -82,6 +82,13 @@ def test_components_equal_those_of_all_pairs(spark, texts, size, threshold):
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_a_family_split_into_blocks_gives_the_same(spark, texts, monkeypatch):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = sorted(minhash.near_duplicates(df, 3, 0.9).collect())
+    monkeypatch.setattr(minhash, "BLOCK", 7)
+    assert sorted(minhash.near_duplicates(df, 3, 0.9).collect()) == whole
+
+
 def test_no_documents(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicates(df).count() == 0
