@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdspark.llm import bpe, decontaminate, minhash, placement, quality, secrets
+from crowdspark.llm import bpe, decontaminate, minhash, placement, quality, repeats, secrets
 from crowdspark.llm.saved import saved
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
@@ -58,3 +58,10 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier in the corpus."""
+    return repeats.without_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
