@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdspark.llm import bpe, decontaminate, minhash, placement, quality, repeats, secrets
+from crowdspark.llm import bpe, decontaminate, minhash, placement, quality, repeats, secrets, vectors
 from crowdspark.llm.saved import saved
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
@@ -65,3 +65,8 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.without_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.95 or more."""
+    return vectors.near_duplicates(table(spark, folder, "embeddings"))
