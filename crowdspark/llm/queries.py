@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdspark.llm import bpe, decontaminate, minhash, placement, quality, repeats, secrets, vectors
+from crowdspark.llm import bpe, decontaminate, language_model, minhash, placement, quality, repeats, secrets, vectors
 from crowdspark.llm.saved import saved
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
@@ -70,3 +70,9 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings linked by a cosine of 0.95 or more."""
     return vectors.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by a language model and by word frequency; fold 1 of 5 is held out."""
+    path = bpe.tokenizer_file("byte_bpe_50k.json")
+    return language_model.score(table(spark, folder, "documents"), "crc32(cast(doc_id as string)) % 5 = 1", path)

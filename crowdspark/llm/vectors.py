@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from crowdspark.llm.components import components
 from crowdspark.llm.saved import saved
 
-#: Vectors in a shard, about.
-SHARD = 8192
+#: Vectors in a shard, about, and how many of them one task searches for in another shard.
+SHARD, QUERIES = 32_768, 4096
 #: Neighbours that a node chooses (it also keeps those that chose it), out of how many nearest.
 DEGREE, NEAREST = 12, 32
 #: First width of beams, queries walked at once, queries per audit, and the share of links to find.
@@ -30,8 +30,8 @@ def build_layer(unit: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """For each of ``nodes``, its neighbours among them; -1 fills the rows."""
     points, chosen = unit[nodes], [[] for _ in nodes]
     k = min(NEAREST, len(nodes) - 1)
-    for at in range(0, len(nodes) if k > 0 else 0, 1024):
-        some = np.arange(at, min(at + 1024, len(nodes)))
+    for at in range(0, len(nodes) if k > 0 else 0, 256):
+        some = np.arange(at, min(at + 256, len(nodes)))
         near = points[some] @ points.T
         near[np.arange(len(some)), some] = -2
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
@@ -188,6 +188,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
         row = group.to_pylist()[0]
         ids, times = ([np.frombuffer(row[k + side], np.int64) for side in ("", "_2")] for k in ("ids", "times"))
         points = [np.frombuffer(row["points" + side]).reshape(-1, row["size"]) for side in ("", "_2")]
+        some = slice(row["part"] * QUERIES, (row["part"] + 1) * QUERIES)
+        ids[0], times[0], points[0] = ids[0][some], times[0][some], points[0][some]
         graph = Graph.__new__(Graph)
         graph.unit = points[1].astype(np.float32)
         graph.layers, n = [], len(ids[1])
@@ -196,11 +198,12 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
             n //= 16
         graph.top = max(1, n)
         one, two = find_links(points[0], graph, threshold)
-        if row["shard"] == row["shard_2"]:  # each link is found from both ends, or from one; count it for both
-            pairs = np.unique(np.sort(np.stack([one, two])[:, one != two], axis=0), axis=1)
-            one, two = pairs
         a, b = ids[0][one], ids[1][two]
-        links = np.concatenate([np.stack([a, times[1][two]]), np.stack([b, times[0][one]])], axis=1)
+        links = np.stack([a, times[1][two]])
+        if row["shard"] == row["shard_2"]:  # every vector asks for itself here
+            links = links[:, a != b]
+        else:
+            links = np.concatenate([links, np.stack([b, times[0][one]])], axis=1)
         nodes, at = np.unique(links[0], return_inverse=True)
         far, near = spanning(a, b)
         return pa.table(
@@ -212,8 +215,14 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
         )
 
     second = shards.select(*(F.col(c).alias(f"{c}_2" if c != "size" else c) for c in shards.columns))
-    pairs = shards.withColumn("shard_2", F.explode(F.sequence("shard", F.col("shards") - 1))).join(second, ["size", "shard_2"])
-    found = saved(pairs.groupBy("size", "shard", "shard_2").applyInArrow(compare, "a long, b long, n long"), "found")
+    parts = F.sequence(F.lit(0), F.floor((F.length("ids") / 8 - 1) / QUERIES).cast("int"))
+    pairs = (
+        shards.withColumn("shard_2", F.explode(F.sequence("shard", F.col("shards") - 1)))
+        .withColumn("part", F.explode(parts))
+        .join(second, ["size", "shard_2"])
+    )
+    found = pairs.groupBy("size", "shard", "shard_2", "part").applyInArrow(compare, "a long, b long, n long")
+    found = saved(found, "found")
 
     totals = found.filter("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("links"))
     parts = components(found.filter("b is not null").select("a", "b"))

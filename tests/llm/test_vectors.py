@@ -25,8 +25,9 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     first = np.arange(len(points))
     for _ in range(len(points)):
         first = np.array([first[row].min() for row in linked])
-    for shard in (8192, 150):
+    for shard, queries in ((8192, 4096), (150, 64)):
         monkeypatch.setattr(vectors, "SHARD", shard)
+        monkeypatch.setattr(vectors, "QUERIES", queries)
         found = {r.vec_id: r for r in vectors.near_duplicates(df).collect()}
         assert len(found) == len(rows)
         counts = np.array([found[i].n_links for i in range(len(points))])
