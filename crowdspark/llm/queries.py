@@ -74,5 +74,5 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is, by a language model and by word frequency; fold 1 of 5 is held out."""
-    path = bpe.tokenizer_file("byte_bpe_50k.json")
+    path = bpe.tokenizer_file("byte_bpe_50k.tiktoken")
     return language_model.score(table(spark, folder, "documents"), "crc32(cast(doc_id as string)) % 5 = 1", path)
