@@ -50,7 +50,8 @@ def severity_of(reason: Column) -> Column:
 
 
 def as_date(value: str | _dt.date) -> _dt.date:
-    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value)
+    """A date, from year-month-day text if need be; months and days may lack leading zeros."""
+    return value if isinstance(value, _dt.date) else _dt.datetime.strptime(value, "%Y-%m-%d").date()
 
 
 def date_lit(value: str | _dt.date) -> Column:

@@ -51,7 +51,7 @@ def _deadline_in_window(today: Column, days: int) -> Column:
 def successful_projects(p: Platform, today: str | _dt.date, days: int = RECENT_DAYS) -> DataFrame:
     """Projects whose deadline fell in the last ``days`` days and whose pledges reached the goal."""
     recent = p.projects.filter(_deadline_in_window(date_lit(today), days)).select("id", "ptype", "goal")
-    totals = p.backs.join(recent.select("id"), "id", "left_semi").groupBy("id").agg(F.sum("amount").alias("total"))
+    totals = p.backs.groupBy("id").agg(F.sum("amount").alias("total"))  # summed before the shuffle by project
     return recent.join(totals, "id").filter(F.col("total") >= F.col("goal")).select("id", "ptype")
 
 
@@ -198,7 +198,7 @@ def _success_candidates(p: Platform, today: str | _dt.date, ptype: str | None) -
     if ptype is not None:
         projects = projects.filter(F.col("ptype") == ptype)
     projects = projects.select("id", "ptype", "name", "email", "goal", "deadline")
-    totals = p.backs.join(projects.select("id"), "id", "left_semi").groupBy("id").agg(F.sum("amount").alias("total"))
+    totals = p.backs.groupBy("id").agg(F.sum("amount").alias("total"))
     return projects.join(totals, "id").withColumn("_ratio", ratio_key("total", "goal"))
 
 
@@ -241,7 +241,7 @@ def goal_reached_on(backs: DataFrame, projects: DataFrame) -> DataFrame:
 def closest_date_goal(p: Platform, today: str | _dt.date = "2025-07-01", projects: DataFrame | None = None) -> DataFrame:
     """Per stored project, days from creation until pledges dated <= today first reached the goal (NULL if never)."""
     projects = p.projects if projects is None else projects
-    backs = p.backs.filter(F.col("backing") <= date_lit(today)).join(projects.select("id"), "id", "left_semi")
+    backs = p.backs.filter(F.col("backing") <= date_lit(today))
     reached = goal_reached_on(backs, projects)
     return projects.select("id").join(reached.select("id", "days"), "id", "left").select("id", F.col("days").cast("int"))
 

@@ -100,7 +100,7 @@ def check_primary_key(raw: RawBatches) -> DataFrame:
         parts.append(
             per_key.agg(
                 F.lit(name).alias("table_name"),
-                F.sum("n").cast("bigint").alias("rows"),
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
                 F.coalesce(F.sum(F.when(complete, F.col("n") - 1)), F.lit(0)).cast("bigint").alias("repeated"),
             )
         )

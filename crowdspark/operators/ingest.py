@@ -7,9 +7,8 @@ first failing rule names the reason.  Rules that the platform applies before a
 row reaches its table (pledge window, reward minimum, refund validity) skip a
 row; the rest reject it as an error.
 
-Raw batches must read back identically when recomputed: a file scan, with or
-without filters, does; anything that went through a shuffle should first pass
-through :func:`crowdspark.operators.validate.stable`.
+Each batch is judged once and its rows are written with their ids, so the repeats of a key
+are found and rejected on the same copy.
 """
 
 from __future__ import annotations

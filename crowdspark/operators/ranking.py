@@ -54,7 +54,7 @@ def number_rows(
     numbered = parts.withColumn("_pos", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)))
     # Without groups the offsets hold one row per partition, a size bounded by the partition count.
     out = numbered.join(offsets if group else F.broadcast(offsets), ["_part", *group])
-    return out.withColumn(name, (F.col("_offset") + F.col("_pos") + F.lit(start - 1)).cast("int")).drop(
+    return out.withColumn(name, (F.col("_offset") + F.col("_pos") + F.lit(start - 1)).cast("bigint")).drop(
         "_part", "_pos", "_offset"
     )
 

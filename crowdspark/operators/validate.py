@@ -31,20 +31,18 @@ ROW_ID = "_row"
 def with_row_id(df: DataFrame) -> DataFrame:
     """Tag each raw row with a unique id, so identical copies stay distinguishable.
 
-    The duplicate check reads the batch twice and needs the same ids both
-    times.  A file scan, filtered or not, returns its rows in the same
-    partitions and order each time it is read (a lost partition is recomputed
-    from the same file split), so ids taken right after the scan are stable.
-    Input that went through a shuffle is not; pass it through :func:`stable`.
+    A second read may number rows anew, as the partitions of a scan follow the cluster's
+    size.  So whatever compares ids reads them from a written copy.
     """
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back, so every later read
-    sees the same partitions and row order (a shuffled input does not)."""
-    work_root(df.sparkSession)  # checkpoints go to the session's shared folder
-    return df.checkpoint(eager=True)
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the session's shared folder and return it as read from there."""
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/crowdspark/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def apply_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -107,6 +105,7 @@ def mark_repeats(
     a sort-merge join on the key.
     """
     key = list(key)
+    df = written(df, "judged")  # with its row ids, and so that the other rules run once
     valid = df.filter(F.col("reason").isNull())
     decided = None
     if stored_keys is not None:
@@ -128,10 +127,7 @@ def mark_repeats(
     # Written once to the shared folder, the contested keys come back with their real size, so
     # the planner broadcasts them when they fit under the broadcast threshold and sort-merges
     # otherwise.
-    spark = df.sparkSession
-    path = f"{work_root(spark)}/crowdspark/contested-{uuid.uuid4().hex}"
-    repeated.write.parquet(path)
-    repeated = spark.read.schema(repeated.schema).parquet(path)
+    repeated = written(repeated, "contested")
     out = df.join(repeated, key, "left")
     loses = F.col("reason").isNull() & F.col("_winner").isNotNull() & (F.col(ROW_ID) != F.col("_winner"))
     return out.withColumn("reason", F.when(loses, F.lit("duplicate_key")).otherwise(F.col("reason"))).drop(

@@ -64,13 +64,11 @@ def load_pledges_in_pieces(
     folder: str,
     pieces: int = 8,
     bounds: list[int] | None = None,
-    max_pieces: int | None = None,
 ) -> PieceLoad:
     """Ingest ``pledges`` piece by piece into ``folder``; resumable.
 
     The cut points are chosen once (or taken from ``bounds``) and committed
-    first, so every rerun cuts the batch the same way.  ``max_pieces`` limits
-    how many new pieces one run processes; a later run continues.
+    first, so every rerun cuts the batch the same way.
     """
     log = ProgressLog(spark, folder)
     done = log.completed()
@@ -82,13 +80,10 @@ def load_pledges_in_pieces(
     plan_paths = run_step(log, "plan", plan, done)
     cuts = sorted(r.bound for r in spark.read.parquet(plan_paths["bounds"]).collect())  # a few cut points
     ranges = list(zip([None, *cuts], [*cuts, None]))
-    processed = 0
     for i, (lo, hi) in enumerate(ranges):
         step = f"piece-{i:05d}"
         if step in done:
             continue
-        if max_pieces is not None and processed >= max_pieces:
-            break
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("_seq") >= lo)
@@ -101,5 +96,4 @@ def load_pledges_in_pieces(
             return {"backs": checked.tables["backs"], "rejected": checked.rejected}
 
         run_step(log, step, build, done)
-        processed += 1
     return PieceLoad(spark, folder, dict(done), len(ranges))

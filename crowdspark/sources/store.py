@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -21,6 +20,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdspark.schema import PLATFORM, PLATFORM_TABLES
@@ -28,7 +28,7 @@ from crowdspark.schema import PLATFORM, PLATFORM_TABLES
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
 # Version of the folder layout this code writes; folders of another layout are never reused.
-LAYOUT = "v5"
+LAYOUT = "v6"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -51,17 +51,19 @@ def work_root(spark: SparkSession) -> str:
 
 
 def input_fingerprint(raw_dir: str, names: tuple[str, ...]) -> str:
-    """Identify a set of raw inputs by location and, where visible locally, size and mtime."""
-    h = hashlib.sha1(LAYOUT.encode())
-    h.update(os.path.abspath(raw_dir).encode() if "://" not in raw_dir else raw_dir.encode())
-    for name in names:
-        p = os.path.join(raw_dir, f"{name}.parquet")
-        if os.path.exists(p):
-            st = os.stat(p)
-            h.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
-        else:
-            h.update(name.encode())
-    return h.hexdigest()[:16]
+    """Identify a set of raw inputs by the path, size and time of each of their files, on any storage."""
+    tables = F.regexp_extract("path", rf"/({'|'.join(names)})\.parquet(?:/[^/]+)?$", 1)
+    files = (
+        SparkSession.active()
+        .read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(raw_dir)
+        .select("path", "length", "modificationTime")  # contents are not read
+        .filter(tables != "")
+    )
+    hashes = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    state = files.agg(F.count("*"), F.sum(hashes)).first()
+    return hashlib.sha1(f"{LAYOUT}:{raw_dir}:{state[0]}:{state[1]}".encode()).hexdigest()[:16]
 
 
 _PROGRESS_SCHEMA = T.StructType(

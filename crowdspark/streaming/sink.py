@@ -23,20 +23,18 @@ from crowdspark.sources.store import ProgressLog, run_step
 def raw_stream(
     spark: SparkSession, folder: str, name: str, pattern: str | None = None, files_per_trigger: int = 1
 ) -> DataFrame:
-    """Stream the files of one raw table from ``folder``, oldest first, with its declared schema.
+    """Stream one raw table from ``folder`` with its declared schema.
 
-    By default the table's file is ``<name>.parquet``; a folder that receives
-    a file per delivery passes a ``pattern`` such as ``*.parquet``.  Each
-    micro-batch takes ``files_per_trigger`` files.
+    The table ``<name>.parquet`` is one file or a folder of files.  All of its files that
+    are there make one micro-batch, so their order does not matter.  For a folder that
+    receives a file per delivery, pass a ``pattern`` such as ``delivery-*.parquet``: each
+    micro-batch then takes ``files_per_trigger`` files, oldest first.
     """
+    stream = spark.readStream.schema(RAW_SCHEMAS[name])
     if pattern is None:
         read_raw(spark, folder, name)  # fails fast on a missing column or a lossy type
-    return (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("pathGlobFilter", pattern or f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+        return stream.parquet(f"{folder}/{name}.parquet")
+    return stream.option("pathGlobFilter", pattern).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
 class EpochSink:

@@ -9,7 +9,6 @@ from compare import spark_rows
 
 from crowdspark.operators import analytics as A
 from crowdspark.operators import ingest as I
-from crowdspark.operators.validate import stable
 from crowdspark.schema import PLATFORM, RAW_SCHEMAS
 
 D = dt.date
@@ -58,18 +57,32 @@ def test_verdicts_do_not_depend_on_partitioning(spark):
     rows = []
     for seq in range(600):
         n = rng.randint(1, 17)
-        pid = rng.choice([0, 1, 2, 4, 5])
+        pid = rng.choice([11, 12, 13, 41, 42])
         tier = rng.choice(["bronze", "silver", "gold", "Bronze"])  # one made-up tier name that does not exist
-        day = D(2022, 11, 1) + dt.timedelta(days=rng.randint(0, 500))
-        amount = rng.choice([None, Decimal(0), Decimal(rng.randint(500, 7000))])
+        day = D(2024, 5, 1) + dt.timedelta(days=rng.randint(0, 500))
+        amount = rng.choice([None, Decimal(0), Decimal(rng.randint(1, 700))])
         rows.append((scenario.b(n), tier, pid, day, None, amount, seq))
     rows += rows[:50]  # resent copies keep their _seq
     raw = spark.createDataFrame(rows, RAW_SCHEMAS["pledges"])
     results = []
     for parts in (1, 3, 8):
-        # A shuffled batch is pinned first, so both reads of it see the same rows in the same order.
-        checked = I.ingest_pledges(stable(raw.repartition(parts)), p.projects, p.rewards, p.backers)
+        checked = I.ingest_pledges(raw.repartition(parts), p.projects, p.rewards, p.backers)
         verdicts = checked.rows.drop("_row")
         assert verdicts.count() == len(rows)  # accepted and rejected together are the input
         results.append((spark_rows(checked.tables["backs"]), spark_rows(verdicts.groupBy("reason").count())))
     assert results[0] == results[1] == results[2]
+
+
+def test_no_row_is_lost_when_the_cluster_changes_size(spark, scratch):
+    """Scans are cut by the number of cores; executors that join between two reads change the partitions."""
+    p = scenario.platform(spark)
+    rows = [(scenario.b(1 + n % 17), "bronze", 20, D(2024, 6, 1), None, Decimal(9), n // 2) for n in range(400)]
+    spark.createDataFrame(rows, RAW_SCHEMAS["pledges"]).repartition(8).write.parquet(f"{scratch}/pledges")
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(cores, "2")
+        checked = I.ingest_pledges(spark.read.parquet(f"{scratch}/pledges"), p.projects, p.rewards, p.backers)
+        spark.conf.set(cores, "8")
+        assert checked.tables["backs"].count() == 17
+    finally:
+        spark.conf.unset(cores)

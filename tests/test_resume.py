@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 from compare import spark_rows
 
 from crowdspark.operators.ingest import ingest_pledges
+from crowdspark.plans import incremental
 from crowdspark.plans.incremental import load_pledges_in_pieces
 from crowdspark.plans.load import STEPS, run_load
 from crowdspark.schema import PLATFORM_TABLES
@@ -34,14 +37,23 @@ def test_load_resumes_after_a_stop(spark, small_dir, scratch):
     assert {r.step: r["count"] for r in rows} == {s: 1 for s in (*STEPS, "audit")}
 
 
-def test_piecewise_pledge_load_resumes(spark, small_dir, scratch):
+def test_piecewise_pledge_load_resumes(spark, small_dir, scratch, monkeypatch):
     p = run_load(spark, small_dir, os.path.join(scratch, "state")).platform("projects")
     pledges = read_raw(spark, small_dir, "pledges")
     whole = ingest_pledges(pledges, p.projects, p.rewards, p.backers)
 
     folder = os.path.join(scratch, "pieces")
-    first = load_pledges_in_pieces(spark, pledges, p.projects, p.rewards, p.backers, folder, pieces=5, max_pieces=2)
-    assert not first.complete
+    calls = []
+
+    def failing(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 3:
+            raise InterruptedError
+        return ingest_pledges(*args, **kwargs)
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(incremental, "ingest_pledges", failing)
+        load_pledges_in_pieces(spark, pledges, p.projects, p.rewards, p.backers, folder, pieces=5)
     done = load_pledges_in_pieces(spark, pledges, p.projects, p.rewards, p.backers, folder, pieces=5)
     assert done.complete
     assert spark_rows(done.backs) == spark_rows(whole.tables["backs"])

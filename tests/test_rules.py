@@ -26,20 +26,20 @@ def _verdicts(checked, key="_seq"):
 def test_pledge_rules(spark, p):
     b = scenario.b
     rows = [
-        (b(1), "bronze", 3, D(2022, 11, 10), None, M(2000), 1),  # on the creation day, at the minimum
-        (b(2), "bronze", 3, D(2026, 11, 10), None, M(2000), 2),  # on the deadline day
-        (b(3), "bronze", 3, D(2022, 11, 9), None, M(2000), 3),  # a day before creation
-        (b(4), "bronze", 3, D(2026, 11, 11), None, M(2000), 4),  # a day after the deadline
-        (b(5), "bronze", 3, None, None, M(2000), 5),  # no pledge date
-        (b(6), "bronze", 99, D(2023, 1, 1), None, M(2000), 6),  # unknown project
-        (b(7), "bronze", 3, D(2023, 1, 1), None, M("1999.99"), 7),  # below the minimum
-        (b(8), "Bronze", 3, D(2023, 1, 1), None, M(2000), 8),  # tier names compare exactly
-        (b(9), "bronze", 3, D(2023, 1, 1), None, None, 9),  # no amount
-        ("nobody@example.com", "bronze", 3, D(2023, 1, 1), None, M(2000), 10),  # not a backer
-        (b(11), "gold", 3, D(2023, 1, 1), None, M(7000), 12),  # later _seq loses ...
-        (b(11), "silver", 3, D(2023, 1, 1), None, M(4000), 11),  # ... to this one, stored later in the file
-        (b(12), "bronze", 3, D(2021, 1, 1), None, M(2000), 13),  # skipped, so the key stays free ...
-        (b(12), "bronze", 3, D(2023, 1, 1), None, M(2000), 14),  # ... for this later row
+        (b(1), "bronze", 20, D(2024, 3, 1), None, M(5), 1),  # on the creation day, at the minimum
+        (b(2), "bronze", 20, D(2025, 12, 31), None, M(5), 2),  # on the deadline day
+        (b(3), "bronze", 20, D(2024, 2, 29), None, M(5), 3),  # a day before creation
+        (b(4), "bronze", 20, D(2026, 1, 1), None, M(5), 4),  # a day after the deadline
+        (b(5), "bronze", 20, None, None, M(5), 5),  # no pledge date
+        (b(6), "bronze", 99, D(2024, 6, 1), None, M(5), 6),  # unknown project
+        (b(7), "bronze", 20, D(2024, 6, 1), None, M("4.99"), 7),  # below the minimum
+        (b(8), "Bronze", 20, D(2024, 6, 1), None, M(5), 8),  # tier names compare exactly
+        (b(9), "bronze", 20, D(2024, 6, 1), None, None, 9),  # no amount
+        ("nobody@example.com", "bronze", 20, D(2024, 6, 1), None, M(5), 10),  # not a backer
+        (b(11), "gold", 20, D(2024, 6, 1), None, M(300), 12),  # later _seq loses ...
+        (b(11), "silver", 20, D(2024, 6, 1), None, M(120), 11),  # ... to this one, stored later in the file
+        (b(12), "bronze", 20, D(2021, 1, 1), None, M(5), 13),  # skipped, so the key stays free ...
+        (b(12), "bronze", 20, D(2024, 6, 1), None, M(5), 14),  # ... for this later row
     ]
     raw = spark.createDataFrame(rows, RAW_SCHEMAS["pledges"])
     checked = I.ingest_pledges(raw, p.projects, p.rewards, p.backers)
@@ -54,7 +54,7 @@ def test_pledge_rules(spark, p):
 
 
 def test_copies_keep_one(spark, p):
-    row = (scenario.b(1), "bronze", 3, D(2023, 1, 1), None, M(2000), 1)
+    row = (scenario.b(1), "bronze", 20, D(2024, 6, 1), None, M(5), 1)
     raw = spark.createDataFrame([row, row, row], RAW_SCHEMAS["pledges"])
     checked = I.ingest_pledges(raw, p.projects, p.rewards, p.backers)
     reasons = sorted(r.reason or "" for r in checked.rows.collect())
@@ -63,7 +63,7 @@ def test_copies_keep_one(spark, p):
 
 
 def test_stored_keys_reject_later_batches(spark, p):
-    row = (scenario.b(1), "bronze", 0, D(2023, 1, 1), None, M(2000), 100)
+    row = (scenario.b(10), "bronze", 41, D(2024, 6, 1), None, M(5), 100)
     raw = spark.createDataFrame([row], RAW_SCHEMAS["pledges"])
     checked = I.ingest_pledges(raw, p.projects, p.rewards, p.backers, stored_backs=p.backs)
     assert _verdicts(checked) == {100: "duplicate_key"}
@@ -98,7 +98,7 @@ def test_signup_rules(spark):
 
 
 def test_project_rules(spark, p):
-    def pr(pid, seq, names, amounts, ptype="Tech", goal=M(100), created=D(2023, 1, 1), deadline=D(2023, 6, 1)):
+    def pr(pid, seq, names, amounts, ptype="Craft", goal=M(100), created=D(2023, 1, 1), deadline=D(2023, 6, 1)):
         return (pid, scenario.CREATOR, ptype, created, f"P{pid}", deadline, goal, names, amounts, seq)
 
     rows = [
@@ -110,7 +110,7 @@ def test_project_rules(spark, p):
         pr(105, 6, ["a", "a"], [M(1), M(2)]),
         pr(106, 7, ["a", "b"], [M(1), M(0)]),
         pr(107, 8, ["a", None], [M(1), M(2)]),
-        pr(108, 9, ["a"], [M(1)], ptype="tech"),  # types compare exactly
+        pr(108, 9, ["a"], [M(1)], ptype="craft"),  # types compare exactly
         pr(109, 10, ["a"], [M(1)], goal=M(0)),
         pr(110, 11, ["a"], [M(1)], deadline=D(2022, 12, 31)),
         pr(111, 12, ["a"], [M(1)], deadline=D(2023, 1, 1)),  # deadline on the creation day
@@ -130,33 +130,33 @@ def test_project_rules(spark, p):
 def test_update_rules(spark, p):
     t = dt.datetime(2023, 1, 1, 12, 0, 0, 123456)
     rows = [
-        (t, 0, "b message"),
-        (t, 0, "a message"),  # first by message in binary order
-        (t, 0, "a message"),
+        (t, 41, "b message"),
+        (t, 41, "a message"),  # first by message in binary order
+        (t, 41, "a message"),
         (t, 99, "unknown project"),
-        (t, 1, None),
-        (None, 1, "no time"),
-        (t, 1, "  kept byte for byte  "),
+        (t, 42, None),
+        (None, 42, "no time"),
+        (t, 42, "  kept byte for byte  "),
     ]
     raw = spark.createDataFrame(rows, RAW_SCHEMAS["updates"])
     checked = I.ingest_updates(raw, p.projects)
     got = sorted((r.id, r.message or "", r.reason or "") for r in checked.rows.collect())
     assert got == [
-        (0, "a message", ""), (0, "a message", "duplicate_key"), (0, "b message", "duplicate_key"),
-        (1, "", "not_null"), (1, "  kept byte for byte  ", ""), (1, "no time", "not_null"),
+        (41, "a message", ""), (41, "a message", "duplicate_key"), (41, "b message", "duplicate_key"),
+        (42, "", "not_null"), (42, "  kept byte for byte  ", ""), (42, "no time", "not_null"),
         (99, "unknown project", "foreign_key"),
     ]
 
 
 def test_insert_rows_applies_the_table_rules(spark, p):
     rows = [
-        ("diamond", 0, Decimal(9000), 1),  # a new tier for project 0
-        ("ruby", 0, Decimal(0), 2),  # breaks min_amt > 0
+        ("diamond", 41, Decimal(9000), 1),  # a new tier for project 41
+        ("ruby", 41, Decimal(0), 2),  # breaks min_amt > 0
         ("ruby", 999, Decimal(5), 3),  # no such project
-        ("bronze", 0, Decimal(5), 4),  # the key (bronze, 0) is already stored
-        (None, 1, Decimal(5), 5),
-        ("emerald", 1, Decimal(5), 6),
-        ("emerald", 1, Decimal(6), 7),  # the key is taken by _seq 6 of the same batch
+        ("bronze", 41, Decimal(5), 4),  # the key (bronze, 41) is already stored
+        (None, 42, Decimal(5), 5),
+        ("emerald", 42, Decimal(5), 6),
+        ("emerald", 42, Decimal(6), 7),  # the key is taken by _seq 6 of the same batch
     ]
     batch = spark.createDataFrame(rows, "name string, id bigint, min_amt decimal(18,2), _seq bigint")
     changed, checked = insert_rows(p, "rewards", batch)
@@ -165,10 +165,10 @@ def test_insert_rows_applies_the_table_rules(spark, p):
     # A pledge must name a stored tier of its project and come from a stored backer.
     pledge = spark.createDataFrame(
         [
-            (scenario.b(4), "diamond", 0, D(2023, 1, 1), None, Decimal(9500), 1),  # the tier added above
-            (scenario.b(1), "diamond", 0, D(2023, 1, 1), None, Decimal(9500), 2),  # b01 already backs project 0
-            ("stranger@example.com", "bronze", 1, D(2023, 1, 1), None, Decimal(9500), 3),
-            (scenario.b(4), "ruby", 1, D(2023, 1, 1), None, Decimal(9500), 4),  # no such tier
+            (scenario.b(4), "diamond", 41, D(2024, 7, 1), None, Decimal(9500), 1),  # the tier added above
+            (scenario.b(10), "diamond", 41, D(2024, 7, 1), None, Decimal(9500), 2),  # b10 already backs project 41
+            ("stranger@example.com", "bronze", 42, D(2024, 7, 1), None, Decimal(9500), 3),
+            (scenario.b(4), "ruby", 42, D(2024, 7, 1), None, Decimal(9500), 4),  # no such tier
         ],
         "email string, name string, id bigint, backing date, request date, amount decimal(18,2), _seq bigint",
     )

@@ -1,10 +1,11 @@
-"""The platform's questions and refund rules on a small scenario with known answers."""
+"""The platform's questions and refund rules at their boundaries."""
 
 import datetime as dt
 
 import pytest
 import scenario
 from pyspark.sql import functions as F
+from scenario import TODAY, b
 
 from crowdspark.operators import analytics as A
 from crowdspark.operators import ingest as I
@@ -19,142 +20,98 @@ def p(spark):
     return scenario.platform(spark)
 
 
+def test_recently_successful_projects(p):
+    assert {r.id for r in A.successful_projects(p, TODAY).collect()} == {11, 12, 13, 14, 15, 16}
+
+
+def test_superbackers(p):
+    assert [r.email for r in A.diverse_backers(p, TODAY).collect()] == [b(1)]
+    assert {r.email for r in A.high_value_backers(p, TODAY).collect()} == {b(4), b(9)}
+    assert [r.email for r in A.find_superbackers(p, TODAY).collect()] == [b(1), b(4), b(9)]
+    # A day earlier, backer 1 is not verified yet.
+    assert b(1) not in {r.email for r in A.find_superbackers(p, "2025-6-30").collect()}
+    assert A.superbackers_by_month(p, "2030-02-01", "2030-01-01").count() == 0
+
+
 @pytest.mark.parametrize(
     "n, today, expected",
-    [(3, D(2045, 11, 13), [10, 4, 1]), (7, D(2045, 11, 9), [4, 1]), (7, D(2045, 11, 14), [10, 4, 1, 9, 11])],
+    [(None, TODAY, [34, 32, 33, 31]), (3, TODAY, [34, 32, 33]), (9, D(2025, 6, 30), [32, 33, 31]), (0, TODAY, [])],
 )
-def test_top_success(p, n, today, expected):
-    rows = A.find_top_success(p, n, today, "Travel").orderBy("rank").collect()
-    assert [r.id for r in rows] == expected
-    assert [r.rank for r in rows] == list(range(1, len(expected) + 1))
+def test_top_success_breaks_ties_by_deadline_and_id(p, n, today, expected):
+    rows = A.find_top_success(p, n, today, "Music").orderBy("rank").collect()
+    assert [(r.rank, r.id) for r in rows] == list(enumerate(expected, 1))
 
 
-def test_top_success_all_rows_and_bad_n(p):
-    rows = A.find_top_success(p, None, D(2045, 11, 14), "Travel").orderBy("rank").collect()
-    assert [r.id for r in rows] == [10, 4, 1, 9, 11]
+def test_a_negative_number_of_ranks_is_refused(p):
     with pytest.raises(ValueError):
-        A.find_top_success(p, -1, D(2045, 11, 14), "Travel")
-
-
-@pytest.mark.parametrize("n, today", [(3, D(2055, 11, 13)), (7, D(2045, 11, 9)), (7, D(2055, 11, 14))])
-def test_top_popular(p, n, today):
-    rows = A.find_top_popular(p, n, today, "Travel").orderBy("rank").collect()
-    assert [(r.id, r.days) for r in rows] == [(10, 84), (4, 114)]
+        A.find_top_success(p, -1, TODAY, "Music")
 
 
 @pytest.mark.parametrize(
     "today, expected",
-    [
-        (D(2032, 11, 20), [scenario.b(5), scenario.b(12)]),  # total equals goal
-        (D(2033, 11, 20), [scenario.b(15), scenario.b(16)]),
-        (D(2027, 11, 20), []),  # requests after today still count as recent activity
-    ],
+    [(TODAY, [(32, 0), (35, 2), (31, 9), (33, 9), (34, 40)]), (D(2024, 10, 9), [(32, 0), (35, 2)])],
 )
-def test_superbackers(p, today, expected):
-    assert [r.email for r in A.find_superbackers(p, today).collect()] == expected
-
-
-def test_auto_reject(p):
-    changed, added = M.auto_reject_late_refunds(p, 1, D(2030, 3, 4))
-    rows = added.collect()
-    assert len(rows) == 11
-    assert {r.pid for r in rows} == {0, 1, 2, 4, 5, 6}
-    assert all(r.accepted is False and r.date == D(2030, 3, 4) and r.eid == 1 for r in rows)
-    # A second run adds nothing.
-    _, again = M.auto_reject_late_refunds(changed, 1, D(2030, 3, 4))
-    assert again.count() == 0
-    # Requests dated after today are not decided yet.
-    assert M.auto_reject_late_refunds(p, 1, D(2030, 3, 3))[1].count() == 0
-
-
-def test_auto_reject_unknown_employee(p):
+def test_top_popular(p, today, expected):
+    rows = A.find_top_popular(p, 7, today, "Music").orderBy("rank").collect()
+    assert [(r.id, r.days) for r in rows] == expected
+
+
+def test_late_requests_are_rejected_once(p):
+    assert {r.email for r in A.late_refund_requests(p).collect()} == {b(11), b(12)}
+    changed, added = M.auto_reject_late_refunds(p, 1, TODAY)
+    assert {(r.email, r.pid, r.eid, r.date, r.accepted) for r in added.collect()} == {
+        (b(n), 41, 1, TODAY, False) for n in (11, 12)
+    }
+    assert M.auto_reject_late_refunds(changed, 1, TODAY)[1].count() == 0
+    # Requests of a later day wait.
+    assert [r.email for r in M.auto_reject_late_refunds(p, 1, D(2025, 4, 1))[1].collect()] == [b(11)]
     with pytest.raises(M.UnknownEmployee):
-        M.auto_reject_late_refunds(p, 99, D(2030, 3, 4))
-    # Nothing to add: an unknown employee does not matter.
-    assert M.auto_reject_late_refunds(p, 99, D(2030, 3, 3))[1].count() == 0
+        M.auto_reject_late_refunds(p, 99, TODAY)
+    assert M.auto_reject_late_refunds(p, 99, D(2025, 3, 31))[1].count() == 0
 
 
-def test_refund_rules(spark, p):
-    b = scenario.b
+def test_refund_decisions(spark, p):
     rows = [
-        (b(2), 0, 1, D(2023, 11, 10), True, 1),  # pledge without request: skipped
-        (b(2), 2, 3, D(2023, 4, 6), True, 2),  # no pledge: skipped
-        (b(4), 1, 2, D(2024, 3, 4), True, 3),  # on the request day: kept
-        (b(4), 1, 2, D(2024, 3, 3), True, 4),  # before the request: skipped
-        (b(1), 0, 2, D(2033, 3, 4), True, 5),  # late request: forced to rejected
-        (b(1), 2, 3, D(2023, 4, 6), True, 6),  # before the request: skipped
-        (b(3), 0, 2, D(2023, 4, 1), None, 7),  # on-time request, no decision: not_null
-        (b(6), 1, 9, D(2031, 1, 1), True, 8),  # unknown employee
-        (b(1), 2, 2, D(2031, 1, 1), None, 9),  # late request repairs a missing decision
+        (b(13), 41, 1, D(2025, 2, 1), True, 1),  # no request
+        (b(1), 41, 1, D(2025, 2, 1), True, 2),  # no pledge
+        (b(10), 41, 2, D(2025, 3, 31), True, 3),  # on the day of the request
+        (b(10), 41, 2, D(2025, 3, 30), True, 4),  # a day before it
+        (b(11), 41, 2, D(2025, 5, 1), True, 5),  # late request
+        (b(14), 41, 2, D(2025, 2, 1), None, 6),  # no decision
+        (b(15), 41, 9, D(2025, 2, 1), True, 7),  # unknown employee
+        (b(12), 41, 2, D(2025, 5, 1), None, 8),  # a late request needs no decision
     ]
     raw = spark.createDataFrame(rows, RAW_SCHEMAS["refunds"])
     out = {r._seq: r for r in I.ingest_refunds(raw, p.backs, p.projects, p.employees).rows.collect()}
-    assert [out[s].reason for s in range(1, 10)] == [
-        "refund_rule", "refund_rule", None, "refund_rule", None, "refund_rule", "not_null", "foreign_key", None,
-    ]
-    assert out[5].accepted is False and out[9].accepted is False and out[3].accepted is True
-    assert {out[s].severity for s in (1, 2, 4, 6)} == {"skipped"}
-
-
-def test_late_boundary(spark, p):
-    """Day 90 after the deadline is on time, day 91 is late."""
-    deadline = D(2023, 11, 10)
-    backs = p.backs.filter((F.col("id") == 0) & (F.col("email") == scenario.b(2)))
-    on_time = backs.withColumn("request", F.lit(deadline + dt.timedelta(days=90)))
-    late = backs.withColumn("request", F.lit(deadline + dt.timedelta(days=91)))
-    assert A.late_refund_requests(p.with_tables(backs=on_time)).count() == 0
-    assert A.late_refund_requests(p.with_tables(backs=late)).count() == 1
-
-
-def test_refund_request_rule(spark, p):
-    b = scenario.b
-    raw = spark.createDataFrame(
-        [
-            (b(12), 9, D(2030, 3, 5), 1),  # project 9 is not funded: skipped
-            (b(13), 8, D(2033, 11, 11), 2),  # funded, after the deadline: applied
-            (b(15), 8, D(2033, 11, 10), 3),  # on the deadline day: skipped
-            (b(15), 8, D(2033, 12, 1), 5),  # the largest valid _seq wins
-            (b(15), 8, D(2033, 11, 20), 4),
-            (b(15), 8, None, 6),  # a NULL request never clears one
-        ],
-        RAW_SCHEMAS["refund_requests"],
-    )
-    checked = I.apply_refund_requests(raw, p.backs, p.projects)
-    reasons = {r._seq: r.reason for r in checked.rows.collect()}
-    assert reasons == {1: "refund_rule", 2: None, 3: "refund_rule", 4: None, 5: None, 6: "refund_rule"}
-    after = {(r.email, r.id): r.request for r in checked.tables["backs"].collect()}
-    assert after[(b(13), 8)] == D(2033, 11, 11)
-    assert after[(b(15), 8)] == D(2033, 12, 1)
-    assert after[(b(12), 9)] is None
+    assert {k: r.reason for k, r in out.items()} == {
+        1: "refund_rule", 2: "refund_rule", 3: None, 4: "refund_rule", 5: None, 6: "not_null", 7: "foreign_key", 8: None,
+    }
+    assert [out[k].accepted for k in (3, 5, 8)] == [True, False, False]
+    assert {out[k].severity for k in (1, 2, 4)} == {"skipped"}
 
 
-def test_closest_date_goal_over_several_days(spark, p):
-    """Cumulative pledges reach the goal on the third pledge day; zero days is valid."""
+def test_refund_requests(spark, p):
     rows = [
-        (scenario.b(1), "gold", 12, D(2022, 11, 17), None, 4000),
-        (scenario.b(2), "gold", 12, D(2022, 11, 20), None, 3000),
-        (scenario.b(3), "gold", 12, D(2022, 11, 25), None, 3000),
-        (scenario.b(4), "gold", 12, D(2022, 12, 1), None, 9000),
-        (scenario.b(5), "gold", 13, D(2022, 12, 8), None, 10000),
+        (b(13), 42, D(2025, 1, 5), 1),  # not funded
+        (b(13), 41, D(2025, 1, 1), 2),  # the day after the deadline
+        (b(14), 41, D(2024, 12, 31), 3),  # the deadline itself
+        (b(15), 41, D(2025, 2, 9), 5),  # the largest valid _seq wins
+        (b(15), 41, D(2025, 2, 2), 4),
+        (b(15), 41, None, 6),  # never clears a request
     ]
-    extra = spark.createDataFrame(rows, "email string, name string, id bigint, backing date, request date, amount int")
-    extra = extra.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
-    q = p.with_tables(backs=p.backs.unionByName(extra))
-    days = {r.id: r.days for r in A.closest_date_goal(q, D(2045, 1, 1)).collect()}
-    assert days[12] == 8 and days[13] == 0 and days[3] is None
-    # Pledges after today do not count.
-    assert {r.id: r.days for r in A.closest_date_goal(q, D(2022, 11, 24)).collect()}[12] is None
+    checked = I.apply_refund_requests(spark.createDataFrame(rows, RAW_SCHEMAS["refund_requests"]), p.backs, p.projects)
+    reasons = {r._seq: r.reason for r in checked.rows.collect()}
+    assert reasons == {1: "refund_rule", 2: None, 3: "refund_rule", 4: None, 5: None, 6: "refund_rule"}
+    after = {(r.email, r.id): r.request for r in checked.tables["backs"].collect()}
+    assert (after[b(13), 41], after[b(14), 41], after[b(15), 41]) == (D(2025, 1, 1), D(2025, 1, 15), D(2025, 2, 9))
+    assert after[b(13), 42] is None
 
 
 def test_rename_project_ids(spark, p):
-    mapping = spark.createDataFrame([(3, 300), (0, 400), (12, 1), (13, 500), (11, 500)], "old_id long, new_id long")
+    mapping = spark.createDataFrame([(20, 300), (41, 400), (21, 11), (22, 500), (42, 500)], "old_id long, new_id long")
     changed, report = M.rename_project_ids(p, mapping)
     got = {r.old_id: r.reason for r in report.collect()}
-    assert got == {3: None, 0: "blocked", 12: "collision", 13: "collision", 11: "blocked"}
+    assert got == {20: None, 41: "blocked", 21: "collision", 22: "collision", 42: "blocked"}
     ids = {r.id for r in changed.projects.collect()}
-    assert 300 in ids and 3 not in ids and 0 in ids and 12 in ids
+    assert ids == {*scenario.PROJECTS, 300} - {20}
     assert {r.id for r in changed.rewards.collect()} == ids
-
-
-def test_superbackers_by_month_without_months(p):
-    assert A.superbackers_by_month(p, "2030-02-01", "2030-01-01").count() == 0

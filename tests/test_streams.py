@@ -98,3 +98,12 @@ def test_update_stream_keeps_one_per_instant(spark, small_dir, loaded, scratch):
     sink = S.update_stream(spark, stream, projects, os.path.join(scratch, "u"))
     whole = ingest_updates(read_raw(spark, small_dir, "updates"), projects).tables["updates"]
     assert spark_rows(sink.read("updates").select("time", "id")) == spark_rows(whole.select("time", "id"))
+
+
+def test_a_table_stored_as_a_folder_gives_the_batch_result(spark, small_dir, scratch):
+    signups = read_raw(spark, small_dir, "signups")
+    signups.repartition(5, "email").write.parquet(os.path.join(scratch, "signups.parquet"))
+    sink = S.signup_stream(spark, raw_stream(spark, scratch, "signups"), os.path.join(scratch, "s"))
+    whole = ingest_users(signups).tables["users"]
+    assert sink.read("users").count() > 0
+    assert sorted(sink.read("users").collect()) == sorted(whole.collect())
