@@ -8,8 +8,8 @@ sets decide.
 
 Within a band's bucket, documents are first compared with one of them, the pivot: the one
 that shares most buckets with others, hence the likely original of a group of copies.  A
-bucket of n documents so costs n comparisons, and most groups are joined at once.  A family
-of candidates that still falls apart is then compared in whole, block by block: tasks get
+bucket of n documents so costs n comparisons, and most groups are joined at once.  If a pivot
+does not link with all that share a bucket with it, this family is then compared in whole, block by block: tasks get
 the sets of two blocks, count common shingles by matrix products, and return only which
 documents hang together.  So no link between candidates is lost, and pairs are never listed.
 """
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from crowdspark.llm.components import components
 from crowdspark.llm.hashing import mixed, word_hashes
 from crowdspark.llm.saved import saved
+from crowdspark.llm.texts import picked
 
 #: Bands of rows each: a pair of similarity 0.8 shares none with a probability of 0.0004, of 0.85 with 0.00001.
 BANDS, ROWS = 20, 5
@@ -36,9 +37,6 @@ BANDS, ROWS = 20, 5
 BATCH, MISS = 20, 1e-5
 #: Documents in each of the two blocks that a task compares.
 BLOCK = 2048
-#: Ids of documents to compare that are broadcast at most (under 200 MB); more are joined by a shuffle.
-BROADCAST_IDS = 5_000_000
-
 _RANDOM = np.random.Generator(np.random.PCG64(85))
 FACTORS = _RANDOM.integers(0, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = _RANDOM.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32)
@@ -128,13 +126,6 @@ def _survivors(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFra
     return pairs.join(one, "a").join(two, "b").select("a", "b", "least_a", "least_b").mapInArrow(prune, "a long, b long")
 
 
-def _texts(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of some documents."""
-    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return documents.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-
-
 def _links(pairs: DataFrame, documents: DataFrame, size: int, hundredths: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
 
@@ -150,7 +141,7 @@ def _links(pairs: DataFrame, documents: DataFrame, size: int, hundredths: int) -
                 linked.append(100 * both >= hundredths * (len(left) + len(right) - both))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    texts = _texts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = picked(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -198,7 +189,7 @@ def _family_links(families: DataFrame, documents: DataFrame, size: int, hundredt
         moved = first != np.arange(len(ids))
         return pa.table({"a": ids[first[moved]], "b": ids[moved]})
 
-    sets = _texts(documents, families.select("doc_id")).mapInArrow(gather, "doc_id long, shingles binary")
+    sets = picked(documents, families.select("doc_id").distinct()).mapInArrow(gather, "doc_id long, shingles binary")
     blocks = F.ceil(F.col("n") / BLOCK)
     own = F.pmod(F.xxhash64("doc_id"), blocks)
     return (
@@ -236,16 +227,19 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8)
     pairs = saved(pairs.distinct(), "pairs")
     links = saved(_links(saved(_survivors(pairs, classes, threshold), "survivors"), documents, size, hundredths), "links")
 
-    families = components(pairs).withColumnRenamed("component", "family")
-    parts = families.join(components(links), "node", "left").select(
-        F.col("node").alias("doc_id"), "family", F.coalesce("component", "node").alias("component")
-    )
-    apart = parts.groupBy("family").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    # Whoever shares a bucket shares its pivot. A pivot that links with all of them has settled
+    # the matter, and with a single one, there is no other pair.
+    settled = links.groupBy("b").agg(F.count("*").alias("linked"))
+    apart = (
+        pairs.groupBy("b")
+        .agg((F.count("*") + 1).alias("n"))
+        .join(settled, "b", "left")
+        .filter(F.col("n") > F.greatest(F.coalesce("linked", F.lit(0)) + 1, F.lit(2)))
     )
-    # The one pair of a family of two has been compared.
-    apart = apart.filter("n > 2 and low < high").select("family", "n")
-    families = saved(parts.select("doc_id", "family").join(apart, "family"), "families")
+    apart = apart.select(F.col("b").alias("family"), "n")
+    members = pairs.select(F.col("a").alias("doc_id"), F.col("b").alias("family")).join(apart, "family")
+    members = members.select("family", "doc_id", "n")
+    families = saved(members.union(apart.select("family", F.col("family").alias("doc_id"), "n")), "families")
     links = links.union(saved(_family_links(families, documents, size, hundredths), "links"))
 
     first = classes.select("same", F.col("doc_id").alias("node")).join(components(links), "node", "left")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from crowdspark.llm.hashing import running_sums, stretches
 from crowdspark.llm.saved import saved
+from crowdspark.llm.texts import picked
 
 LENGTH = 100
 #: Length of the short strings, of which the least hash represents a window.
@@ -120,6 +121,18 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted windows, those equal to the one before, as runs of one."""
+    before = None
+    for batch in batches:
+        if batch.num_rows:
+            left, right = (batch.column(k).to_numpy() for k in (0, 1))
+            same = np.append(before == (left[0], right[0]), (left[1:] == left[:-1]) & (right[1:] == right[:-1]))
+            before = (left[-1], right[-1])
+            late = batch.filter(pa.array(same, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([late.column(2), late.column(3), late.column(3)], ["doc_id", "first", "last"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove what repeated windows cover."""
     for batch in batches:
@@ -156,15 +169,18 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     )
     span = F.struct("first", "last")
     opened = judged.filter("not repeat").groupBy("doc_id").agg(F.collect_list(span).alias("runs"))
-    windows = texts.join(opened, "doc_id").mapInArrow(_windows, "left long, right long, doc_id long, at long")
-    windows = saved(windows, "windows")
-    place = F.struct("doc_id", "at")
-    earliest = windows.groupBy("left", "right").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).filter("n > 1")
-    late = windows.join(earliest, ["left", "right"]).filter(place != F.col("earliest"))
-    repeats = judged.filter("repeat").select("doc_id", "first", "last").union(
-        late.select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
+    opened = saved(opened, "opened")
+    some = picked(texts, opened.select("doc_id"))
+    windows = some.join(opened, "doc_id").mapInArrow(_windows, "left long, right long, doc_id long, at long")
+    late = (
+        windows.repartition("left", "right")
+        .sortWithinPartitions("left", "right", "doc_id", "at")
+        .mapInArrow(_later, "doc_id long, first long, last long")
     )
-    covered = repeats.groupBy("doc_id").agg(F.collect_list(span).alias("runs"))
-    return texts.join(covered, "doc_id", "left").mapInArrow(
+    repeats = judged.filter("repeat").select("doc_id", "first", "last").union(late)
+    covered = saved(repeats.groupBy("doc_id").agg(F.collect_list(span).alias("runs")), "covered")
+    ids = covered.select("doc_id")
+    whole = picked(texts, ids, others=True).withColumn("runs", F.lit(None).cast(covered.schema["runs"].dataType))
+    return picked(texts, ids).join(covered, "doc_id").union(whole).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
