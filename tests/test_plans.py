@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from crowdspark.operators import validate
 from crowdspark.operators.ingest import ingest_pledges
 from crowdspark.plans import jobs
 from crowdspark.sources.raw import read_raw
@@ -38,10 +39,17 @@ def test_date_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(deadline), GreaterThanOrEqual(deadline" in plan
 
 
-def test_pledge_check_broadcasts_small_sides(spark, small_dir):
+def test_pledge_check_broadcasts_small_sides(spark, small_dir, monkeypatch):
     """With small lookups and few contested keys, pledges are checked without being shuffled."""
     p = jobs.state(spark, small_dir, "projects")
+    write, plans = validate.written, {}
+
+    def written(df, name):
+        plans[name] = _plan(df)
+        return write(df, name)
+
+    monkeypatch.setattr(validate, "written", written)
     checked = ingest_pledges(read_raw(spark, small_dir, "pledges"), p.projects, p.rewards, p.backers)
-    plan = _plan(checked.rows)
+    plan = plans["judged"] + _plan(checked.rows)
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 3
