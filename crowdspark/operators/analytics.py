@@ -43,6 +43,23 @@ def project_funding(p: Platform) -> DataFrame:
     )
 
 
+def pledge_velocity(p: Platform, days: int = 7) -> DataFrame:
+    """Per project: number and amount of the pledges in its first ``days`` days, the first being the day it was created.
+
+    Pledges are added up per day before they meet the projects, so a popular project sends few rows.
+    """
+    daily = p.backs.groupBy("id", "backing").agg(F.count(F.lit(1)).alias("pledges"), F.sum("amount").alias("amount"))
+    early = (
+        daily.join(p.projects.select("id", "created"), "id")
+        .filter(F.datediff("backing", "created").between(0, days - 1))
+        .groupBy("id")
+        .agg(F.sum("pledges").alias("pledges"), F.sum("amount").alias("amount"))
+    )
+    return p.projects.select("id").join(early, "id", "left").select(
+        "id", F.coalesce("pledges", F.lit(0)).alias("pledges"), money(F.coalesce("amount", F.lit(0))).alias("amount")
+    )
+
+
 def _deadline_in_window(today: Column, days: int) -> Column:
     """today - days <= deadline < today: the deadline fell in the last ``days`` days."""
     return (F.col("deadline") >= F.date_sub(today, days)) & (F.col("deadline") < today)

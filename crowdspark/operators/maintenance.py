@@ -195,6 +195,23 @@ def delete_unbacked_projects(p: Platform, today: str | _dt.date = "2025-07-01")
     return p.with_tables(projects=p.projects.join(gone, "id", "left_anti")), report
 
 
+def delete_inactive_users(p: Platform) -> tuple[Platform, DataFrame]:
+    """Delete users that no verification, project or pledge refers to, together with their roles.
+
+    The report lists every user with the tables that refer to them (``referenced_by``) and ``deleted``.
+    """
+    tables = ("verifies", "projects", "backs")
+    refs = [p[name].groupBy("email").agg(F.lit(name).alias("_table")) for name in tables]
+    found = refs[0].unionByName(refs[1]).unionByName(refs[2]).groupBy("email").agg(F.collect_set("_table").alias("_tables"))
+    named = F.array_intersect(F.array(*map(F.lit, tables)), F.coalesce("_tables", F.array().cast("array<string>")))
+    report = p.users.select("email").join(found, "email", "left").select(
+        "email", named.alias("referenced_by"), F.col("_tables").isNull().alias("deleted")
+    )
+    gone = report.filter("deleted").select("email")
+    kept = {name: p[name].join(gone, "email", "left_anti") for name in ("users", "backers", "creators")}
+    return p.with_tables(**{name: df.select(*_cols(name)) for name, df in kept.items()}), report
+
+
 def assign_project_ids(accepted: DataFrame, start: int = 1) -> DataFrame:
     """Dense generated ids in arrival order: new_id = start + accepted projects with a smaller _seq."""
     ranked = number_rows(accepted.select("id", "_seq"), [F.col("_seq").asc(), F.col("id").asc()], "new_id", start)

@@ -191,6 +191,11 @@ def project_funding(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.project_funding(state(spark, raw_dir))
 
 
+def pledge_velocity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pledges and amount that each project gathers in its first week."""
+    return A.pledge_velocity(state(spark, raw_dir))
+
+
 def late_refund_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pledges whose refund request came more than 90 days after the deadline."""
     return A.late_refund_requests(state(spark, raw_dir))
@@ -409,6 +414,14 @@ def delete_unbacked_projects(spark: SparkSession, raw_dir: str, today: str | _dt
     return report
 
 
+def delete_inactive_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delete the accounts that nothing refers to, with their roles; one row per user."""
+    before = state(spark, raw_dir)
+    after, report = M.delete_inactive_users(before)
+    _write_changes(spark, raw_dir, "delete_users", before, after)
+    return report
+
+
 def assign_project_ids(spark: SparkSession, raw_dir: str, start: int = 1) -> DataFrame:
     """Dense ids in arrival order for the projects the load accepted."""
     accepted = _verdicts(spark, raw_dir, "projects", "id", "_seq").filter(F.col("reason").isNull())

@@ -484,6 +484,18 @@ keys AS (SELECT id FROM st_projects p WHERE deadline < {TODAY} AND NOT EXISTS (S
 refs AS (SELECT id FROM st_rewards UNION SELECT id FROM st_updates UNION SELECT id FROM st_backs)
   SELECT id, id NOT IN (SELECT id FROM refs) AS deleted,
          CASE WHEN id IN (SELECT id FROM refs) THEN 'referenced' END AS reason FROM keys"""
+QUERIES["pledge_velocity"] = """
+  SELECT p.id, count(b.id) AS pledges, CAST(coalesce(sum(b.amount), 0) AS DECIMAL(18,2)) AS amount
+  FROM st_projects p LEFT JOIN st_backs b ON b.id = p.id AND b.backing >= p.created AND b.backing < p.created + 7
+  GROUP BY p.id"""
+QUERIES["delete_inactive_users"] = """
+refs AS (
+  SELECT email, 1 AS place, 'verifies' AS name FROM st_verifies
+  UNION SELECT email, 2, 'projects' FROM st_projects
+  UNION SELECT email, 3, 'backs' FROM st_backs),
+named AS (SELECT email, list(name ORDER BY place) AS referenced_by FROM refs GROUP BY email)
+  SELECT u.email, coalesce(n.referenced_by, []) AS referenced_by, n.email IS NULL AS deleted
+  FROM st_users u LEFT JOIN named n ON n.email = u.email"""
 QUERIES["assign_project_ids"] = """
   SELECT id, _seq, CAST(row_number() OVER (ORDER BY _seq, id) AS BIGINT) AS new_id FROM st_projects_in"""
 

@@ -19,7 +19,8 @@ ODD = [
     "ingest_updates", "rejection_report", "load_platform", "find_top_success",
     "closest_date_goal", "find_top_popular", "superbacker_measures", "superbackers_by_month",
     "check_not_null", "check_predicates", "check_primary_key", "check_foreign_keys",
-    "check_refund", "refund_cycle", "cascade_email_rename",
+    "check_refund", "refund_cycle", "cascade_email_rename", "pledge_velocity",
+    "delete_inactive_users",
 ]
 
 
