@@ -19,16 +19,18 @@ from crowdspark.llm.components import components
 from crowdspark.llm.saved import saved
 
 #: Vectors in a shard, about, and how many of them one task searches for in another shard.
-SHARD, QUERIES = 32_768, 4096
-#: Neighbours that a node chooses (it also keeps those that chose it), out of how many nearest.
-DEGREE, NEAREST = 12, 32
+SHARD, QUERIES = 16_384, 4096
+#: Neighbours that a node chooses, out of how many nearest, and those it has at most with the nearest that chose it.
+DEGREE, NEAREST, WIDEST = 12, 32, 64
 #: First width of beams, queries walked at once, queries per audit, and the share of links to find.
 BEAM, TOGETHER, AUDIT, RECALL = 24, 512, 64, 0.995
+#: A beam wider than one in so many nodes costs more than a comparison with every node.
+SCAN = 64
 
 
 def build_layer(unit: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """For each of ``nodes``, its neighbours among them; -1 fills the rows."""
-    points, chosen = unit[nodes], [[] for _ in nodes]
+    points, chosen, others = unit[nodes], [[] for _ in nodes], [[] for _ in nodes]
     k = min(NEAREST, len(nodes) - 1)
     for at in range(0, len(nodes) if k > 0 else 0, 256):
         some = np.arange(at, min(at + 256, len(nodes)))
@@ -44,10 +46,10 @@ def build_layer(unit: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             rival = np.where(keep, among[:, c], -2).max(axis=1)
             keep[:, c] = (sims[:, c] > rival) & (keep.sum(axis=1) < DEGREE)
         for row, node in enumerate(some):
-            for other in best[row][keep[row]]:
-                chosen[node].append(other)
-                chosen[other].append(node)
-    rows = [np.unique(np.array(c, np.int64)) for c in chosen]
+            chosen[node] = best[row][keep[row]].tolist()
+            for other, sim in zip(chosen[node], sims[row][keep[row]].tolist(), strict=True):
+                others[other].append((-sim, node))
+    rows = [list(dict.fromkeys(own + [node for _, node in sorted(more)]))[:WIDEST] for own, more in zip(chosen, others, strict=True)]
     table = np.full((len(nodes), max([1, *map(len, rows)])), -1, np.int64)
     for row, found in zip(table, rows, strict=True):
         row[: len(found)] = nodes[found]
@@ -97,39 +99,35 @@ class Graph:
         return self.walk(queries, self.layers[0], beam, width) if self.layers else beam
 
 
-def find_links(queries: np.ndarray, graph: Graph, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) of a cosine of ``threshold`` or more, in double precision."""
-    exact = graph.unit.astype(np.float64)
-    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
-    near, width = threshold - 1e-5, min(BEAM, len(exact))
-    todo, found = np.arange(len(queries)), []
+def find_links(queries: np.ndarray, points: np.ndarray, graph: Graph, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, node) of a cosine of ``threshold`` or more; ``points`` are the nodes in double precision."""
+    near, width = threshold - 1e-5, BEAM
     single = queries.astype(np.float32)
     audit = np.linspace(0, len(queries) - 1, min(AUDIT, len(queries))).astype(int)
     truth = (single[audit] @ graph.unit.T >= near).sum(axis=1)
+    todo, found = np.arange(len(queries)), []
     while len(todo):
-        left = []
-        for at in range(0, len(todo), TOGETHER):
-            some = todo[at : at + TOGETHER]
-            if width >= len(exact):
-                beam = np.broadcast_to(np.arange(len(exact)), (len(some), len(exact)))
-            else:
-                beam = graph.search(single[some], width)
-            sims = np.where(beam < 0, -2, np.einsum("qd,qwd->qw", single[some], graph.unit[beam]))
-            full = (sims >= near).all(axis=1) & (width < len(exact))
-            left.append(some[full])
-            row, column = np.nonzero((sims >= near) & ~full[:, None])
-            found.append(np.stack([some[row], beam[row, column]]))
-        again = np.concatenate(left)
-        pairs = np.concatenate(found, axis=1)
-        checked = ~np.isin(audit, again)
-        hits = np.bincount(pairs[0], minlength=len(queries))[audit[checked]].sum()
-        width = min(2 * width, len(exact))
-        if hits < RECALL * truth[checked].sum():  # beams of this width miss too much: begin anew with wider ones
-            again, found = np.arange(len(queries)), []
-        todo = again
-    q, node = pairs if len(queries) else np.zeros((2, 0), int)
-    cosine = np.einsum("nd,nd->n", queries[q], exact[node])
-    return q[cosine >= threshold], node[cosine >= threshold]
+        if SCAN * width >= len(points):
+            sims = single[todo] @ graph.unit.T
+            row, node = np.nonzero(sims >= near)
+            found.append((todo[row], node, sims[row, node]))
+            break
+        beam = graph.search(single[todo], width)
+        sims = np.where(beam < 0, -2, np.einsum("qd,qwd->qw", single[todo], graph.unit[beam]))
+        full = (sims >= near).sum(axis=1) > width // 4  # a group may be larger than what the walk met of it
+        row, column = np.nonzero((sims >= near) & ~full[:, None])
+        found.append((todo[row], beam[row, column], sims[row, column]))
+        todo, width = todo[full], 2 * width
+        hits = np.bincount(np.concatenate([f[0] for f in found]), minlength=len(queries))[audit]
+        checked = ~np.isin(audit, todo)
+        if hits[checked].sum() < RECALL * truth[checked].sum():  # beams of this width miss too much: begin anew
+            todo, found = np.arange(len(queries)), []
+    query, node, sims = map(np.concatenate, zip(*found, strict=True)) if found else np.zeros((3, 0), int)
+    keep = sims >= threshold
+    close = np.flatnonzero(np.abs(sims - threshold) <= 1e-5)
+    for some in np.array_split(close, len(close) // 65_536 + 1):  # single precision can't tell
+        keep[some] = np.einsum("nd,nd->n", queries[query[some]], points[node[some]]) >= threshold
+    return query[keep], node[keep]
 
 
 def spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,8 +186,6 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
         row = group.to_pylist()[0]
         ids, times = ([np.frombuffer(row[k + side], np.int64) for side in ("", "_2")] for k in ("ids", "times"))
         points = [np.frombuffer(row["points" + side]).reshape(-1, row["size"]) for side in ("", "_2")]
-        some = slice(row["part"] * QUERIES, (row["part"] + 1) * QUERIES)
-        ids[0], times[0], points[0] = ids[0][some], times[0][some], points[0][some]
         graph = Graph.__new__(Graph)
         graph.unit = points[1].astype(np.float32)
         graph.layers, n = [], len(ids[1])
@@ -197,30 +193,46 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
             graph.layers.append(np.frombuffer(layer, np.int32).reshape(n, -1).astype(np.int64))
             n //= 16
         graph.top = max(1, n)
-        one, two = find_links(points[0], graph, threshold)
-        a, b = ids[0][one], ids[1][two]
-        links = np.stack([a, times[1][two]])
-        if row["shard"] == row["shard_2"]:  # every vector asks for itself here
-            links = links[:, a != b]
-        else:
-            links = np.concatenate([links, np.stack([b, times[0][one]])], axis=1)
-        nodes, at = np.unique(links[0], return_inverse=True)
-        far, near = spanning(a, b)
+        same = row["shard"] == row["shard_2"]  # every vector asks for itself there
+        links, trees = [np.zeros(len(i)) for i in ids], [np.zeros((2, 0), np.int64)]
+        for at in range(0, len(ids[0]), TOGETHER):
+            one, two = find_links(points[0][at : at + TOGETHER], points[1], graph, threshold)
+            one += at
+            if same:
+                other = ids[0][one] != ids[1][two]
+                one, two = one[other], two[other]
+            else:
+                links[1] += np.bincount(two, times[0][one], len(ids[1]))
+            links[0] += np.bincount(one, times[1][two], len(ids[0]))
+            trees.append(np.stack(spanning(ids[0][one], ids[1][two])))
+        nodes, n = np.concatenate(ids), np.concatenate(links).astype(np.int64)
+        nodes, n = nodes[n > 0], n[n > 0]
+        far, near = spanning(*np.concatenate(trees, axis=1))
         return pa.table(
             {
                 "a": np.concatenate([nodes, far]),
                 "b": pa.array([*[None] * len(nodes), *near.tolist()], pa.int64()),
-                "n": np.concatenate([np.bincount(at, links[1], len(nodes)).astype(np.int64), np.zeros(len(far), np.int64)]),
+                "n": np.concatenate([n, np.zeros(len(far), np.int64)]),
             }
         )
 
     second = shards.select(*(F.col(c).alias(f"{c}_2" if c != "size" else c) for c in shards.columns))
     parts = F.sequence(F.lit(0), F.floor((F.length("ids") / 8 - 1) / QUERIES).cast("int"))
-    pairs = (
-        shards.withColumn("shard_2", F.explode(F.sequence("shard", F.col("shards") - 1)))
-        .withColumn("part", F.explode(parts))
-        .join(second, ["size", "shard_2"])
+
+    def of_part(column: str, width: Column) -> Column:
+        """The bytes of a part's vectors, each of ``width`` bytes."""
+        return F.substring(column, (F.col("part") * QUERIES * width + 1).cast("int"), (QUERIES * width).cast("int"))
+
+    sliced = shards.withColumn("part", F.explode(parts)).select(
+        "size",
+        "shard",
+        "shards",
+        "part",
+        of_part("ids", F.lit(8)).alias("ids"),
+        of_part("times", F.lit(8)).alias("times"),
+        of_part("points", 8 * F.col("size")).alias("points"),
     )
+    pairs = sliced.withColumn("shard_2", F.explode(F.sequence("shard", F.col("shards") - 1))).join(second, ["size", "shard_2"])
     found = pairs.groupBy("size", "shard", "shard_2", "part").applyInArrow(compare, "a long, b long, n long")
     found = saved(found, "found")
 

@@ -42,5 +42,5 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
 def test_beams_find_what_a_full_scan_finds():
     points = made(n=3000)
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
-    query, node = vectors.find_links(unit.astype(float), vectors.Graph(unit), 0.95)
+    query, node = vectors.find_links(unit.astype(float), unit.astype(float), vectors.Graph(unit), 0.95)
     assert len(query) >= 0.99 * (unit.astype(float) @ unit.T.astype(float) >= 0.95).sum()
