@@ -33,7 +33,8 @@ def raw_stream(
     stream = spark.readStream.schema(RAW_SCHEMAS[name])
     if pattern is None:
         read_raw(spark, folder, name)  # fails fast on a missing column or a lossy type
-        return stream.parquet(f"{folder}/{name}.parquet")
+        # As a pattern, which matches just this name: a stream takes a single file only by pattern.
+        return stream.parquet(f"{folder}/{name}.parque[t]")
     return stream.option("pathGlobFilter", pattern).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
