@@ -43,6 +43,36 @@ def project_funding(p: Platform) -> DataFrame:
     )
 
 
+def project_payouts(p: Platform, today: str | _dt.date, days: int = LATE_REFUND_DAYS) -> DataFrame:
+    """Settlement of the projects that ended before ``today`` with their goal reached.
+
+    ``refunded`` adds up pledges with an accepted refund, ``pending`` those whose timely request is
+    undecided, and ``payout`` is the rest.  Refunds and requests after ``today`` don't count.
+    Pledges are added up per request day before they meet the projects.
+    """
+    now = date_lit(today)
+    decided = p.refunds.filter(F.col("date") <= now).select("email", F.col("pid").alias("id"), "accepted")
+    daily = (
+        p.backs.join(decided, ["email", "id"], "left")
+        .groupBy("id", "request")
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.sum(F.when(F.col("accepted"), F.col("amount"))).alias("returned"),
+            F.sum(F.when(F.col("accepted").isNull(), F.col("amount"))).alias("undecided"),
+        )
+    )
+    timely = (F.col("request") <= now) & (F.col("request") <= F.date_add("deadline", days))
+    sums = {"pledged": F.col("amount"), "refunded": F.col("returned"), "pending": F.when(timely, F.col("undecided"))}
+    return (
+        p.projects.filter(F.col("deadline") < now)
+        .join(daily, "id")
+        .groupBy("id", "email", "goal")
+        .agg(*(money(F.coalesce(F.sum(c), F.lit(0))).alias(name) for name, c in sums.items()))
+        .filter("pledged >= goal")
+        .select("id", "email", *sums, money(F.col("pledged") - F.col("refunded") - F.col("pending")).alias("payout"))
+    )
+
+
 def pledge_velocity(p: Platform, days: int = 7) -> DataFrame:
     """Per project: number and amount of the pledges in its first ``days`` days, the first being the day it was created.
 

@@ -11,6 +11,8 @@ the key.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -212,6 +214,34 @@ def delete_inactive_users(p: Platform) -> tuple[Platform, DataFrame]:
     return p.with_tables(**{name: df.select(*_cols(name)) for name, df in kept.items()}), report
 
 
+def change_counts(before: Platform, after: Platform, changed: Sequence[str], step: int) -> DataFrame:
+    """Per table, the rows that a job inserted, updated and deleted; ``changed`` names those it may have touched.
+
+    A job either adds or removes rows of a table, so a row that went and one that came are one update.
+    """
+    parts = []
+    for name, _ in before.items():
+        if name in changed:
+            columns = _cols(name)
+            both = after[name].select(*columns, F.lit(1).alias("_n")).union(before[name].select(*columns, F.lit(-1).alias("_n")))
+            moved = both.groupBy(*columns).agg(F.sum("_n").alias("_n"))
+            came, went = (F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)) for n in (F.col("_n"), -F.col("_n")))
+            counts = moved.agg(came.alias("came"), went.alias("went"))
+        else:
+            counts = before.employees.sparkSession.range(1).select(F.lit(0).alias("came"), F.lit(0).alias("went"))
+        same = F.least("came", "went")
+        parts.append(
+            counts.select(
+                F.lit(step).alias("step"),
+                F.lit(name).alias("table_name"),
+                (F.col("came") - same).cast("bigint").alias("inserted"),
+                same.cast("bigint").alias("updated"),
+                (F.col("went") - same).cast("bigint").alias("deleted"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def assign_project_ids(accepted: DataFrame, start: int = 1) -> DataFrame:
     """Dense generated ids in arrival order: new_id = start + accepted projects with a smaller _seq."""
     ranked = number_rows(accepted.select("id", "_seq"), [F.col("_seq").asc(), F.col("id").asc()], "new_id", start)

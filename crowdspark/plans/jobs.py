@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,10 @@ from crowdspark.streaming.sink import raw_stream
 from crowdspark.sources.store import (
     Platform,
     input_fingerprint,
+    read_platform,
     read_saved_platform,
     read_table,
+    save_changes,
     save_platform,
     work_root,
 )
@@ -83,9 +86,31 @@ def save_and_reload_state(spark: SparkSession, raw_dir: str, folder: str | None
     return table_counts({n: saved[n] for n in PLATFORM_TABLES})
 
 
+def platform_sql_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open the loaded tables to SQL in this session; per view and column, the number of values.
+
+    The views carry the tables' names, except ``projecttypes``.
+    """
+    p, parts = state(spark, raw_dir), []
+    for name in PLATFORM_TABLES:
+        view = name.replace("_", "")
+        p[name].createOrReplaceTempView(view)
+        columns = p[name].columns
+        counted = spark.table(view).agg(*(F.count(c).alias(c) for c in columns))
+        rows = F.array(
+            *(
+                F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"), F.col(c).alias("filled"))
+                for i, c in enumerate(columns, 1)
+            )
+        )
+        parts.append(counted.select(F.lit(view).alias("view_name"), F.inline(rows)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _verdicts(spark: SparkSession, raw_dir: str, source: str, *columns: str) -> DataFrame:
     """The load's verdict on every row of raw batch ``source``: the given columns, reason, severity."""
-    return loaded_platform(spark, raw_dir).verdicts(source).select(*columns, "reason", "severity")
+    loaded = run_load(spark, raw_dir, default_folder(spark, raw_dir), only=source)
+    return loaded.verdicts(source).select(*columns, "reason", "severity")
 
 
 def ingest_employees(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -191,6 +216,11 @@ def project_funding(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.project_funding(state(spark, raw_dir))
 
 
+def project_payouts(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """What each successful project's creator is due after refunds and open claims."""
+    return A.project_payouts(state(spark, raw_dir), today)
+
+
 def pledge_velocity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pledges and amount that each project gathers in its first week."""
     return A.pledge_velocity(state(spark, raw_dir))
@@ -422,6 +452,35 @@ def delete_inactive_users(spark: SparkSession, raw_dir: str) -> DataFrame:
     return report
 
 
+def maintenance_folder(spark: SparkSession, raw_dir: str) -> str:
+    """Where :func:`run_maintenance` leaves its state; open it with ``read_saved_platform``."""
+    return f"{work_root(spark)}/crowdspark/maintained-{input_fingerprint(raw_dir, RAW_TABLES)}"
+
+
+def run_maintenance(spark: SparkSession, raw_dir: str, folder: str | None = None) -> DataFrame:
+    """Run the maintenance jobs one after another, each on the state that the one before saved.
+
+    Returns, per step and table, how many rows were inserted, updated and deleted.  Every step
+    writes only the tables it changed.
+    """
+    jobs = (
+        M.auto_reject_late_refunds,
+        M.rename_project_types,
+        M.cascade_email_rename,
+        M.delete_rewards,
+        M.delete_unbacked_projects,
+        M.auto_reject_late_refunds,
+    )
+    folder = folder or maintenance_folder(spark, raw_dir)
+    paths, log = loaded_platform(spark, raw_dir).table_paths(), []
+    for step, job in enumerate(jobs, 1):
+        before = read_platform(spark, paths)
+        after, _ = job(before)
+        paths = save_changes(before, after, paths, folder)
+        log.append(M.change_counts(before, read_platform(spark, paths), [n for n, df in after.items() if df is not before[n]], step))
+    return reduce(DataFrame.unionByName, log)
+
+
 def assign_project_ids(spark: SparkSession, raw_dir: str, start: int = 1) -> DataFrame:
     """Dense ids in arrival order for the projects the load accepted."""
     accepted = _verdicts(spark, raw_dir, "projects", "id", "_seq").filter(F.col("reason").isNull())

@@ -46,6 +46,17 @@ STEPS = (
     "updates",
 )
 
+# The steps whose tables each step reads.
+PARENTS = {
+    "project_types": ("employees",),
+    "verifies": ("employees", "signups"),
+    "projects": ("project_types", "signups"),
+    "pledges": ("projects",),
+    "refund_requests": ("pledges",),
+    "refunds": ("refund_requests",),
+    "updates": ("projects",),
+}
+
 
 VIOLATION_COLUMNS = ("key_violations", "reference_violations", "null_violations", "check_violations")
 
@@ -125,18 +136,25 @@ def _step_builders(spark: SparkSession, raw_dir: str, tables: Callable[[], dict[
     }
 
 
+def _lineage(step: str) -> set[str]:
+    """``step`` and every step it builds on."""
+    return {step}.union(*(_lineage(parent) for parent in PARENTS.get(step, ())))
+
+
 def run_load(
     spark: SparkSession,
     raw_dir: str,
     folder: str,
     *,
     until: str | None = None,
+    only: str | None = None,
     audit: bool = True,
 ) -> LoadedPlatform:
     """Run (or resume) the platform load into ``folder``.
 
     ``until`` stops after the named step (used to build the state as it stood
-    mid-load).  With ``audit`` the finished tables are checked against every
+    mid-load).  ``only`` runs the named step and those it builds on, so raw
+    batches that it doesn't need may be missing.  With ``audit`` the finished tables are checked against every
     key, reference, NOT NULL and CHECK rule, and any violation fails the load.
     """
     log = ProgressLog(spark, folder)
@@ -147,8 +165,9 @@ def run_load(
 
     builders = _step_builders(spark, raw_dir, committed_tables)
     for step in STEPS:
-        run_staged_step(log, step, builders[step], done)
-        if step == until:
+        if only is None or step in _lineage(only):
+            run_staged_step(log, step, builders[step], done)
+        if step in (until, only):
             return LoadedPlatform(spark, raw_dir, folder, dict(done))
     loaded = LoadedPlatform(spark, raw_dir, folder, dict(done))
     if audit and "audit" not in done:

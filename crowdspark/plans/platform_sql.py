@@ -13,6 +13,8 @@ eleven platform tables.  ``with_state(sql)`` prefixes a query with it.
 
 from __future__ import annotations
 
+from crowdspark.schema import PLATFORM
+
 STATE = """
 e_c AS (
   SELECT *, CASE WHEN id IS NULL OR name IS NULL OR salary IS NULL THEN 'not_null'
@@ -484,6 +486,26 @@ keys AS (SELECT id FROM st_projects p WHERE deadline < {TODAY} AND NOT EXISTS (S
 refs AS (SELECT id FROM st_rewards UNION SELECT id FROM st_updates UNION SELECT id FROM st_backs)
   SELECT id, id NOT IN (SELECT id FROM refs) AS deleted,
          CASE WHEN id IN (SELECT id FROM refs) THEN 'referenced' END AS reason FROM keys"""
+QUERIES["project_payouts"] = f"""
+pledge AS (
+  SELECT p.id, p.email, p.goal, b.amount, r.accepted,
+         b.request <= {TODAY} AND b.request <= p.deadline + 90 AS timely
+  FROM st_projects p JOIN st_backs b ON b.id = p.id
+  LEFT JOIN st_refunds r ON r.email = b.email AND r.pid = b.id AND r.date <= {TODAY}
+  WHERE p.deadline < {TODAY}),
+sums AS (
+  SELECT id, email, goal, sum(amount) AS pledged, coalesce(sum(amount) FILTER (WHERE accepted), 0) AS refunded,
+         coalesce(sum(amount) FILTER (WHERE timely AND accepted IS NULL), 0) AS pending
+  FROM pledge GROUP BY id, email, goal)
+  SELECT id, email, CAST(pledged AS DECIMAL(18,2)) AS pledged, CAST(refunded AS DECIMAL(18,2)) AS refunded,
+         CAST(pending AS DECIMAL(18,2)) AS pending, CAST(pledged - refunded - pending AS DECIMAL(18,2)) AS payout
+  FROM sums WHERE pledged >= goal"""
+QUERIES["platform_sql_views"] = " UNION ALL ".join(
+    f"SELECT '{name.replace('_', '')}' AS view_name, '{column}' AS column_name, "
+    f"{position} AS position, count({column}) AS filled FROM st_{name}"
+    for name, spec in PLATFORM.items()
+    for position, column in enumerate(spec.columns, 1)
+)
 QUERIES["pledge_velocity"] = """
   SELECT p.id, count(b.id) AS pledges, CAST(coalesce(sum(b.amount), 0) AS DECIMAL(18,2)) AS amount
   FROM st_projects p LEFT JOIN st_backs b ON b.id = p.id AND b.backing >= p.created AND b.backing < p.created + 7

@@ -229,6 +229,22 @@ def save_platform(platform: Platform, folder: str) -> dict[str, str]:
     return paths
 
 
+def save_changes(before: Platform, after: Platform, paths: Mapping[str, str], folder: str) -> dict[str, str]:
+    """Save ``after`` to ``folder`` as the state that follows ``before``, whose tables lie at ``paths``.
+
+    Only tables that differ are written; the others stay where they are.
+    :func:`read_saved_platform` opens the result.
+    """
+    version, paths = f"{folder.rstrip('/')}/save-{uuid.uuid4().hex}", dict(paths)
+    for name, df in after.items():
+        if df is not before[name]:
+            paths[name] = f"{version}/{name}"
+            df.select(*PLATFORM[name].columns).write.mode("errorifexists").parquet(paths[name])
+    stamp = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f")
+    ProgressLog(before.employees.sparkSession, folder).commit(f"save-{stamp}", paths)
+    return paths
+
+
 def read_saved_platform(spark: SparkSession, folder: str) -> Platform:
     """The most recent complete save in ``folder``, read with the declared types."""
     paths = ProgressLog(spark, folder).latest("save-")

@@ -20,7 +20,7 @@ ODD = [
     "closest_date_goal", "find_top_popular", "superbacker_measures", "superbackers_by_month",
     "check_not_null", "check_predicates", "check_primary_key", "check_foreign_keys",
     "check_refund", "refund_cycle", "cascade_email_rename", "pledge_velocity",
-    "delete_inactive_users",
+    "delete_inactive_users", "project_payouts", "platform_sql_views",
 ]
 
 
