@@ -228,7 +228,7 @@ def change_counts(before: Platform, after: Platform, changed: Sequence[str], ste
             came, went = (F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)) for n in (F.col("_n"), -F.col("_n")))
             counts = moved.agg(came.alias("came"), went.alias("went"))
         else:
-            counts = before.employees.sparkSession.range(1).select(F.lit(0).alias("came"), F.lit(0).alias("went"))
+            counts = before.employees.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("came"), F.lit(0).alias("went"))
         same = F.least("came", "went")
         parts.append(
             counts.select(
