@@ -6,7 +6,8 @@ with a smaller id, or earlier in the same one.
 Sorting all suffixes would move the text many times over.  Instead, every window of ``LENGTH``
 bytes is represented by the least hash among the short strings in it.  Neighbouring windows
 mostly share theirs and form a run, so a run stands for dozens of suffixes.  Equal windows have equal
-least hashes, wherever they stand.  Spark sorts the runs by that hash and their content, spilling to disk as
+least hashes, wherever they stand.  A word or line said over and over can fill a run with equal windows;
+all but the first of these are repeats at once, and the run is split there.  Spark sorts the runs by that hash and their content, spilling to disk as
 needed, and one pass over neighbours decides most of them: a run equal to the one before it is a
 repeat.  Only runs that share the hash but not the content (at the edges of a repeated passage) are
 resolved window by window.
@@ -44,17 +45,41 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def text_runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows in a text: least hash, hash of all they cover, first and last start."""
+def said_again(sums: np.ndarray, seeds: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Whether each window equals an earlier one of its run; ``seeds`` are the hashes of the short strings.
+
+    Such a run has its least hash at two places or more, so only the windows of those runs are compared.
+    """
+    width = LENGTH - SEED + 1
+    around = np.pad(~least, width - 1, constant_values=np.iinfo(np.uint64).max)
+    places = seeds[sliding_least(around, width) == ~seeds]  # in the order of the runs, one or more for each
+    heads = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+    several = np.diff(np.append(heads, len(places))) > 1
+    again = np.zeros(len(least), bool)
+    if several.any():
+        run = np.cumsum(np.append(False, least[1:] != least[:-1]))
+        at = np.flatnonzero(several[run])
+        again[at] = True
+        again[at[np.unique(stretches(sums, at, at + LENGTH), return_index=True)[1]]] = False
+    return again
+
+
+def text_runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows in a text: least hash, hash of all they cover, first and last start, and whether the text had them before.
+
+    The windows of a run that it did not have before differ from each other.
+    """
     data = raw(text)
     if len(data) < LENGTH:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)
     sums = running_sums(data)
     at = np.arange(len(data) - SEED + 1)
-    least = sliding_least(stretches(sums, at, at + SEED), LENGTH - SEED + 1)
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    seeds = stretches(sums, at, at + SEED)
+    least = sliding_least(seeds, LENGTH - SEED + 1)
+    again = said_again(sums, seeds, least)
+    first = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (again[1:] != again[:-1])))
     last = np.append(first[1:], len(least)) - 1
-    return least[first], stretches(sums, first, last + LENGTH), first, last
+    return least[first], stretches(sums, first, last + LENGTH), first, last, again[first]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,11 +87,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 500):
             some = batch.slice(at, 500)
             found = [text_runs(text.as_py()) for text in some.column(1)]
-            least, content, first, last = (np.concatenate([f[k] for f in found]) for k in range(4))
+            least, content, first, last, again = (np.concatenate([f[k] for f in found]) for k in range(5))
             ids = np.repeat(some.column(0).to_numpy(), [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (least.view(np.int64), content.view(np.int64), ids, first, last)],
-                ["least", "content", "doc_id", "first", "last"],
+                [pa.array(x) for x in (least.view(np.int64), content.view(np.int64), ids, first, last, again)],
+                ["least", "content", "doc_id", "first", "last", "again"],
             )
 
 
@@ -160,9 +185,12 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     order = ["least", "content", "doc_id", "first"]
-    runs = saved(texts.mapInArrow(_runs, "least long, content long, doc_id long, first long, last long"), "runs")
+    columns = "least long, content long, doc_id long, first long, last long, again boolean"
+    runs = saved(texts.mapInArrow(_runs, columns), "runs")
     judged = saved(
-        runs.repartitionByRange(*order)
+        runs.filter("not again")
+        .drop("again")
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(_judge, "doc_id long, first long, last long, repeat boolean"),
         "judged",
@@ -177,7 +205,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         .sortWithinPartitions("left", "right", "doc_id", "at")
         .mapInArrow(_later, "doc_id long, first long, last long")
     )
-    repeats = judged.filter("repeat").select("doc_id", "first", "last").union(late)
+    place = ["doc_id", "first", "last"]
+    repeats = judged.filter("repeat").select(place).union(runs.filter("again").select(place)).union(late)
     covered = saved(repeats.groupBy("doc_id").agg(F.collect_list(span).alias("runs")), "covered")
     ids = covered.select("doc_id")
     whole = picked(texts, ids, others=True).withColumn("runs", F.lit(None).cast(covered.schema["runs"].dataType))

@@ -47,3 +47,18 @@ def test_result_equals_brute_force_however_runs_are_dealt(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert repeats.without_repeats(df.limit(0)).count() == 0
+
+
+def test_words_said_over_and_over_in_one_text_only(spark):
+    rng = random.Random(9)
+
+    def prose(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    texts = [prose(rng.randint(0, 150)) + prose(size) * (400 // size + 2) + prose(rng.randint(0, 150)) for size in range(1, 90)]
+    line = prose(40)
+    texts += [line + prose(30) + line + prose(50) + line, (prose(20) * 9 + prose(5)) * 3, "q" * 101]
+    texts = dict(enumerate(texts))
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = repeats.without_repeats(df).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == brute_force(texts)
