@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crowdspark.llm import bpe, decontaminate, minhash, quality, queries, secrets
 from crowdspark.llm.saved import saved
+from crowdspark.llm.texts import once
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -20,7 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one of repeated rows."""
+    docs = once(docs)
     dropped = minhash.near_duplicates(docs).filter("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

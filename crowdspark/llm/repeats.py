@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crowdspark.llm.hashing import running_sums, stretches
 from crowdspark.llm.saved import saved
-from crowdspark.llm.texts import picked
+from crowdspark.llm.texts import once, picked
 
 LENGTH = 100
 #: Length of the short strings, of which the least hash represents a window.
@@ -180,10 +180,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the remaining bytes, ``kept``.
 
     Texts are taken as UTF-8 bytes, null as empty; what remains may begin or end inside a
-    character.  Repeats are judged on the texts as given.  Ids must be unique; other columns
+    character.  Repeats are judged on the texts as given.  Rows with the same id and text
+    are one document and give one row; different texts must have different ids.  Other columns
     are not read.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = once(documents.select(F.col("doc_id").cast("long"), "text"))
     order = ["least", "content", "doc_id", "first"]
     columns = "least long, content long, doc_id long, first long, last long, again boolean"
     runs = saved(texts.mapInArrow(_runs, columns), "runs")

@@ -32,3 +32,10 @@ def test_stages_take_nulls_copies_and_no_rows(spark, data_root, name, stage):
     rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in schema))
     assert stage(spark, rows, folder).count() in (3, 4) if name != "quality classifier" else stage(spark, rows, folder).count() <= 4
     assert stage(spark, rows.limit(0), folder).count() == 0
+
+
+def test_one_of_repeated_rows_stays(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(20).cache()
+    after = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs), small_dir)
+    assert after.schema.names == docs.schema.names
+    assert sorted(after.collect()) == sorted(corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).collect())

@@ -62,3 +62,11 @@ def test_words_said_over_and_over_in_one_text_only(spark):
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = repeats.without_repeats(df).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == brute_force(texts)
+
+
+def test_repeated_rows_are_one_document(spark):
+    rng = random.Random(4)
+    texts = {i: "".join(rng.choices("abcdefgh ", k=300)) for i in range(5)} | {5: None}
+    df = spark.createDataFrame([*texts.items(), (2, texts[2]), (2, texts[2]), (5, None)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.without_repeats(df).collect())
+    assert found == [(i, *row) for i, row in brute_force(texts).items()]
