@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Positions that each mask compares. Between them they tolerate a replaced word at any place.
+#: Positions that each mask compares. In items of 12 words or more, one of them avoids the replaced words, wherever they are.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 4, 5, 8))
+#: Items under ``SHORT`` words need these too. They match more by chance, so other items do without.
+SHORT = 12
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 #: Words in a stretch that must overlap (all of them for shorter items), and the share that must agree.
 STRETCH = 13
 AGREE = 0.8
@@ -29,7 +32,7 @@ def words(text: Column) -> Column:
     return F.filter(split, lambda w: w != "")
 
 
-def seeds(df: DataFrame, kept: list[str]) -> DataFrame:
+def seeds(df: DataFrame, kept: list[str], masks: tuple[tuple[int, ...], ...] = MASKS) -> DataFrame:
     """The columns ``kept`` for each word position and mask that fits there, with ``at`` and the hash ``key``.
 
     The outer explode keeps the optimizer from splitting each text a second time, for a
@@ -38,9 +41,9 @@ def seeds(df: DataFrame, kept: list[str]) -> DataFrame:
     some = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
     placed = df.select(*{"words": None, **dict.fromkeys(kept)}, F.explode_outer(some).alias("at"))
     keys = []
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         picked = [F.get("words", F.col("at") + i) for i in mask]
-        keys.append(F.when(F.col("at") + mask[-1] < F.size("words"), F.xxhash64(F.lit(number), *picked)))
+        keys.append(F.when(F.col("at") + mask[-1] < F.size("words"), F.xxhash64(F.lit(sum(1 << i for i in mask)), *picked)))
     return placed.select(*kept, "at", F.explode_outer(F.array(*keys)).alias("key"))
 
 
@@ -55,20 +58,21 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     named columns are read; repeated rows give no further pairs.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") >= len(MASKS[0]))
-    item_seeds = (
-        seeds(items.withColumn("item_size", F.size("words")), ["item_id", "item_size"])
-        .filter("key is not null")
-        .withColumnRenamed("at", "item_at")
-        .distinct()
-    )
+    sized = items.withColumn("item_size", F.size("words"))
+    short = sized.filter(F.col("item_size") < SHORT)
+    item_seeds, masks = seeds(sized, ["item_id", "item_size"]), MASKS
+    if not short.isEmpty():
+        item_seeds = item_seeds.union(seeds(short, ["item_id", "item_size"], SHORT_MASKS))
+        masks += SHORT_MASKS
+    item_seeds = item_seeds.filter("key is not null").withColumnRenamed("at", "item_at").distinct()
     texts = documents.select("doc_id", words(F.col("text")).alias("words"))
     first = (F.col("at") - F.col("item_at")).alias("first_word")
     pair = ["doc_id", "item_id", "first_word"]
     if item_seeds.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
-        hits = seeds(texts, ["doc_id", "words"]).join(F.broadcast(item_seeds), "key")
+        hits = seeds(texts, ["doc_id", "words"], masks).join(F.broadcast(item_seeds), "key")
         hits = hits.select("doc_id", "item_id", first, "item_size", "words")
     else:
-        hits = seeds(texts, ["doc_id"]).filter("key is not null").join(item_seeds, "key")
+        hits = seeds(texts, ["doc_id"], masks).filter("key is not null").join(item_seeds, "key")
         hits = hits.select("doc_id", "item_id", first, "item_size").distinct().join(texts, "doc_id")
     before = F.least(F.col("first_word"), F.lit(0))
     there = F.slice("words", F.greatest(F.col("first_word"), F.lit(0)) + 1, F.col("item_size") + before)

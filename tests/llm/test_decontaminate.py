@@ -1,6 +1,7 @@
 """Benchmark passages planted in invented documents."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -54,3 +55,16 @@ def test_empty_tables(found):
     documents, benchmark = found
     assert decontaminate.overlaps(documents.limit(0), benchmark).count() == 0
     assert decontaminate.overlaps(documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_found_whichever_words_were_replaced(spark):
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in range(5, 13)}
+    docs = [
+        (n, " ".join(["before"] * 3 + ["other" if i in gone else w for i, w in enumerate(item)] + ["after"]))
+        for n, item in items.items()
+        for gone in combinations(range(n), n // 5)
+    ]
+    documents = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.first_word) for r in decontaminate.overlaps(documents, benchmark).collect()}
+    assert found == {(k, n, 3) for k, (n, _) in enumerate(docs)}
