@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdspark.llm import bpe, decontaminate, language_model, minhash, placement, quality, repeats, secrets, vectors
+from crowdspark.llm import (
+    bpe,
+    decontaminate,
+    divergence,
+    language_model,
+    minhash,
+    placement,
+    quality,
+    repeats,
+    search,
+    secrets,
+    vectors,
+)
 from crowdspark.llm.saved import saved
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
@@ -76,3 +88,14 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is, by a language model and by word frequency; fold 1 of 5 is held out."""
     path = bpe.tokenizer_file("byte_bpe_50k.tiktoken")
     return language_model.score(table(spark, folder, "documents"), "crc32(cast(doc_id as string)) % 5 = 1", path)
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of every source differs from that of others in its language."""
+    return divergence.source_divergences(table(spark, folder, "documents"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the largest inner products."""
+    embeddings = table(spark, folder, "embeddings")
+    return search.top_k(embeddings.filter("vec_id % 100 = 0"), embeddings)
