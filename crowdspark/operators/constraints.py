@@ -6,7 +6,8 @@ result passes), the references to parent tables (a row whose reference is
 complete but finds no parent fails) and the primary key (a key already stored,
 or taken by an earlier row of the batch, fails).  They apply in that order and
 the first failure names the reason, exactly as the batch-specific ingestion
-steps do for the platform's raw batches.
+steps do for the platform's raw batches.  Inserts also apply the business rules of
+the table they go to.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdspark.functions.rules import fails, match_flag
+from crowdspark.operators.ingest import judge
 from crowdspark.operators.validate import ROW_ID, Checked, accepted_of, apply_rules, finish, mark_repeats, with_row_id
 from crowdspark.schema import PLATFORM
 from crowdspark.sources.store import Platform
@@ -53,7 +55,42 @@ def check_table_rules(df: DataFrame, table: str, p: Platform, stored: DataFrame
     return Checked(table, rows, lambda verdicts: {table: accepted_of(verdicts).select(*spec.columns)})
 
 
+#: Tables whose rows arrive in a raw batch of the same columns, with business rules of its own.
+BATCHES = {
+    "employees": "employees",
+    "project_types": "project_types",
+    "verifies": "verifies",
+    "backs": "pledges",
+    "refunds": "refunds",
+    "updates": "updates",
+}
+
+#: A row of the first table needs one in any of the others, by these columns; else it fails for this reason.
+COMPANIONS = {
+    "users": ("role", ("backers", "creators"), "email"),
+    "projects": ("no_reward", ("rewards",), "id"),
+}
+
+
 def insert_rows(p: Platform, table: str, df: DataFrame) -> tuple[Platform, Checked]:
-    """Append the rows of ``df`` that pass ``table``'s rules; returns the new bundle and every verdict."""
-    checked = check_table_rules(df, table, p, stored=p[table])
+    """Append the rows of ``df`` that pass ``table``'s rules; returns the new bundle and every verdict.
+
+    Pledges, refunds and the other tables with business rules are judged by these, as in the load:
+    a pledge outside its project's window is skipped, a refund of a late request is rejected.
+    A user needs a role and a project a reward tier.  These refer to their user or project, so on its own
+    such a row always fails: add users with their roles as sign-ups, and projects with their tiers as submissions.
+    """
+    if table in BATCHES:
+        checked = judge(BATCHES[table], df, p)
+    else:
+        rows = with_row_id(df)
+        if table in COMPANIONS:
+            reason, others, key = COMPANIONS[table]
+            found = reduce(DataFrame.union, [p[name].select(key) for name in others])
+            rows = match_flag(rows, found, [(key, key)], "_companion")
+        checked = check_table_rules(rows, table, p, stored=p[table])
+        if table in COMPANIONS:
+            lacking = F.when(~F.col("_companion"), F.lit(reason))
+            judged = checked.rows.withColumn("reason", F.coalesce("reason", lacking)).drop("_companion", "severity")
+            checked = Checked(table, finish(judged), checked.derive)
     return p.with_tables(**{table: p[table].unionByName(checked.tables[table])}), checked

@@ -13,6 +13,8 @@ are found and rejected on the same copy.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from crowdspark.operators.validate import (
     with_row_id,
 )
 from crowdspark.schema import PLATFORM
+from crowdspark.sources.store import Platform
 
 ROLES = ("BACKER", "CREATOR", "BOTH")
 
@@ -39,7 +42,12 @@ def _cols(name: str) -> list[str]:
     return PLATFORM[name].columns
 
 
-def ingest_employees(raw: DataFrame) -> Checked:
+def _arrival(df: DataFrame, table: str) -> Sequence[str]:
+    """What puts the rows of a batch in order: ``_seq``, or all columns if it has none."""
+    return ["_seq"] if "_seq" in df.columns else _cols(table)
+
+
+def ingest_employees(raw: DataFrame, stored_employees: DataFrame | None = None) -> Checked:
     """Employees: NOT NULL, positive salary, one row per id (first by all columns)."""
     df = apply_rules(
         _prepare(raw),
@@ -48,11 +56,11 @@ def ingest_employees(raw: DataFrame) -> Checked:
             ("check", fails(F.col("salary") <= 0)),
         ],
     )
-    df = finish(mark_repeats(df, ["id"], ["id", "name", "salary"]))
+    df = finish(mark_repeats(df, ["id"], ["id", "name", "salary"], stored_employees))
     return Checked("employees", df, lambda rows: {"employees": accepted_of(rows).select(*_cols("employees"))})
 
 
-def ingest_project_types(raw: DataFrame, employees: DataFrame) -> Checked:
+def ingest_project_types(raw: DataFrame, employees: DataFrame, stored_types: DataFrame | None = None) -> Checked:
     """Project types, each owned by a stored employee; one row per name."""
     df = match_flag(_prepare(raw), employees, [("id", "id")], "_emp", unique=True)
     df = apply_rules(
@@ -62,7 +70,7 @@ def ingest_project_types(raw: DataFrame, employees: DataFrame) -> Checked:
             ("foreign_key", ~F.col("_emp")),
         ],
     ).drop("_emp")
-    df = finish(mark_repeats(df, ["name"], ["name", "id"]))
+    df = finish(mark_repeats(df, ["name"], ["name", "id"], stored_types))
     return Checked("project_types", df, lambda rows: {"project_types": accepted_of(rows).select(*_cols("project_types"))})
 
 
@@ -102,7 +110,9 @@ def ingest_users(raw: DataFrame, stored_users: DataFrame | None = None, check_ca
     return Checked("signups", df, derive)
 
 
-def ingest_verifications(raw: DataFrame, users: DataFrame, employees: DataFrame) -> Checked:
+def ingest_verifications(
+    raw: DataFrame, users: DataFrame, employees: DataFrame, stored_verifies: DataFrame | None = None
+) -> Checked:
     """Identity checks: known user and employee, one verification per user."""
     df = match_flag(_prepare(raw), users, [("email", "email")], "_user", unique=True)
     df = match_flag(df, employees, [("id", "id")], "_emp", unique=True)
@@ -113,7 +123,7 @@ def ingest_verifications(raw: DataFrame, users: DataFrame, employees: DataFrame)
             ("foreign_key", ~(F.col("_user") & F.col("_emp"))),
         ],
     ).drop("_user", "_emp")
-    df = finish(mark_repeats(df, ["email"], ["_seq"]))
+    df = finish(mark_repeats(df, ["email"], _arrival(df, "verifies"), stored_verifies))
     return Checked("verifies", df, lambda rows: {"verifies": accepted_of(rows).select(*_cols("verifies"))})
 
 
@@ -205,7 +215,7 @@ def ingest_pledges(
             ("foreign_key", ~F.col("_backer")),
         ],
     ).drop("_pid", "_known", "created", "deadline", "tiers", "_backer")
-    df = finish(mark_repeats(df, ["email", "id"], ["_seq"], stored_backs))
+    df = finish(mark_repeats(df, ["email", "id"], _arrival(df, "backs"), stored_backs))
     return Checked("pledges", df, lambda rows: {"backs": accepted_of(rows).select(*_cols("backs"))})
 
 
@@ -225,16 +235,23 @@ def check_refund_requests(requests: DataFrame, backs: DataFrame, projects: DataF
     return finish(df.drop("_pledge", "_fid", "total", "goal", "deadline"))
 
 
-def apply_refund_requests(requests: DataFrame, backs: DataFrame, projects: DataFrame) -> Checked:
+def apply_refund_requests(
+    requests: DataFrame, backs: DataFrame, projects: DataFrame, applied: DataFrame | None = None
+) -> Checked:
     """Keyed update of backs.request: per pledge, the valid request with the largest _seq wins.
 
     Rows matching no pledge, or breaking the rule, change nothing and are kept
-    aside as skipped.  A stored request is never cleared.
+    aside as skipped.  A stored request is never cleared.  ``applied`` holds the requests that
+    earlier batches applied; a request that comes late never replaces one of them with a larger _seq.
     """
     judged = check_refund_requests(requests, backs, projects)
 
     def derive(rows: DataFrame) -> dict[str, DataFrame]:
-        latest = accepted_of(rows).groupBy("email", "id").agg(F.max_by("request", "_seq").alias("_new_request"))
+        valid = accepted_of(rows).select("email", "id", "request", "_seq")
+        if applied is not None:
+            earlier = applied.join(valid.select("email", "id").distinct(), ["email", "id"], "left_semi")
+            valid = valid.unionByName(earlier.select(valid.columns))
+        latest = valid.groupBy("email", "id").agg(F.max_by("request", "_seq").alias("_new_request"))
         updated = backs.join(latest, ["email", "id"], "left").withColumn(
             "request", F.coalesce(F.col("_new_request"), F.col("request"))
         )
@@ -273,7 +290,7 @@ def ingest_refunds(
         ],
     )
     stored = stored_refunds.select(F.col("email"), F.col("pid")) if stored_refunds is not None else None
-    df = finish(mark_repeats(df, ["email", "pid"], ["_seq"], stored))
+    df = finish(mark_repeats(df, ["email", "pid"], _arrival(df, "refunds"), stored))
     # A rejected row reports the decision as it was given.
     df = df.withColumn("accepted", F.when(F.col("reason").isNull(), F.col("accepted")).otherwise(F.col("_given")))
     df = df.drop("_bemail", "_bid", "_request", "_prj", "_deadline", "_emp", "_given")
@@ -302,3 +319,37 @@ def ingest_updates(
     ).drop("_prj")
     df = finish(mark_repeats(df, ["time", "id"], list(first_by), stored_updates))
     return Checked("updates", df, lambda rows: {"updates": accepted_of(rows).select(*_cols("updates"))})
+
+
+#: Per raw batch, its rules against a stored platform: all stored parents count, stored keys reject.
+_RULES = {
+    "employees": lambda raw, p, _: ingest_employees(raw, p.employees),
+    "project_types": lambda raw, p, _: ingest_project_types(raw, p.employees, p.project_types),
+    "signups": lambda raw, p, _: ingest_users(raw, p.users),
+    "verifies": lambda raw, p, _: ingest_verifications(raw, p.users, p.employees, p.verifies),
+    "projects": lambda raw, p, _: ingest_projects(raw, p.creators, p.project_types, p.projects),
+    "pledges": lambda raw, p, _: ingest_pledges(raw, p.projects, p.rewards, p.backers, p.backs),
+    "refund_requests": lambda raw, p, applied: apply_refund_requests(raw, p.backs, p.projects, applied),
+    "refunds": lambda raw, p, _: ingest_refunds(raw, p.backs, p.projects, p.employees, p.refunds),
+    "updates": lambda raw, p, _: ingest_updates(raw, p.projects, p.updates),
+}
+
+
+def judge(source: str, raw: DataFrame, p: Platform, applied: DataFrame | None = None) -> Checked:
+    """The rows of raw batch ``source`` under its business rules, added to the stored platform ``p``.
+
+    ``applied``: the refund requests that earlier batches applied, needed for late ones only.
+    """
+    return _RULES[source](raw, p, applied)
+
+
+def updates_rows(source: str) -> bool:
+    """Whether the batch changes stored rows; its tables then replace those stored, and else add to them."""
+    return source == "refund_requests"
+
+
+def with_rows(p: Platform, source: str, tables: Mapping[str, DataFrame]) -> Platform:
+    """The platform after batch ``source`` gave ``tables``."""
+    if updates_rows(source):
+        return p.with_tables(**tables)
+    return p.with_tables(**{name: p[name].unionByName(df) for name, df in tables.items()})

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from crowdspark.operators import analytics as A
 from crowdspark.operators import checks as C
 from crowdspark.operators import ingest as I
+from crowdspark.operators import forecast, related
 from crowdspark.operators import maintenance as M
 from crowdspark.operators.audit import integrity_report
 from crowdspark.plans.alternate import alternate_row_counts, run_alternate_load
@@ -226,6 +227,16 @@ def pledge_velocity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.pledge_velocity(state(spark, raw_dir))
 
 
+def forecast_days_to_goal(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
+    """One week after each project's start: its chance to reach the goal, and the days that takes."""
+    return forecast.forecast_days_to_goal(state(spark, raw_dir), today)
+
+
+def related_projects(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
+    """For every project, the ``k`` others that share most of its backers."""
+    return related.related_projects(state(spark, raw_dir), k)
+
+
 def late_refund_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pledges whose refund request came more than 90 days after the deadline."""
     return A.late_refund_requests(state(spark, raw_dir))

@@ -292,6 +292,16 @@ QUERIES: dict[str, str] = {
   SELECT ptype, CAST(row_number() OVER (PARTITION BY ptype ORDER BY ratio DESC, deadline DESC, id) AS INTEGER) AS rank,
          id, name, email, amount
   FROM cand QUALIFY rank <= 10""",
+    "related_projects": """
+        sizes AS (SELECT id, count(*) AS n FROM st_backs GROUP BY id),
+        pairs AS (
+          SELECT a.id, b.id AS other_id, count(*) AS shared
+          FROM st_backs a JOIN st_backs b ON a.email = b.email AND a.id <> b.id GROUP BY a.id, b.id),
+        near AS (
+          SELECT p.id, other_id, shared, shared / (s.n + o.n - shared) AS similarity
+          FROM pairs p JOIN sizes s ON s.id = p.id JOIN sizes o ON o.id = other_id),
+        ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, other_id) AS rank FROM near)
+        SELECT id, rank, other_id, shared, similarity FROM ranked WHERE rank <= 10""",
     "funding_curve": """
 daily AS (SELECT id, backing, sum(amount) AS amt, count(*) AS n FROM st_backs GROUP BY id, backing)
   SELECT d.id, d.backing, CAST(d.amt AS DECIMAL(18,2)) AS day_amount, d.n AS pledges,

@@ -109,8 +109,13 @@ class ProgressLog:
 
     def commit(self, step: str, outputs: Mapping[str, str]) -> None:
         stamp = _dt.datetime.now(_dt.UTC).isoformat()
-        record = self.spark.createDataFrame([(step, dict(outputs), stamp)], _PROGRESS_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.log_path)
+        entries = [F.lit(text) for entry in outputs.items() for text in entry]
+        record = self.spark.range(0, 1, 1, 1).select(
+            F.lit(step).alias("step"),
+            F.create_map(*entries).cast("map<string, string>").alias("outputs"),
+            F.lit(stamp).alias("committed_at"),
+        )
+        record.write.mode("append").json(self.log_path)
 
     def new_attempt(self, step: str) -> str:
         return f"{self.root}/{step}/attempt-{uuid.uuid4().hex}"
@@ -202,8 +207,13 @@ def empty_platform(spark: SparkSession) -> Platform:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a written platform table back with its declared types."""
-    return spark.read.schema(PLATFORM[name].schema).parquet(path)
+    """Read a written platform table back with its declared types; ``path`` may list several parts, one a line."""
+    return spark.read.schema(PLATFORM[name].schema).parquet(*path.split("\n"))
+
+
+def with_part(paths: Mapping[str, str], name: str, path: str) -> dict[str, str]:
+    """``paths`` with one more part of table ``name``; what is stored stays as it is."""
+    return {**paths, name: "\n".join(filter(None, [paths.get(name), path]))}
 
 
 def read_platform(spark: SparkSession, paths: Mapping[str, str]) -> Platform:
@@ -224,9 +234,26 @@ def save_platform(platform: Platform, folder: str) -> dict[str, str]:
         path = f"{version}/{name}"
         platform[name].select(*PLATFORM[name].columns).write.mode("errorifexists").parquet(path)
         paths[name] = path
+    return commit_save(log, paths)
+
+
+def commit_save(log: ProgressLog, paths: Mapping[str, str]) -> dict[str, str]:
+    """Make the tables at ``paths`` the saved state of the log's folder."""
     stamp = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f")
     log.commit(f"save-{stamp}", paths)
-    return paths
+    return dict(paths)
+
+
+def save_added(added: Mapping[str, DataFrame], paths: Mapping[str, str], folder: str) -> dict[str, str]:
+    """Add rows to the state whose tables lie at ``paths`` and save the result to ``folder``.
+
+    Only the added rows are written, as new parts of their tables.
+    """
+    version, paths = f"{folder.rstrip('/')}/save-{uuid.uuid4().hex}", dict(paths)
+    for name, df in added.items():
+        df.select(*PLATFORM[name].columns).write.mode("errorifexists").parquet(f"{version}/{name}")
+        paths = with_part(paths, name, f"{version}/{name}")
+    return commit_save(ProgressLog(SparkSession.active(), folder), paths)
 
 
 def save_changes(before: Platform, after: Platform, paths: Mapping[str, str], folder: str) -> dict[str, str]:
@@ -240,14 +267,17 @@ def save_changes(before: Platform, after: Platform, paths: Mapping[str, str], fo
         if df is not before[name]:
             paths[name] = f"{version}/{name}"
             df.select(*PLATFORM[name].columns).write.mode("errorifexists").parquet(paths[name])
-    stamp = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f")
-    ProgressLog(before.employees.sparkSession, folder).commit(f"save-{stamp}", paths)
-    return paths
+    return commit_save(ProgressLog(before.employees.sparkSession, folder), paths)
 
 
 def read_saved_platform(spark: SparkSession, folder: str) -> Platform:
     """The most recent complete save in ``folder``, read with the declared types."""
+    return read_platform(spark, saved_paths(spark, folder))
+
+
+def saved_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where the tables of the most recent save in ``folder`` lie, for jobs that go on from it."""
     paths = ProgressLog(spark, folder).latest("save-")
     if paths is None:
         raise FileNotFoundError(f"no saved platform in {folder}")
-    return read_platform(spark, paths)
+    return paths

@@ -8,7 +8,7 @@ import scenario
 
 from crowdspark.operators import ingest as I
 from crowdspark.operators.constraints import insert_rows
-from crowdspark.schema import RAW_SCHEMAS
+from crowdspark.schema import PLATFORM, RAW_SCHEMAS
 
 D = dt.date
 M = Decimal
@@ -169,8 +169,33 @@ def test_insert_rows_applies_the_table_rules(spark, p):
             (scenario.b(10), "diamond", 41, D(2024, 7, 1), None, Decimal(9500), 2),  # b10 already backs project 41
             ("stranger@example.com", "bronze", 42, D(2024, 7, 1), None, Decimal(9500), 3),
             (scenario.b(4), "ruby", 42, D(2024, 7, 1), None, Decimal(9500), 4),  # no such tier
+            (scenario.b(4), "bronze", 42, D(2025, 7, 1), None, Decimal(9500), 5),  # after the deadline
+            (scenario.b(4), "gold", 42, D(2024, 7, 1), None, Decimal(299), 6),  # below the tier's minimum
         ],
         "email string, name string, id bigint, backing date, request date, amount decimal(18,2), _seq bigint",
     )
     _, pledged = insert_rows(changed, "backs", pledge)
-    assert _verdicts(pledged) == {1: None, 2: "duplicate_key", 3: "foreign_key", 4: "foreign_key"}
+    assert _verdicts(pledged) == {
+        1: None, 2: "duplicate_key", 3: "foreign_key", 4: "reward_amount", 5: "backing_window", 6: "reward_amount",
+    }
+
+
+def test_insert_rows_needs_no_sequence_and_forces_late_refunds(spark, p):
+    rows = [(scenario.b(12), 41, 1, D(2025, 5, 1), True), (scenario.b(13), 41, 1, D(2025, 5, 1), True)]
+    rows += [(scenario.b(14), 41, 1, D(2025, 5, 2), True), (scenario.b(14), 41, 1, D(2025, 5, 1), True)]
+    changed, checked = insert_rows(p, "refunds", spark.createDataFrame(rows, PLATFORM["refunds"].schema))
+    assert sorted((r.email, r.date.day, r.reason) for r in checked.rejected.collect()) == [
+        (scenario.b(13), 1, "refund_rule"),  # nobody asked for this refund
+        (scenario.b(14), 2, "duplicate_key"),  # without a sequence, the smaller row comes first
+    ]
+    assert {(r.email, r.accepted) for r in changed.refunds.collect()} == {(scenario.b(12), False), (scenario.b(14), True)}
+
+
+def test_users_and_projects_need_companions(spark, p):
+    users = spark.createDataFrame([("new@example.com", "New", "tok", None), (scenario.b(1), "Again", "tok", None)], PLATFORM["users"].schema)
+    changed, checked = insert_rows(p, "users", users)
+    assert _verdicts(checked, "name") == {"New": "role", "Again": "duplicate_key"}
+    assert changed.users.count() == p.users.count()
+    project = (77, scenario.CREATOR, "Games", D(2025, 1, 1), "No tiers", D(2025, 2, 1), M(10))
+    _, checked = insert_rows(p, "projects", spark.createDataFrame([project], PLATFORM["projects"].schema))
+    assert _verdicts(checked, "id") == {77: "no_reward"}
