@@ -25,6 +25,7 @@ from crowdspark.operators.audit import integrity_report
 from crowdspark.plans.alternate import alternate_row_counts, run_alternate_load
 from crowdspark.plans.incremental import load_pledges_in_pieces, seq_bounds
 from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load, table_counts
+from crowdspark.plans.repair import repair_refused
 from crowdspark.schema import PLATFORM_TABLES, RAW_TABLES
 from crowdspark.sources import raw as R
 from crowdspark.sources.raw import read_raw
@@ -297,6 +298,12 @@ def rejection_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out
 
 
+def repair_rejected_rows(spark: SparkSession, raw_dir: str, folder: str | None = None) -> DataFrame:
+    """Recover rows refused only for case, outer spaces or a refused parent; the new verdict on each."""
+    folder = folder or f"{work_root(spark)}/crowdspark/repaired-{input_fingerprint(raw_dir, RAW_TABLES)}"
+    return repair_refused(loaded_platform(spark, raw_dir), folder)
+
+
 # ---------------------------------------------------------------- data quality
 
 
