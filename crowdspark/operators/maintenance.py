@@ -139,7 +139,7 @@ def rename_project_ids(p: Platform, mapping: DataFrame) -> tuple[Platform, DataF
 
     Pledges refer to reward tiers without cascading, so a project with pledges
     is refused as 'blocked'; a new id that is already a project, or the target
-    of another row, is refused as 'collision'.
+    of another row, is refused as 'collision'.  The report also counts the ``rewards`` and ``updates`` that moved.
     """
     blocked = p.backs.select(F.col("id").alias("old_id")).distinct().withColumn("_blocked", F.lit(True))
     taken = p.projects.select(F.col("id").alias("new_id")).withColumn("_taken", F.lit(True))
@@ -151,6 +151,10 @@ def rename_project_ids(p: Platform, mapping: DataFrame) -> tuple[Platform, DataF
         .otherwise(F.lit(None).cast("string"))
     )
     report = judged.select("old_id", "new_id", reason.isNull().alias("applied"), reason.alias("reason"))
+    for name in ("rewards", "updates"):
+        rows = p[name].groupBy(F.col("id").alias("old_id")).agg(F.count("*").alias(name))
+        moved = F.when(F.col("applied"), F.col(name))
+        report = report.join(rows, "old_id", "left").withColumn(name, F.coalesce(moved, F.lit(0)))
     applied = report.filter("applied").select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new"))
 
     def renumber(df: DataFrame, name: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Pledge ingestion in arrival-ordered pieces that can stop and resume.
-
-The pledge batch is cut into consecutive ``_seq`` ranges.  Each range is
-checked against the pledges already stored by earlier ranges (a key stored
-before rejects every later row as ``duplicate_key``), written, and committed
-through the progress log.  Because ranges follow arrival order, the union of
-all ranges equals one whole-batch ingestion, first-by-``_seq`` included.  A
-stopped run resumes at the first uncommitted range; a range that was being
+"""Pledge ingestion in pieces that can stop and resume.
+
+A whole batch is dealt into pieces by key: all pledges of one backer to one project are in the same
+piece.  So no piece needs to know what others stored, and the last costs no more than the first.
+
+Batches that arrive one after another are cut by ``_seq`` instead.  Each is checked against the pledges already
+stored (a key stored before rejects every later row as ``duplicate_key``).
+
+Either way the result equals one whole ingestion, first-by-``_seq`` included.  Each piece is written and
+committed through the progress log.  A stopped run resumes at the first uncommitted piece; one that was being
 written when the run stopped is simply written again into a new attempt.
 """
 
@@ -20,6 +22,8 @@ from crowdspark.operators.ingest import ingest_pledges
 from crowdspark.schema import PLATFORM
 from crowdspark.sources.store import ProgressLog, run_step
 
+PIECE = "_piece"
+
 
 def seq_bounds(pledges: DataFrame, pieces: int, accuracy: int = 10000) -> list[int]:
     """Cut points that split ``_seq`` into about ``pieces`` ranges of similar size."""
@@ -67,33 +71,36 @@ def load_pledges_in_pieces(
 ) -> PieceLoad:
     """Ingest ``pledges`` piece by piece into ``folder``; resumable.
 
-    The cut points are chosen once (or taken from ``bounds``) and committed
-    first, so every rerun cuts the batch the same way.
+    Pieces are dealt by key, or cut at ``bounds`` of ``_seq`` if given.  How is committed first, so
+    every rerun cuts the batch the same way.
     """
     log = ProgressLog(spark, folder)
     done = log.completed()
-
-    def plan() -> dict[str, DataFrame]:
-        cuts = bounds if bounds is not None else seq_bounds(pledges, pieces)
-        return {"bounds": spark.createDataFrame([(int(b),) for b in cuts], "bound bigint")}
-
-    plan_paths = run_step(log, "plan", plan, done)
-    cuts = sorted(r.bound for r in spark.read.parquet(plan_paths["bounds"]).collect())  # a few cut points
-    ranges = list(zip([None, *cuts], [*cuts, None]))
-    for i, (lo, hi) in enumerate(ranges):
+    if bounds is None:
+        dealt = pledges.withColumn(PIECE, F.pmod(F.xxhash64("email", "id"), F.lit(pieces)).cast("int"))
+        # Sorted by piece, so that reading one skips the row groups of all others.
+        dealt = dealt.repartitionByRange(PIECE, "_seq").sortWithinPartitions(PIECE)
+        plan = {"dealt": dealt, "plan": spark.range(1).select(F.lit(pieces).alias("pieces"))}
+        paths = run_step(log, "plan", lambda: plan, done)
+        pieces = spark.read.parquet(paths["plan"]).first().pieces
+        dealt = spark.read.parquet(paths["dealt"])
+        parts = [dealt.filter(F.col(PIECE) == i).drop(PIECE) for i in range(pieces)]
+    else:
+        cuts = run_step(log, "plan", lambda: {"bounds": spark.createDataFrame([(int(b),) for b in bounds], "bound bigint")}, done)
+        cuts = sorted(r.bound for r in spark.read.parquet(cuts["bounds"]).collect())  # a few cut points
+        parts = [
+            pledges.filter(F.lit(lo is None) | (F.col("_seq") >= F.lit(lo))).filter(F.lit(hi is None) | (F.col("_seq") < F.lit(hi)))
+            for lo, hi in zip([None, *cuts], [*cuts, None], strict=True)
+        ]
+    for i, part in enumerate(parts):
         step = f"piece-{i:05d}"
         if step in done:
             continue
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_seq") >= lo)
-        if hi is not None:
-            cond = cond & (F.col("_seq") < hi)
-        stored = PieceLoad(spark, folder, dict(done), len(ranges)).backs
-
-        def build(cond=cond, stored=stored) -> dict[str, DataFrame]:
-            checked = ingest_pledges(pledges.filter(cond), projects, rewards, backers, stored_backs=stored)
+        stored = None if bounds is None else PieceLoad(spark, folder, dict(done), len(parts)).backs
+
+        def build(part=part, stored=stored) -> dict[str, DataFrame]:
+            checked = ingest_pledges(part, projects, rewards, backers, stored_backs=stored)
             return {"backs": checked.tables["backs"], "rejected": checked.rejected}
 
         run_step(log, step, build, done)
-    return PieceLoad(spark, folder, dict(done), len(ranges))
+    return PieceLoad(spark, folder, dict(done), len(parts))

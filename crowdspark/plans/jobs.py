@@ -34,11 +34,14 @@ from crowdspark.streaming.sink import raw_stream
 from crowdspark.sources.store import (
     Platform,
     input_fingerprint,
+    last_part,
     read_platform,
     read_saved_platform,
     read_table,
+    save_added,
     save_changes,
     save_platform,
+    saved_paths,
     work_root,
 )
 
@@ -383,14 +386,22 @@ def _write_changes(spark: SparkSession, raw_dir: str, job: str, before: Platform
     return after.with_tables(**changed)
 
 
+def rejection_folder(spark: SparkSession, raw_dir: str) -> str:
+    """Where :func:`auto_reject_late_refunds` leaves its state; open it with ``read_saved_platform``."""
+    return f"{work_root(spark)}/crowdspark/auto-rejected-{input_fingerprint(raw_dir, RAW_TABLES)}"
+
+
 def auto_reject_late_refunds(
-    spark: SparkSession, raw_dir: str, eid: int = 1, today: str | _dt.date = REFUND_DAY
+    spark: SparkSession, raw_dir: str, eid: int = 1, today: str | _dt.date = REFUND_DAY, folder: str | None = None
 ) -> DataFrame:
-    """Append a rejected refund (eid, today) for every undecided late request; returns the added rows."""
-    before = state(spark, raw_dir)
-    after, _ = M.auto_reject_late_refunds(before, eid, today)
-    written = _write_changes(spark, raw_dir, "auto_reject", before, after)
-    return written.refunds.join(before.refunds.select("email", "pid"), ["email", "pid"], "left_anti")
+    """Append a rejected refund (eid, today) for every undecided late request; returns the added rows.
+
+    Only these are written, as a new part of the refunds table in the state saved to ``folder``.
+    """
+    loaded = loaded_platform(spark, raw_dir)
+    _, added = M.auto_reject_late_refunds(loaded.platform(), eid, today)
+    paths = save_added({"refunds": added}, loaded.table_paths(), folder or rejection_folder(spark, raw_dir))
+    return read_table(spark, last_part(paths, "refunds"), "refunds")
 
 
 def late_refund_report(spark: SparkSession, raw_dir: str, eid: int = 1, today: str | _dt.date = REFUND_DAY) -> DataFrame:
@@ -493,12 +504,24 @@ def run_maintenance(spark: SparkSession, raw_dir: str, folder: str | None = None
     paths, log = loaded_platform(spark, raw_dir).table_paths(), []
     for step, job in enumerate(jobs, 1):
         before = read_platform(spark, paths)
-        after, _ = job(before)
-        paths = save_changes(before, after, paths, folder)
+        after, report = job(before)
+        if job is M.auto_reject_late_refunds:
+            paths = save_added({"refunds": report}, paths, folder)
+        else:
+            paths = save_changes(before, after, paths, folder)
         log.append(M.change_counts(before, read_platform(spark, paths), [n for n, df in after.items() if df is not before[n]], step))
     return reduce(DataFrame.unionByName, log)
 
 
+def rename_project_ids(spark: SparkSession, folder: str, mapping: DataFrame, target: str) -> DataFrame:
+    """Move the projects of the state saved in ``folder`` to new ids, with their tiers and news, and save it to ``target``."""
+    paths = saved_paths(spark, folder)
+    before = read_platform(spark, paths)
+    after, report = M.rename_project_ids(before, mapping)
+    save_changes(before, after, paths, target)
+    return report
+
+
 def assign_project_ids(spark: SparkSession, raw_dir: str, start: int = 1) -> DataFrame:
     """Dense ids in arrival order for the projects the load accepted."""
     accepted = _verdicts(spark, raw_dir, "projects", "id", "_seq").filter(F.col("reason").isNull())

@@ -216,6 +216,11 @@ def with_part(paths: Mapping[str, str], name: str, path: str) -> dict[str, str]:
     return {**paths, name: "\n".join(filter(None, [paths.get(name), path]))}
 
 
+def last_part(paths: Mapping[str, str], name: str) -> str:
+    """The part that was added to table ``name`` last."""
+    return paths[name].split("\n")[-1]
+
+
 def read_platform(spark: SparkSession, paths: Mapping[str, str]) -> Platform:
     return Platform(**{n: read_table(spark, paths[n], n) for n in PLATFORM_TABLES})
 

@@ -3,10 +3,11 @@
 import os
 import shutil
 
+from crowdspark.operators import maintenance as M
 from crowdspark.operators.audit import integrity_report
 from crowdspark.plans import jobs
 from crowdspark.plans.load import VIOLATION_COLUMNS, run_load
-from crowdspark.sources.store import read_saved_platform
+from crowdspark.sources.store import read_saved_platform, saved_paths
 
 
 def test_maintenance_jobs_continue_from_the_saved_state(spark, small_dir, scratch):
@@ -29,6 +30,16 @@ def test_maintenance_jobs_continue_from_the_saved_state(spark, small_dir, scratc
     assert found[4, "rewards"] == (0, 0, jobs.delete_rewards(spark, small_dir).filter("deleted").count())
 
 
+def test_added_refunds_are_a_part_of_their_own(spark, small_dir, scratch):
+    before = jobs.loaded_platform(spark, small_dir)
+    added = jobs.auto_reject_late_refunds(spark, small_dir, folder=scratch)
+    state, paths = read_saved_platform(spark, scratch), saved_paths(spark, scratch)
+    assert added.count() > 0
+    assert state.refunds.count() == before.platform().refunds.count() + added.count()
+    assert paths["refunds"].split("\n")[0] == before.table_paths()["refunds"]  # read where it was, not written again
+    assert M.auto_reject_late_refunds(state)[1].count() == 0
+
+
 def test_a_step_needs_only_the_batches_it_builds_on(spark, small_dir, scratch):
     for name in ("employees", "project_types"):
         shutil.copy(os.path.join(small_dir, f"{name}.parquet"), scratch)

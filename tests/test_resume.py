@@ -46,7 +46,8 @@ def test_piecewise_pledge_load_resumes(spark, small_dir, scratch, monkeypatch):
     calls = []
 
     def failing(*args, **kwargs):
-        calls.append(1)
+        calls.append(args[0].count())
+        assert kwargs["stored_backs"] is None  # a late piece reads no more than an early one
         if len(calls) == 3:
             raise InterruptedError
         return ingest_pledges(*args, **kwargs)
@@ -54,6 +55,7 @@ def test_piecewise_pledge_load_resumes(spark, small_dir, scratch, monkeypatch):
     with monkeypatch.context() as m, pytest.raises(InterruptedError):
         m.setattr(incremental, "ingest_pledges", failing)
         load_pledges_in_pieces(spark, pledges, p.projects, p.rewards, p.backers, folder, pieces=5)
+    assert max(calls) < pledges.count() / 3
     done = load_pledges_in_pieces(spark, pledges, p.projects, p.rewards, p.backers, folder, pieces=5)
     assert done.complete
     assert spark_rows(done.backs) == spark_rows(whole.tables["backs"])
