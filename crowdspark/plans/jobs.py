@@ -597,7 +597,7 @@ def _request_sink(spark: SparkSession, raw_dir: str):
 
 def stream_pledges(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pledges validated into backs as a stream; the backs table once the input is consumed."""
-    return _pledge_sink(spark, raw_dir).read("backs")
+    return S.stored(_pledge_sink(spark, raw_dir), "backs")
 
 
 def stream_signups(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -613,7 +613,7 @@ def stream_refund_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def stream_refunds(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Refund decisions loaded as a stream; the refunds table once consumed."""
-    return _refund_sink(spark, raw_dir).read("refunds")
+    return S.stored(_refund_sink(spark, raw_dir), "refunds")
 
 
 def stream_updates(spark: SparkSession, raw_dir: str) -> DataFrame:

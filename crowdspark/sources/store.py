@@ -28,7 +28,7 @@ from crowdspark.schema import PLATFORM, PLATFORM_TABLES
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
 # Version of the folder layout this code writes; folders of another layout are never reused.
-LAYOUT = "v6"
+LAYOUT = "v7"
 
 
 def work_root(spark: SparkSession) -> str:

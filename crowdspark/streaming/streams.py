@@ -3,10 +3,13 @@
 Each stream reads one raw table as a streaming DataFrame (see
 ``sink.raw_stream``) and validates every
 micro-batch with the same rules as the batch ingestion, against the stored
-parent tables and against the keys earlier micro-batches already wrote, so
-the first arrival of a key wins.  Rows arrive in ``_seq`` order, hence the
-final tables equal a whole-table batch ingestion.  No row is dropped for
-arriving late.
+parent tables and against the keys earlier micro-batches already wrote.
+
+Pledges and refund decisions may arrive in any order: a row with a smaller
+``_seq`` replaces the stored row with its key, which is then rejected and has
+its amount taken back (see :func:`settle`).  Of sign-ups and news the first
+arrival of a key wins, so these must arrive in order.  Then the final tables equal a
+whole-table batch ingestion.  No row is dropped for arriving late.
 
 Running views (totals per project, pledge curves, rejection counts, late
 refund flags) are kept as small per-micro-batch deltas next to the rows;
@@ -23,6 +26,7 @@ from pyspark.sql import types as T
 from crowdspark.functions.rules import LATE_REFUND_DAYS
 from crowdspark.operators import ingest as I
 from crowdspark.operators.analytics import goal_reached_on
+from crowdspark.operators.validate import Checked, finish, written
 from crowdspark.schema import MONEY, PLATFORM, RAW_SCHEMAS
 from crowdspark.sources.store import Platform
 from crowdspark.streaming.sink import EpochSink, drain
@@ -48,6 +52,45 @@ def _counts(source: str, rejected: DataFrame) -> DataFrame:
     )
 
 
+def _fields(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([schema[name] for name in names])
+
+
+def current(sink: EpochSink, table: str) -> DataFrame:
+    """The rows of ``table`` that hold their keys now, without those that an earlier row replaced."""
+    replaced = sink.read("replaced")
+    return sink.read(table).join(replaced, replaced.columns, "left_anti")
+
+
+def stored(sink: EpochSink, table: str) -> DataFrame:
+    """:func:`current`, with the columns of the platform table."""
+    return current(sink, table).select(*PLATFORM[table].columns)
+
+
+def settle(sink: EpochSink, table: str, checked: Checked) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Let the smallest ``_seq`` hold each key, in whatever order rows arrive.
+
+    Returns every row of the micro-batch with its final verdict, its accepted rows, and the
+    stored rows that these replace.  Stored rows are narrowed to the keys of the
+    micro-batch, so they are read but not shuffled while it is small.
+    """
+    key = list(PLATFORM[table].key)
+    rows = checked.rows.drop(I.ROW_ID)
+    valid = rows.filter(F.col("reason").isNull()).select(*key, F.col("_seq").alias("_new"))
+    met = written(current(sink, table).join(valid, key), "met")
+    held = met.filter("_new >= _seq").select(*key, F.lit("duplicate_key").alias("_held"))
+    reason = F.coalesce("reason", "_held")
+    rows = finish(rows.join(held, key, "left").withColumn("reason", reason).drop("_held"))
+    return rows, rows.filter(F.col("reason").isNull()), met.filter("_new < _seq").drop("_new")
+
+
+def _refused(rows: DataFrame, replaced: DataFrame, raw: str) -> DataFrame:
+    """Rejected rows of a micro-batch, and stored ones that lost their key to it."""
+    late = finish(replaced.withColumn("reason", F.lit("duplicate_key")))
+    columns = [*RAW_SCHEMAS[raw].names, "reason", "severity"]
+    return rows.filter(F.col("reason").isNotNull()).select(*columns).unionByName(late.select(*columns))
+
+
 def signup_stream(spark: SparkSession, stream: DataFrame, folder: str) -> EpochSink:
     """Sign-up calls into users, backers and creators as they arrive."""
     sink = EpochSink(
@@ -82,7 +125,8 @@ def pledge_stream(
         spark,
         folder,
         {
-            "backs": PLATFORM["backs"].schema,
+            "backs": RAW_SCHEMAS["pledges"],
+            "replaced": _fields(RAW_SCHEMAS["pledges"], "email", "id", "_seq"),
             "rejected": _rejected_schema("pledges"),
             "counts": COUNTS,
             "daily": T.StructType(
@@ -98,15 +142,19 @@ def pledge_stream(
     )
 
     def process(batch: DataFrame):
-        checked = I.ingest_pledges(batch, p.projects, p.rewards, p.backers, stored_backs=sink.read("backs"))
-        backs = checked.tables["backs"]
-        daily = backs.groupBy("id", "backing").agg(
-            F.sum("amount").cast(T.DecimalType(28, 2)).alias("day_amount"), F.count(F.lit(1)).alias("pledges")
+        rows, backs, replaced = settle(sink, "backs", I.ingest_pledges(batch, p.projects, p.rewards, p.backers))
+        changes = backs.select("id", "backing", "amount", F.lit(1).alias("n")).unionByName(
+            replaced.select("id", "backing", (-F.col("amount")).alias("amount"), F.lit(-1).alias("n"))
         )
+        daily = changes.groupBy("id", "backing").agg(
+            F.sum("amount").cast(T.DecimalType(28, 2)).alias("day_amount"), F.sum("n").alias("pledges")
+        )
+        rejected = _refused(rows, replaced, "pledges")
         return {
-            "backs": backs,
-            "rejected": checked.rejected,
-            "counts": _counts("pledges", checked.rejected),
+            "backs": backs.select(*RAW_SCHEMAS["pledges"].names),
+            "replaced": replaced.select("email", "id", "_seq"),
+            "rejected": rejected,
+            "counts": _counts("pledges", rejected),
             "daily": daily,
         }
 
@@ -181,18 +229,28 @@ def late_watch(sink: EpochSink, backs: DataFrame, projects: DataFrame, days: int
 
 def refund_stream(spark: SparkSession, stream: DataFrame, p: Platform, folder: str) -> EpochSink:
     """Refund decisions as they arrive: late requests force a rejection, repeated keys are refused."""
+    given = T.StructField("given", T.BooleanType())  # the decision as it came, for a row that is replaced later
     sink = EpochSink(
         spark,
         folder,
-        {"refunds": PLATFORM["refunds"].schema, "rejected": _rejected_schema("refunds"), "counts": COUNTS},
+        {
+            "refunds": T.StructType([*RAW_SCHEMAS["refunds"].fields, given]),
+            "replaced": _fields(RAW_SCHEMAS["refunds"], "email", "pid", "_seq"),
+            "rejected": _rejected_schema("refunds"),
+            "counts": COUNTS,
+        },
     )
 
     def process(batch: DataFrame):
-        checked = I.ingest_refunds(batch, p.backs, p.projects, p.employees, stored_refunds=sink.read("refunds"))
+        batch = batch.withColumn("given", F.col("accepted"))
+        rows, refunds, replaced = settle(sink, "refunds", I.ingest_refunds(batch, p.backs, p.projects, p.employees))
+        as_given = [df.withColumn("accepted", F.col("given")) for df in (rows, replaced)]
+        rejected = _refused(*as_given, "refunds")
         return {
-            "refunds": checked.tables["refunds"],
-            "rejected": checked.rejected,
-            "counts": _counts("refunds", checked.rejected),
+            "refunds": refunds.select(*RAW_SCHEMAS["refunds"].names, "given"),
+            "replaced": replaced.select("email", "pid", "_seq"),
+            "rejected": rejected,
+            "counts": _counts("refunds", rejected),
         }
 
     drain(stream, sink, process)

@@ -8,7 +8,7 @@ from compare import spark_rows
 from pyspark.sql import functions as F
 
 from crowdspark.operators import analytics as A
-from crowdspark.operators.ingest import ingest_pledges, ingest_updates, ingest_users
+from crowdspark.operators.ingest import ingest_pledges, ingest_refunds, ingest_updates, ingest_users
 from crowdspark.plans.load import run_load
 from crowdspark.sources.raw import read_raw
 from crowdspark.streaming import streams as S
@@ -40,11 +40,12 @@ def loaded(spark, small_dir, tmp_path_factory):
     return run_load(spark, small_dir, str(tmp_path_factory.mktemp("state")))
 
 
-def test_pledge_stream_equals_batch(spark, small_dir, loaded, scratch):
+@pytest.mark.parametrize("reverse", [False, True])
+def test_pledge_stream_equals_batch(spark, small_dir, loaded, scratch, reverse):
     p = loaded.platform("projects")
     pledges = read_raw(spark, small_dir, "pledges")
     incoming = os.path.join(scratch, "incoming")
-    _deliveries(spark, pledges, incoming, 4)
+    _deliveries(spark, pledges, incoming, 4, reverse)  # reversed, later rows hold keys until earlier ones come
     sink_dir = os.path.join(scratch, "sink")
 
     # Compacting after every second micro-batch: readers see one compaction plus newer batches.
@@ -53,7 +54,9 @@ def test_pledge_stream_equals_batch(spark, small_dir, loaded, scratch):
     assert len([s for s in done if s.startswith("epoch-")]) == 4
     assert len([s for s in done if s.startswith("compact-")]) == 2
     whole = ingest_pledges(pledges, p.projects, p.rewards, p.backers)
-    assert spark_rows(sink.read("backs")) == spark_rows(whole.tables["backs"])
+    assert spark_rows(S.stored(sink, "backs")) == spark_rows(whole.tables["backs"])
+    assert spark_rows(sink.read("rejected")) == spark_rows(whole.rejected.select(*sink.read("rejected").columns))
+    assert (sink.read("replaced").count() > 0) == reverse
 
     # Running views agree with the batch questions over the same pledges.
     q = p.with_tables(backs=whole.tables["backs"])
@@ -63,7 +66,7 @@ def test_pledge_stream_equals_batch(spark, small_dir, loaded, scratch):
 
     # A restart from the saved progress writes nothing new.
     again = S.pledge_stream(spark, raw_stream(spark, incoming, "pledges", "delivery-*.parquet"), p, sink_dir, 2)
-    assert spark_rows(again.read("backs")) == spark_rows(whole.tables["backs"])
+    assert spark_rows(S.stored(again, "backs")) == spark_rows(whole.tables["backs"])
     assert len([s for s in again.log.completed() if s.startswith("epoch-")]) == 4
 
 
@@ -89,6 +92,22 @@ def test_refund_request_stream_in_any_order(spark, small_dir, loaded, scratch):
     assert spark_rows(S.requested_backs(sink, p.backs).select("email", "id", "request")) == spark_rows(want)
 
 
+def test_refund_stream_in_any_order(spark, small_dir, loaded, scratch):
+    """An earlier decision that comes late replaces the stored one, also where a late request forces a rejection."""
+    p = loaded.platform("refund_requests")
+    refunds = read_raw(spark, small_dir, "refunds")
+    later = refunds.withColumns({"_seq": F.col("_seq") + 1_000_000, "accepted": ~F.col("accepted")})
+    refunds = refunds.unionByName(later)  # every decision comes again, turned round
+    incoming = os.path.join(scratch, "incoming")
+    _deliveries(spark, refunds, incoming, 3, reverse=True)
+    stream = raw_stream(spark, incoming, "refunds", "delivery-*.parquet")
+    sink = S.refund_stream(spark, stream, p, os.path.join(scratch, "d"))
+    whole = ingest_refunds(refunds, p.backs, p.projects, p.employees)
+    assert spark_rows(S.stored(sink, "refunds")) == spark_rows(whole.tables["refunds"])
+    assert spark_rows(sink.read("rejected")) == spark_rows(whole.rejected.select(*sink.read("rejected").columns))
+    assert sink.read("replaced").count() > 0
+
+
 def test_update_stream_keeps_one_per_instant(spark, small_dir, loaded, scratch):
     projects = loaded.platform().projects
     news = read_raw(spark, small_dir, "updates").withColumn("_seq", F.monotonically_increasing_id())
