@@ -3,8 +3,10 @@
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from crowdspark.operators import maintenance as M
-from crowdspark.operators.audit import integrity_report
+from crowdspark.operators.audit import changed_row_violations, integrity_report
 from crowdspark.plans import jobs
 from crowdspark.plans.load import VIOLATION_COLUMNS, run_load
 from crowdspark.sources.store import read_saved_platform, saved_paths
@@ -40,6 +42,23 @@ def test_added_refunds_are_a_part_of_their_own(spark, small_dir, scratch):
     assert M.auto_reject_late_refunds(state)[1].count() == 0
 
 
+def test_an_audit_of_changes_finds_what_they_broke(spark, small_dir):
+    p = jobs.state(spark, small_dir)
+    some, pledge = p.users.orderBy("email").first(), p.backs.orderBy("email").first()
+    users = [tuple(some), tuple(some), ("no name", None, "tok", "tok"), (None, "No Email", "tok", None)]
+    added = {"users": spark.createDataFrame(users, p.users.schema)}
+    removed = {"backers": p.backers.filter(F.col("email") == pledge.email)}
+    changed = p.with_tables(users=p.users.unionByName(added["users"]), backers=p.backers.filter(F.col("email") != pledge.email))
+    found = {(r.table_name, r.rule, r.email, r.id): r.rows for r in changed_row_violations(changed, added, removed).collect()}
+    orphans = p.backs.filter(F.col("email") == pledge.email).collect()
+    assert found == {
+        ("users", "key", some.email, None): 3, ("users", "key", None, None): 1, ("users", "null", "no name", None): 1,
+        ("users", "check", "no name", None): 1, ("users", "null", None, None): 1,
+        **{("backs", "reference", r.email, r.id): 1 for r in orphans},
+    }
+    assert changed_row_violations(p, {}, {}).count() == 0
+
+
 def test_a_step_needs_only_the_batches_it_builds_on(spark, small_dir, scratch):
     for name in ("employees", "project_types"):
         shutil.copy(os.path.join(small_dir, f"{name}.parquet"), scratch)
