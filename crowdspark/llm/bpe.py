@@ -17,6 +17,7 @@ from functools import cache
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ class BytePairs:
         ids = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items()
                if all(c in byte for c in token)}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.text = {i: t for t, i in ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        text = {i: t for t, i in ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        self.tokens = pa.array([text.get(i) for i in range(max(text) + 1)], pa.binary())  # by id
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         for rank, pair in enumerate(model["model"]["merges"]):
@@ -144,9 +146,13 @@ class BytePairs:
             encoded.append(self.plain[first] + b"".join(map(self.spaced.__getitem__, rest)))
         return line_end.join(encoded)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The texts of lists of token ids; bytes that are no UTF-8 become replacement characters."""
+        texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), b"")
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.as_py().decode("utf-8", "replace") for text in texts], pa.string())
 
 
 @cache
@@ -178,11 +184,8 @@ def encode_documents(documents: DataFrame, vocabulary_file: str) -> DataFrame:
                 for ids in packed:
                     ends.append(ends[-1] + len(ids) // 4)
                 ids = pa.array(memoryview(b"".join(packed)).cast("i") if ends[-1] else [], pa.int32())
-                decoded = [pairs.decode(memoryview(x).cast("i").tolist()) for x in packed]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), pa.array(decoded, pa.string())],
-                    ["doc_id", "ids", "decoded"],
-                )
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+                yield pa.RecordBatch.from_arrays([batch.column(0), ids, pairs.decode(ids)], ["doc_id", "ids", "decoded"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, ids array<int>, decoded string"

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -85,3 +86,15 @@ def test_encoding_equals_the_library(spark):
     assert (digest.n_tokens, digest.ids_sha256) == (len(found[1].ids), hashlib.sha256(ids.encode()).hexdigest())
     assert bpe.encode_documents(df.limit(0), path).count() == 0
     assert os.path.dirname(path) == os.environ["TOKENIZER_DIR"]
+
+
+def test_decoding_replaces_broken_characters():
+    path = bpe.tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        pairs = bpe.vocabulary(f.read())
+    ids = library.encode("日本 🙂 é").ids
+    lists = [ids[:1], ids[1:], [], ids, ids[::-1]]
+    assert pairs.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [
+        library.decode(x, skip_special_tokens=False) for x in lists
+    ]
