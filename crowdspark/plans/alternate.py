@@ -1,12 +1,15 @@
 """The full load under the length-bounded alternate schema.
 
 The alternate schema differs from the platform schema in four ways:
-strings are bounded (VARCHAR limits, counted in characters), project ids are
-generated in arrival order, the two payment cards may be equal, and a pledge
+strings are bounded (VARCHAR limits, counted in characters), employee and
+project ids are generated, the two payment cards may be equal, and a pledge
 stores no date, so the pledge-window rule cannot apply.  A string over its
-limit rejects the row as ``too_long`` before any other rule.  Children refer
-to projects through the generated ids; a reference to a project that was not
-accepted finds no project.  Refund requests are not part of this load.
+limit rejects the row as ``too_long`` before any other rule.  Refund requests
+are not part of this load.
+
+Rows are judged under the ids that they were submitted with, so refused rows
+keep these.  The last step writes the accepted rows with generated ids, also
+where they refer to others.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 
 from crowdspark.operators import ingest
 from crowdspark.operators.maintenance import assign_project_ids
+from crowdspark.operators.ranking import number_rows
 from crowdspark.operators.validate import ROW_ID, Checked, flag_too_long, rejected_of, with_row_id
-from crowdspark.schema import PLATFORM_TABLES
+from crowdspark.schema import PLATFORM, PLATFORM_TABLES
 from crowdspark.sources.raw import read_raw
 from crowdspark.sources.store import ProgressLog, read_table, run_staged_step
 
@@ -39,6 +43,7 @@ LIMITS = {
 }
 
 STEPS = ("employees", "project_types", "signups", "verifies", "projects", "pledges", "refunds", "updates")
+NUMBERED = "numbered"
 
 
 def _limits(table: str, applies=None) -> list:
@@ -55,11 +60,16 @@ def _tier_names_too_long(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", F.coalesce(F.col("reason"), F.when(over, F.lit("too_long"))))
 
 
-def _renumbered(df: DataFrame, id_map: DataFrame, column: str) -> DataFrame:
-    """Point ``column`` at the generated project id; unknown submitted ids become NULL."""
-    mapping = id_map.select(F.col("id").alias("_submitted"), F.col("new_id").alias("_generated"))
-    out = df.join(mapping, df[column] == mapping["_submitted"], "left")
-    return out.withColumn(column, F.col("_generated")).drop("_submitted", "_generated")
+#: Per table, its columns that hold ids of employees and of projects.
+EMPLOYEE_IDS = {"employees": "id", "project_types": "id", "verifies": "id", "refunds": "eid"}
+PROJECT_IDS = {"projects": "id", "rewards": "id", "updates": "id", "backs": "id", "refunds": "pid"}
+
+
+def _renumbered(df: DataFrame, ids: DataFrame, column: str, new: str | None = None) -> DataFrame:
+    """Put the generated id for ``column`` into ``new``, by default into the column itself."""
+    ids = ids.select(F.col("id").alias("_submitted"), F.col("new_id").alias("_generated"))
+    out = df.join(ids, df[column] == ids["_submitted"], "left")
+    return out.withColumn(new or column, F.col("_generated")).drop("_submitted", "_generated")
 
 
 def _stage(make: Callable[[], Checked]):
@@ -67,7 +77,7 @@ def _stage(make: Callable[[], Checked]):
         checked = make()
         verdicts = write(f"verdicts/{checked.source}", checked.rows.drop(ROW_ID))
         for name, df in checked.derive(verdicts).items():
-            write(f"tables/{name}", df.drop("backing") if name == "backs" else df)
+            write(f"submitted/{name}", df)
         write(f"rejected/{checked.source}", rejected_of(verdicts))
 
     return stage
@@ -78,17 +88,8 @@ def run_alternate_load(spark: SparkSession, raw_dir: str, folder: str) -> dict[s
     log = ProgressLog(spark, folder)
     done = log.completed()
 
-    def path(name: str) -> str:
-        for step in reversed(STEPS):
-            if f"tables/{name}" in done.get(step, {}):
-                return done[step][f"tables/{name}"]
-        raise KeyError(name)
-
     def t(name: str) -> DataFrame:
-        return read_table(spark, path(name), name)  # backs comes back with an empty pledge date
-
-    def ids() -> DataFrame:
-        return spark.read.parquet(done["projects"]["project_ids"])
+        return read_table(spark, next(done[step][f"submitted/{name}"] for step in STEPS if f"submitted/{name}" in done.get(step, {})), name)
 
     def raw(name: str) -> DataFrame:
         return read_raw(spark, raw_dir, name)
@@ -96,24 +97,21 @@ def run_alternate_load(spark: SparkSession, raw_dir: str, folder: str) -> dict[s
     kind = F.col("kind")
     backer, creator = kind.isin("BACKER", "BOTH"), kind.isin("CREATOR", "BOTH")
 
-    def projects(write) -> None:
-        # Generated ids follow arrival order among accepted projects; tiers follow their project.
+    def projects() -> Checked:
         pre = _tier_names_too_long(_pre(raw("projects"), _limits("projects")))
-        checked = ingest.ingest_projects(pre, t("creators"), t("project_types"))
-        verdicts = write("verdicts/projects", checked.rows.drop(ROW_ID))
-        accepted = verdicts.filter(F.col("reason").isNull()).select("id", "_seq")
-        id_map = write("project_ids", assign_project_ids(accepted))
-        for name, df in checked.derive(verdicts).items():
-            write(f"tables/{name}", _renumbered(df, id_map, "id"))
-        write("rejected/projects", rejected_of(verdicts))
-
-    def updates() -> Checked:
-        news = with_row_id(raw("updates"))
-        known = ids().select(F.col("id").alias("_known_id"))
-        news = news.join(known, news["id"] == known["_known_id"], "left")
-        unknown = F.col("id").isNotNull() & F.col("_known_id").isNull()
-        news = news.withColumn("reason", F.when(unknown, F.lit("foreign_key"))).drop("_known_id")
-        return ingest.ingest_updates(_renumbered(news, ids(), "id"), t("projects"))
+        return ingest.ingest_projects(pre, t("creators"), t("project_types"))
+
+    def numbered(write) -> None:
+        """Employees get ids in the order of their own, projects in the order they arrived."""
+        employees = write("employee_ids", number_rows(t("employees").select("id"), [F.col("id").asc()], "new_id"))
+        accepted = spark.read.parquet(done["projects"]["verdicts/projects"]).filter(F.col("reason").isNull())
+        ids = write("project_ids", assign_project_ids(accepted.select("id", "_seq")))
+        for name in PLATFORM_TABLES:
+            df = t(name)
+            for columns, generated in ((EMPLOYEE_IDS, employees), (PROJECT_IDS, ids)):
+                df = _renumbered(df, generated, columns[name]) if name in columns else df
+            columns = [c for c in PLATFORM[name].columns if (name, c) != ("backs", "backing")]
+            write(f"tables/{name}", df.select(*columns))
 
     builders = {
         "employees": _stage(lambda: ingest.ingest_employees(_pre(raw("employees"), _limits("employees")))),
@@ -134,10 +132,10 @@ def run_alternate_load(spark: SparkSession, raw_dir: str, folder: str) -> dict[s
         "verifies": _stage(
             lambda: ingest.ingest_verifications(_pre(raw("verifies"), _limits("verifies")), t("users"), t("employees"))
         ),
-        "projects": projects,
+        "projects": _stage(projects),
         "pledges": _stage(
             lambda: ingest.ingest_pledges(
-                _renumbered(_pre(raw("pledges"), _limits("backs")), ids(), "id"),
+                _pre(raw("pledges"), _limits("backs")),
                 t("projects"),
                 t("rewards"),
                 t("backers"),
@@ -146,17 +144,37 @@ def run_alternate_load(spark: SparkSession, raw_dir: str, folder: str) -> dict[s
         ),
         "refunds": _stage(
             lambda: ingest.ingest_refunds(
-                _renumbered(_pre(raw("refunds"), _limits("refunds")), ids(), "pid"),
+                _pre(raw("refunds"), _limits("refunds")),
                 t("backs"),
                 t("projects"),
                 t("employees"),
             )
         ),
-        "updates": _stage(updates),
+        "updates": _stage(lambda: ingest.ingest_updates(raw("updates"), t("projects"))),
+        NUMBERED: numbered,
     }
-    for step in STEPS:
+    for step in (*STEPS, NUMBERED):
         run_staged_step(log, step, builders[step], done)
-    return {name: path(name) for name in PLATFORM_TABLES}
+    return {name: done[NUMBERED][f"tables/{name}"] for name in PLATFORM_TABLES}
+
+
+def alternate_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per raw row of a finished load: its key as submitted, the generated id, ``reason`` and ``severity``.
+
+    ``new_id`` replaces ``id`` (a refund's ``pid``) in accepted rows, whether it is the row's own or a reference.
+    """
+    done, parts = ProgressLog(spark, folder).completed(), []
+    employees, projects = (spark.read.parquet(done[NUMBERED][name]) for name in ("employee_ids", "project_ids"))
+    kinds = {"email": "string", "name": "string", "id": "long", "time": "timestamp_ntz", "_seq": "long"}
+    for step in STEPS:
+        rows = spark.read.parquet(done[step][f"verdicts/{step}"])
+        if step == "refunds":
+            rows = rows.withColumnRenamed("pid", "id")
+        rows = rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in kinds.items()), "reason", "severity")
+        ids = employees if step in ("employees", "project_types", "verifies") else projects
+        rows = _renumbered(rows, ids, "id", "_new").withColumn("new_id", F.when(F.col("reason").isNull(), F.col("_new")))
+        parts.append(rows.select(F.lit(step).alias("source_table"), *kinds, "new_id", "reason", "severity"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def alternate_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

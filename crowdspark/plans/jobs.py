@@ -22,7 +22,7 @@ from crowdspark.operators import ingest as I
 from crowdspark.operators import forecast, related
 from crowdspark.operators import maintenance as M
 from crowdspark.operators.audit import integrity_report
-from crowdspark.plans.alternate import alternate_row_counts, run_alternate_load
+from crowdspark.plans.alternate import alternate_row_counts, alternate_verdicts, run_alternate_load
 from crowdspark.plans.incremental import load_pledges_in_pieces, seq_bounds
 from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load, table_counts
 from crowdspark.plans.repair import repair_refused
@@ -72,10 +72,20 @@ def resume_load_platform(spark: SparkSession, raw_dir: str, folder: str | None =
     return load_platform(spark, raw_dir, folder)
 
 
+def alternate_folder(spark: SparkSession, raw_dir: str) -> str:
+    return f"{work_root(spark)}/crowdspark/alternate-{input_fingerprint(raw_dir, RAW_TABLES)}"
+
+
 def alternate_schema_load(spark: SparkSession, raw_dir: str, folder: str | None = None) -> DataFrame:
     """Full load under the length-bounded alternate schema; row count per written table."""
-    folder = folder or f"{work_root(spark)}/crowdspark/alternate-{input_fingerprint(raw_dir, RAW_TABLES)}"
-    return alternate_row_counts(spark, run_alternate_load(spark, raw_dir, folder))
+    return alternate_row_counts(spark, run_alternate_load(spark, raw_dir, folder or alternate_folder(spark, raw_dir)))
+
+
+def alternate_schema_state(spark: SparkSession, raw_dir: str, folder: str | None = None) -> DataFrame:
+    """That load row by row: the ids it generated, and why it refused the others."""
+    folder = folder or alternate_folder(spark, raw_dir)
+    run_alternate_load(spark, raw_dir, folder)
+    return alternate_verdicts(spark, folder)
 
 
 def verify_state_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
