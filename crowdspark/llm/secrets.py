@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdspark.llm.saved import saved
+
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in their order, with their pattern. A run is only ended by a character outside of it.
 PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
@@ -87,19 +89,32 @@ def scan(documents: DataFrame) -> DataFrame:
     return found.withColumn("long", F.when(F.rlike(text, F.lit(LONG_STRING)), apart).otherwise(F.array().cast(SPANS)))
 
 
+def made_random(spark: SparkSession, size: int) -> DataFrame:
+    """``size`` random strings (``value``) of 43 characters or fewer, in the alphabets that keys and tokens use."""
+    text = F.rtrim(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), F.lit("="))
+    plain = F.translate(text, "+/", "")
+    style = F.col("id") % 4
+    return spark.range(size).select(F.when(style == 0, text).when(style == 1, F.lower(plain)).when(style == 2, F.upper(plain)).otherwise(plain).alias("value"))
+
+
 def samples(scanned: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
-    """Labelled strings (``value``, ``random``) from scanned documents, up to ``size`` of each label.
+    """Labelled strings (``value``, ``random``) from scanned documents, up to ``size`` found ones of each label.
 
-    Access key ids and hexadecimal numbers are the random ones, long strings outside
-    of any match the ordinary ones.  The smallest hashes are taken, whatever the order
-    of the rows.
+    Random ones are access key ids, hexadecimal numbers and a quarter of ``size`` made for this, as a corpus shows
+    too few of the alphabets in which secrets come.  Long strings outside of any match are the ordinary ones, without
+    those that a first pair of models finds likelier to be random: these are secrets themselves.  The smallest
+    hashes are taken, whatever the order of the rows.
     """
 
-    def some(spans: Column, random: bool) -> DataFrame:
-        values = scanned.select(F.explode(spans).alias("s")).select("s.value", F.lit(random).alias("random"))
+    def some(spans: Column) -> DataFrame:
+        values = scanned.select(F.explode(spans).alias("s")).select("s.value")
         return values.orderBy(F.xxhash64("value"), "value").limit(size)
 
-    return some(F.concat("fixed.access", "fixed.hex"), True).union(some(F.col("long"), False))
+    random = some(F.concat("fixed.access", "fixed.hex")).union(made_random(scanned.sparkSession, size // 4))
+    random = saved(random.withColumn("random", F.lit(True)), "random")
+    ordinary = saved(some(F.col("long")).withColumn("random", F.lit(False)), "ordinary")
+    first = ratio_table(fit(random.union(ordinary)))
+    return random.union(ordinary.filter(log_ratio(F.col("value"), first) <= 0))
 
 
 def codes(value: Column) -> Column:
@@ -135,16 +150,21 @@ def fit(labelled: DataFrame) -> list[float]:
     return [round(ratio(char_class(a), char_class(b)), 3) for a in range(128) for b in range(128)]
 
 
-def judged(scanned: DataFrame, ratios: list[float], margin: float = MARGIN) -> DataFrame:
-    """Add ``spans``: all secrets as (start, kind, end, value), by start and kind."""
-    table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
+def ratio_table(ratios: list[float]) -> Column:
+    return F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
 
-    def is_random(span: Column) -> Column:
-        code = codes(span["value"])
-        each = F.zip_with(code, F.slice(code, F.lit(2), F.size(code)), lambda a, b: F.get(table, a * 128 + b))
-        return F.aggregate(each, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0))) >= margin
 
-    found = F.concat(*(F.col(f"fixed.{kind}") for kind in PATTERNS), F.filter("long", is_random))
+def log_ratio(value: Column, table: Column) -> Column:
+    """How much likelier a string is as a random one than as an ordinary one (natural logarithm)."""
+    code = codes(value)
+    each = F.zip_with(code, F.slice(code, F.lit(2), F.size(code)), lambda a, b: F.get(table, a * 128 + b))
+    return F.aggregate(each, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
+
+
+def judged(scanned: DataFrame, ratios: list[float], margin: float = MARGIN) -> DataFrame:
+    """Add ``spans``: all secrets as (start, kind, end, value), by start and kind."""
+    table = ratio_table(ratios)
+    found = F.concat(*(F.col(f"fixed.{kind}") for kind in PATTERNS), F.filter("long", lambda s: log_ratio(s["value"], table) >= margin))
     return scanned.withColumn("spans", F.array_sort(found))
 
 
