@@ -14,10 +14,19 @@ from crowdspark.llm.saved import saved
 from crowdspark.llm.texts import once
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with other names for all columns but id and text, so that no stage's own columns replace them."""
+    return docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
+def put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col(c if c in ("doc_id", "text") else f"own_{c}").alias(c) for c in columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scored = quality.score(docs, queries.quality_classifier(docs, queries.table(spark, folder, "labels")))
-    return scored.filter("score >= 0.5").select(docs.columns)
+    scored = quality.score(set_apart(docs), queries.quality_classifier(docs, queries.table(spark, folder, "labels")))
+    return put_back(scored.filter("score >= 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,11 +44,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace the secrets in texts; ``n_chars`` follows."""
-    scanned = saved(secrets.scan(docs), "scanned")
+    scanned = saved(secrets.scan(set_apart(docs)), "scanned")
     found = secrets.judged(scanned, secrets.fit(secrets.samples(scanned)))
     clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col("spans")))
-    changed = F.when(F.size("spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", changed).select(docs.columns)
+    changed = F.when(F.size("spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("own_n_chars"))
+    return put_back(clean.withColumn("own_n_chars", changed), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
