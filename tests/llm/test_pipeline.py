@@ -34,6 +34,14 @@ def test_stages_take_nulls_copies_and_no_rows(spark, data_root, name, stage):
     assert stage(spark, rows.limit(0), folder).count() == 0
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_stages_leave_columns_that_share_a_name_with_theirs(spark, small_dir, name, stage):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(60)
+    own = {c: F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in ("score", "spans", "fixed", "long", "kept", "ids", "value")}
+    after = stage(spark, docs.withColumns(own), small_dir).collect()
+    assert after and all(row[c] == f"{c}{row.doc_id}" for row in after for c in own)
+
+
 def test_one_of_repeated_rows_stays(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(20).cache()
     after = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs), small_dir)
