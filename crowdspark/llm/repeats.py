@@ -10,15 +10,17 @@ least hashes, wherever they stand.  A word or line said over and over can fill a
 all but the first of these are repeats at once, and the run is split there.  Spark sorts the runs by that hash and their content, spilling to disk as
 needed, and one pass over neighbours decides most of them: a run equal to the one before it is a
 repeat.  Only runs that share the hash but not the content (at the edges of a repeated passage) are
-resolved window by window.
+resolved window by window.  Their windows travel together, one short hash each.  Where very many runs
+share a hash, each task first settles the windows that it holds itself, and the others are dealt one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from crowdspark.llm.texts import once, picked
 LENGTH = 100
 #: Length of the short strings, of which the least hash represents a window.
 SEED = 32
+#: Hashes with more than one in so many of the open runs have their windows dealt one by one; so there are no more than that.
+CROWDED = 1_000
+#: Texts whose windows are settled together.
+TEXTS = 500
 
 
 def raw(text: str | None) -> np.ndarray:
@@ -84,8 +90,8 @@ def text_runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            some = batch.slice(at, 500)
+        for at in range(0, batch.num_rows, TEXTS):
+            some = batch.slice(at, TEXTS)
             found = [text_runs(text.as_py()) for text in some.column(1)]
             least, content, first, last, again = (np.concatenate([f[k] for f in found]) for k in range(5))
             ids = np.repeat(some.column(0).to_numpy(), [len(f[0]) for f in found])
@@ -102,12 +108,12 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last hash stay open.
     """
     before = waiting = None  # hash and content of the last run; first run of its hash, while that has one content
-    names = ["doc_id", "first", "last", "repeat"]
+    names = ["least", "doc_id", "first", "last", "repeat"]
     for batch in batches:
         if not batch.num_rows:
             continue
         least, content = (batch.column(k).to_numpy() for k in (0, 1))
-        rows = batch.select(["doc_id", "first", "last"])
+        rows = batch.select(["least", "doc_id", "first", "last"])
         new_least = np.append(True, least[1:] != least[:-1])
         new_content = new_least | np.append(True, content[1:] != content[:-1])
         if before:
@@ -133,28 +139,49 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*waiting.columns, pa.array([False])], names)
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window of the open runs, with hashes of its two halves."""
-    for batch in batches:
-        for doc_id, text, runs in zip(*(batch.column(k) for k in range(3)), strict=True):
-            at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs.as_py()])
-            sums = running_sums(raw(text.as_py()))
-            halves = [stretches(sums, at + k, at + k + LENGTH // 2).view(np.int64) for k in (0, LENGTH - LENGTH // 2)]
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, halves), pa.array(np.full(len(at), doc_id.as_py())), pa.array(at)],
-                ["left", "right", "doc_id", "at"],
-            )
+def _windows(crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows with the hashes of all windows of an open run, or with one window if very many runs share the least hash.
+
+    ``part`` is equal for equal windows.  Of the windows that stand alone, those that these texts had before are ``late`` at once.
+    """
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, TEXTS):
+                found = []
+                for doc_id, text, runs in zip(*(batch.column(k).slice(begin, TEXTS) for k in range(3)), strict=True):
+                    least, first, last = (runs.values.field(k).to_numpy() for k in range(3))
+                    size = last - first + 1
+                    start = np.cumsum(size) - size
+                    at = np.repeat(first - start, size) + np.arange(size.sum())
+                    head = np.zeros(len(at), bool)
+                    head[start] = True
+                    content = stretches(running_sums(raw(text.as_py())), at, at + LENGTH).view(np.int64)
+                    found.append((np.repeat(least, size), content, np.full(len(at), doc_id.as_py()), at, head))
+                least, content, doc_id, at, head = (np.concatenate([f[k] for f in found]) for k in range(5))
+                alone = np.flatnonzero(np.isin(least, crowded))
+                alone = alone[np.lexsort((at[alone], doc_id[alone], content[alone], least[alone]))]
+                late, part = np.zeros(len(at), bool), least.copy()
+                late[alone[1:]] = (least[alone[1:]] == least[alone[:-1]]) & (content[alone[1:]] == content[alone[:-1]])
+                head[alone] = True
+                part[alone] = np.where(late[alone], doc_id[alone], content[alone])
+                heads = np.flatnonzero(head)
+                hashes = pa.ListArray.from_arrays(pa.array(np.append(heads, len(at)), pa.int32()), pa.array(content))
+                columns = [pa.array(x[heads]) for x in (part, least, doc_id, at, late)]
+                yield pa.RecordBatch.from_arrays([*columns, hashes], ["part", "least", "doc_id", "first", "late", "hashes"])
+
+    return expand
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted windows, those equal to the one before, as runs of one."""
+    """Of sorted windows, those equal to the one before and those known to be late, as runs of one."""
     before = None
     for batch in batches:
         if batch.num_rows:
-            left, right = (batch.column(k).to_numpy() for k in (0, 1))
-            same = np.append(before == (left[0], right[0]), (left[1:] == left[:-1]) & (right[1:] == right[:-1]))
-            before = (left[-1], right[-1])
-            late = batch.filter(pa.array(same, pa.bool_()))
+            least, content = (batch.column(k).to_numpy() for k in (0, 1))
+            same = np.append(before == (least[0], content[0]), (least[1:] == least[:-1]) & (content[1:] == content[:-1]))
+            before = (least[-1], content[-1])
+            late = batch.filter(pc.or_(pa.array(same, pa.bool_()), batch.column(4)))
             yield pa.RecordBatch.from_arrays([late.column(2), late.column(3), late.column(3)], ["doc_id", "first", "last"])
 
 
@@ -193,19 +220,24 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         .drop("again")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_judge, "doc_id long, first long, last long, repeat boolean"),
+        .mapInArrow(_judge, "least long, doc_id long, first long, last long, repeat boolean"),
         "judged",
     )
-    span = F.struct("first", "last")
-    opened = judged.filter("not repeat").groupBy("doc_id").agg(F.collect_list(span).alias("runs"))
-    opened = saved(opened, "opened")
-    some = picked(texts, opened.select("doc_id"))
-    windows = some.join(opened, "doc_id").mapInArrow(_windows, "left long, right long, doc_id long, at long")
+    unsettled = judged.filter("not repeat")
+    often = unsettled.groupBy("least").count().filter(F.col("count") * CROWDED > unsettled.count())
+    crowded = often.select("least").toArrow().column(0).to_numpy()
+    opened = saved(unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("least", "first", "last")).alias("runs")), "opened")
+    windows = picked(texts, opened.select("doc_id")).join(opened, "doc_id").mapInArrow(
+        _windows(crowded), "part long, least long, doc_id long, first long, late boolean, hashes array<long>"
+    )
     late = (
-        windows.repartition("left", "right")
-        .sortWithinPartitions("left", "right", "doc_id", "at")
+        windows.repartition("part")
+        .select("least", "doc_id", "first", "late", F.posexplode("hashes").alias("step", "content"))
+        .select("least", "content", "doc_id", (F.col("first") + F.col("step")).alias("at"), "late")
+        .sortWithinPartitions("least", "content", "doc_id", "at")
         .mapInArrow(_later, "doc_id long, first long, last long")
     )
+    span = F.struct("first", "last")
     place = ["doc_id", "first", "last"]
     repeats = judged.filter("repeat").select(place).union(runs.filter("again").select(place)).union(late)
     covered = saved(repeats.groupBy("doc_id").agg(F.collect_list(span).alias("runs")), "covered")

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from crowdspark.llm import repeats
 
 
@@ -34,7 +36,9 @@ def made_texts():
     return dict(enumerate(texts))
 
 
-def test_result_equals_brute_force_however_runs_are_dealt(spark):
+@pytest.mark.parametrize("crowded", [1, 100, 10**9])  # none, some or all windows are dealt one by one
+def test_result_equals_brute_force_however_runs_are_dealt(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     texts = made_texts()
     expected = brute_force(texts)
     df = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, kept string")
