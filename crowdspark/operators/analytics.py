@@ -90,6 +90,30 @@ def pledge_velocity(p: Platform, days: int = 7) -> DataFrame:
     )
 
 
+def update_response(p: Platform, days: int = 7) -> DataFrame:
+    """Per news message: number and amount of the pledges that followed it.
+
+    A pledge counts for the latest message of its project up to the end of its day, if that was posted on the
+    same day or one of the ``days - 1`` before.  Pledges and messages are reduced to one row per project and day before
+    they are put in order, so a project has no more rows there than days.
+    """
+    posted = p.updates.select("id", F.to_date("time").alias("day"), "time", F.lit(None).cast("decimal(18,2)").alias("amount"))
+    pledged = p.backs.select("id", F.col("backing").alias("day"), F.lit(None).cast("timestamp_ntz").alias("time"), "amount")
+    daily = posted.union(pledged).groupBy("id", "day").agg(
+        F.max("time").alias("time"), F.count("amount").alias("pledges"), F.sum("amount").alias("amount")
+    )
+    so_far = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    credited = (
+        daily.withColumn("time", F.last("time", ignorenulls=True).over(so_far))
+        .filter((F.col("pledges") > 0) & (F.datediff("day", F.to_date("time")) < days))
+        .groupBy("time", "id")
+        .agg(F.sum("pledges").alias("pledges"), F.sum("amount").alias("amount"))
+    )
+    return p.updates.select("time", "id").join(credited, ["time", "id"], "left").select(
+        "time", "id", F.coalesce("pledges", F.lit(0)).alias("pledges"), money(F.coalesce("amount", F.lit(0))).alias("amount")
+    )
+
+
 def _deadline_in_window(today: Column, days: int) -> Column:
     """today - days <= deadline < today: the deadline fell in the last ``days`` days."""
     return (F.col("deadline") >= F.date_sub(today, days)) & (F.col("deadline") < today)

@@ -23,6 +23,7 @@ from crowdspark.operators import forecast, related
 from crowdspark.operators import maintenance as M
 from crowdspark.operators.audit import integrity_report
 from crowdspark.plans.alternate import alternate_row_counts, alternate_verdicts, run_alternate_load
+from crowdspark.plans.archive import archive_closed
 from crowdspark.plans.incremental import load_pledges_in_pieces, seq_bounds
 from crowdspark.plans.load import default_folder, loaded_platform, row_counts, run_load, table_counts
 from crowdspark.plans.repair import repair_refused
@@ -241,6 +242,11 @@ def pledge_velocity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.pledge_velocity(state(spark, raw_dir))
 
 
+def update_response(spark: SparkSession, raw_dir: str, days: int = 7) -> DataFrame:
+    """Per news message, the pledges that followed it within ``days`` days and before the next one."""
+    return A.update_response(state(spark, raw_dir), days)
+
+
 def forecast_days_to_goal(spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY) -> DataFrame:
     """One week after each project's start: its chance to reach the goal, and the days that takes."""
     return forecast.forecast_days_to_goal(state(spark, raw_dir), today)
@@ -414,6 +420,18 @@ def auto_reject_late_refunds(
     return read_table(spark, last_part(paths, "refunds"), "refunds")
 
 
+def archive_closed_projects(
+    spark: SparkSession, raw_dir: str, today: str | _dt.date = TODAY, folder: str | None = None
+) -> DataFrame:
+    """Move projects past their refund period, and accounts that only they used, to an archive; reports each project and user.
+
+    Name a ``folder`` to go on from the state and the archive that earlier runs left there; else a new one is begun.
+    """
+    name = f"archive-{input_fingerprint(raw_dir, RAW_TABLES)}-{uuid.uuid4().hex[:8]}"
+    paths = loaded_platform(spark, raw_dir).table_paths()
+    return archive_closed(spark, paths, folder or f"{work_root(spark)}/crowdspark/{name}", today)
+
+
 def late_refund_report(spark: SparkSession, raw_dir: str, eid: int = 1, today: str | _dt.date = REFUND_DAY) -> DataFrame:
     """Late refund requests with their decision before and after the automatic rejection run."""
     before = state(spark, raw_dir)

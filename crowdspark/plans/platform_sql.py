@@ -520,6 +520,30 @@ QUERIES["pledge_velocity"] = """
   SELECT p.id, count(b.id) AS pledges, CAST(coalesce(sum(b.amount), 0) AS DECIMAL(18,2)) AS amount
   FROM st_projects p LEFT JOIN st_backs b ON b.id = p.id AND b.backing >= p.created AND b.backing < p.created + 7
   GROUP BY p.id"""
+QUERIES["update_response"] = """
+latest AS (
+  SELECT b.id, b.amount, max(u.time) AS time
+  FROM st_backs b JOIN st_updates u ON u.id = b.id AND CAST(u.time AS DATE) BETWEEN b.backing - 6 AND b.backing
+  GROUP BY b.email, b.id, b.amount)
+  SELECT u.time, u.id, count(l.id) AS pledges, CAST(coalesce(sum(l.amount), 0) AS DECIMAL(18,2)) AS amount
+  FROM st_updates u LEFT JOIN latest l ON l.id = u.id AND l.time = u.time GROUP BY u.time, u.id"""
+QUERIES["archive_closed_projects"] = f"""
+closed AS (SELECT id FROM st_projects WHERE deadline + 90 < {TODAY}),
+used AS (SELECT email, id FROM st_projects UNION SELECT email, id FROM st_backs),
+gone AS (SELECT email FROM used EXCEPT SELECT email FROM used WHERE id NOT IN (SELECT id FROM closed)),
+parts AS (
+  SELECT id FROM st_projects UNION ALL SELECT id FROM st_rewards UNION ALL SELECT id FROM st_updates
+  UNION ALL SELECT id FROM st_backs UNION ALL SELECT pid FROM st_refunds),
+roles AS (
+  SELECT email FROM st_users UNION ALL SELECT email FROM st_backers UNION ALL SELECT email FROM st_creators
+  UNION ALL SELECT email FROM st_verifies)
+  SELECT 'projects' AS table_name, p.id, p.email, c.id IS NOT NULL AS archived,
+         CASE WHEN c.id IS NULL THEN 0 ELSE (SELECT count(*) FROM parts x WHERE x.id = p.id) END AS moved_rows
+  FROM st_projects p LEFT JOIN closed c ON c.id = p.id
+  UNION ALL
+  SELECT 'users', NULL, u.email, g.email IS NOT NULL,
+         CASE WHEN g.email IS NULL THEN 0 ELSE (SELECT count(*) FROM roles x WHERE x.email = u.email) END
+  FROM st_users u LEFT JOIN gone g ON g.email = u.email"""
 QUERIES["delete_inactive_users"] = """
 refs AS (
   SELECT email, 1 AS place, 'verifies' AS name FROM st_verifies

@@ -21,6 +21,7 @@ ODD = [
     "check_not_null", "check_predicates", "check_primary_key", "check_foreign_keys",
     "check_refund", "refund_cycle", "cascade_email_rename", "pledge_velocity",
     "delete_inactive_users", "project_payouts", "platform_sql_views",
+    "update_response", "archive_closed_projects",
 ]
 
 
