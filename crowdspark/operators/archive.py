@@ -20,7 +20,7 @@ OF_ACCOUNT = ("users", "backers", "creators", "verifies")
 def closed_accounts(p: Platform, closed: DataFrame) -> DataFrame:
     """Emails that created or backed projects, all of which are in ``closed`` (``id``).
 
-    Pledges are reduced to one row per backer before they meet each other, so an active backer sends few rows.
+    Each task reduces its pledges to one row per backer before the shuffle, so an active backer sends few rows.
     """
     flags = closed.withColumn("_closed", F.lit(True))
     used = p.projects.select("email", "id").union(p.backs.select("email", "id")).join(flags, "id", "left")
