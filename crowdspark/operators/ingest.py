@@ -26,6 +26,8 @@ from crowdspark.operators.validate import (
     apply_rules,
     finish,
     mark_repeats,
+    shared,
+    stored_for,
     with_row_id,
 )
 from crowdspark.schema import PLATFORM
@@ -228,7 +230,8 @@ def check_refund_requests(requests: DataFrame, backs: DataFrame, projects: DataF
     """Judge refund-request updates: the pledge exists, its project is funded and
     the new request is after the deadline.  Totals are taken before the update."""
     funding = project_totals(backs).join(projects.select("id", "goal", "deadline"), "id")
-    df = match_flag(_prepare(requests), backs, [("email", "email"), ("id", "id")], "_pledge", unique=True)
+    df, key = _prepare(requests), [("email", "email"), ("id", "id")]
+    df = match_flag(df, stored_for(df, backs.select("email", "id"), key), key, "_pledge", unique=True)
     df = df.join(funding.withColumnRenamed("id", "_fid"), F.col("id") == F.col("_fid"), "left")
     ok = F.col("_pledge") & (F.col("total") >= F.col("goal")) & (F.col("request") > F.col("deadline"))
     df = apply_rules(df, [("refund_rule", not_passes(ok))])
@@ -251,7 +254,7 @@ def apply_refund_requests(
         if applied is not None:
             earlier = applied.join(valid.select("email", "id").distinct(), ["email", "id"], "left_semi")
             valid = valid.unionByName(earlier.select(valid.columns))
-        latest = valid.groupBy("email", "id").agg(F.max_by("request", "_seq").alias("_new_request"))
+        latest = shared(valid.groupBy("email", "id").agg(F.max_by("request", "_seq").alias("_new_request")), "requested")
         updated = backs.join(latest, ["email", "id"], "left").withColumn(
             "request", F.coalesce(F.col("_new_request"), F.col("request"))
         )
@@ -269,8 +272,10 @@ def ingest_refunds(
 ) -> Checked:
     """Refund decisions: dropped without a valid earlier request; a request more
     than 90 days past the deadline forces the decision to rejected."""
-    pledge = backs.select(F.col("email").alias("_bemail"), F.col("id").alias("_bid"), F.col("request").alias("_request"))
-    df = _prepare(raw).join(pledge, (F.col("email") == F.col("_bemail")) & (F.col("pid") == F.col("_bid")), "left")
+    df = _prepare(raw)
+    pledge = stored_for(df, backs.select("email", "id", "request"), [("email", "email"), ("pid", "id")])
+    pledge = pledge.select(F.col("email").alias("_bemail"), F.col("id").alias("_bid"), F.col("request").alias("_request"))
+    df = df.join(pledge, (F.col("email") == F.col("_bemail")) & (F.col("pid") == F.col("_bid")), "left")
     df = df.join(
         projects.select(F.col("id").alias("_prj"), F.col("deadline").alias("_deadline")),
         F.col("pid") == F.col("_prj"),

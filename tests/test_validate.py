@@ -4,6 +4,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from crowdspark.operators.ingest import check_refund_requests
 from crowdspark.operators.validate import mark_repeats, with_row_id
 
 
@@ -34,3 +35,14 @@ def test_repeats_leave_the_batch_unshuffled(spark):
         found = [(r.email, r.id, r._seq, r.reason) for r in marked.orderBy("_row").collect()]
     lost = [0, 6]  # a null key equals no other
     assert found == [(*row, "duplicate_key" if i in lost else None) for i, row in enumerate(rows)]
+
+
+def test_requests_leave_the_pledges_unshuffled(spark):
+    backs = spark.createDataFrame([("a", 1, 50), ("b", 1, 60), ("b", 2, 5)], "email string, id long, amount int")
+    backs = backs.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    projects = spark.sql("SELECT id, 100BD AS goal, DATE'2024-01-01' AS deadline FROM VALUES (1L), (2L) AS t(id)")
+    asked = spark.sql("SELECT *, DATE'2024-02-01' AS request FROM VALUES ('a', 1L, 1L), ('b', 2L, 2L), ('c', 1L, 3L) AS t(email, id, _seq)")
+    with large_tables(spark):
+        judged = check_refund_requests(asked, backs, projects)
+        assert "BroadcastHashJoin" in plan(judged)
+        assert {r.email: r.reason for r in judged.collect()} == {"a": None, "b": "refund_rule", "c": "refund_rule"}
