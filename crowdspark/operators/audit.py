@@ -9,16 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdspark.functions.rules import match_flag
+from crowdspark.operators.validate import stored_for
 from crowdspark.schema import PLATFORM, PLATFORM_TABLES
 from crowdspark.sources.store import Platform
 
 
-def _table_report(platform: Platform, name: str) -> DataFrame:
+def _suspicions(platform: Platform) -> set[tuple[str, str]]:
+    """Tables with the kinds of rules that they may break: ``key`` or ``reference``.  No other table breaks these.
+
+    Keys are compared by a hash, and references after each task has dropped its repeats, so few bytes
+    are shuffled for tables in order.
+    """
+    found = []
+    for name in PLATFORM_TABLES:
+        spec, df = PLATFORM[name], platform[name]
+        null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.key])
+        hashes = df.groupBy(F.xxhash64(*spec.key).alias("hash")).agg(F.count(F.lit(1)).alias("n"), F.max(null_key).alias("null"))
+        found.append(hashes.filter((F.col("n") > 1) | F.col("null")).agg(F.count("*").alias("n")).select(F.lit(name), F.lit("key"), "n"))
+        for fk in spec.foreign_keys:
+            own = df.select(*fk.columns).dropna().distinct()
+            parent = platform[fk.parent].select(*(F.col(c).alias(o) for o, c in zip(fk.columns, fk.parent_columns, strict=True)))
+            if fk.parent == "backs":
+                parent = stored_for(own, parent, [(c, c) for c in fk.columns])
+            orphans = own.join(parent, list(fk.columns), "left_anti")
+            found.append(orphans.agg(F.count("*").alias("n")).select(F.lit(name), F.lit("reference"), "n"))
+    return {(name, rule) for name, rule, n in reduce(DataFrame.union, found).collect() if n}
+
+
+def _table_report(platform: Platform, name: str, suspicions: set[tuple[str, str]]) -> DataFrame:
     spec = PLATFORM[name]
     df = platform[name]
     # Key violations: rows with a NULL key part, or sharing their key with another row.
     key_cols = list(spec.key)
-    keyed = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n"))
+    keyed = (df if (name, "key") in suspicions else df.limit(0)).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n"))
     null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_cols])
     key_bad = keyed.agg(
         F.lit(name).alias("table_name"),
@@ -26,7 +49,7 @@ def _table_report(platform: Platform, name: str) -> DataFrame:
     )
     # Reference violations: a fully non-NULL reference without a parent row.
     ref_bad = F.lit(False)
-    for i, fk in enumerate(spec.foreign_keys):
+    for i, fk in enumerate(spec.foreign_keys if (name, "reference") in suspicions else ()):
         flag = f"_fk{i}"
         df = match_flag(df, platform[fk.parent], zip(fk.columns, fk.parent_columns), flag)
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk.columns])
@@ -58,7 +81,8 @@ def integrity_report(platform: Platform) -> DataFrame:
 
     For a correct load every count except ``rows`` is zero.
     """
-    return reduce(DataFrame.unionByName, [_table_report(platform, n) for n in PLATFORM_TABLES])
+    suspicions = _suspicions(platform)
+    return reduce(DataFrame.unionByName, [_table_report(platform, n, suspicions) for n in PLATFORM_TABLES])
 
 
 def _same(a: DataFrame, b: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

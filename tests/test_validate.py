@@ -4,8 +4,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from crowdspark.operators.audit import _suspicions, integrity_report
 from crowdspark.operators.ingest import check_refund_requests
 from crowdspark.operators.validate import mark_repeats, with_row_id
+from crowdspark.sources.store import empty_platform
 
 
 @contextmanager
@@ -46,3 +48,16 @@ def test_requests_leave_the_pledges_unshuffled(spark):
         judged = check_refund_requests(asked, backs, projects)
         assert "BroadcastHashJoin" in plan(judged)
         assert {r.email: r.reason for r in judged.collect()} == {"a": None, "b": "refund_rule", "c": "refund_rule"}
+
+
+def test_audit_shuffles_keys_only_of_broken_tables(spark):
+    p = empty_platform(spark)
+    employees = spark.sql("SELECT id, 'n' AS name, 1BD AS salary FROM VALUES (1L), (2L), (2L), (NULL) AS t(id)")
+    types = spark.sql("SELECT * FROM VALUES ('x', 1L), ('y', 9L), ('z', 2L) AS t(name, id)")
+    p = p.with_tables(employees=employees, project_types=types)
+    assert _suspicions(p) == {("employees", "key"), ("project_types", "reference")}
+    report = integrity_report(p).collect()
+    found = {r.table_name: (r.rows, r.key_violations, r.reference_violations, r.null_violations) for r in report}
+    assert found.pop("employees") == (4, 3, 0, 1)
+    assert found.pop("project_types") == (3, 0, 1, 0)
+    assert set(found.values()) == {(0, 0, 0, 0)}
