@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crowdspark.operators.audit import _suspicions, integrity_report
 from crowdspark.operators.ingest import check_refund_requests
+from crowdspark.operators.removal import delete_rows
 from crowdspark.operators.validate import mark_repeats, with_row_id
 from crowdspark.sources.store import empty_platform
 
@@ -61,3 +62,12 @@ def test_audit_shuffles_keys_only_of_broken_tables(spark):
     assert found.pop("employees") == (4, 3, 0, 1)
     assert found.pop("project_types") == (3, 0, 1, 0)
     assert set(found.values()) == {(0, 0, 0, 0)}
+
+
+def test_deletes_leave_the_tables_unshuffled(spark):
+    p = empty_platform(spark)
+    backs = spark.sql("SELECT 'a' AS email, 't' AS name, 1L AS id, DATE'2024-01-01' AS backing, DATE(NULL) AS request, 5BD AS amount")
+    with large_tables(spark):
+        after, _ = delete_rows(p.with_tables(backs=backs), "backs", backs.select("email", "id"))
+        assert "SortMergeJoin" not in plan(after.backs)
+        assert after.backs.isEmpty()
