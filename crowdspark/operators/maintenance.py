@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crowdspark.functions.rules import LATE_REFUND_DAYS, date_lit
 from crowdspark.operators.analytics import late_refund_requests
 from crowdspark.operators.ranking import number_rows
+from crowdspark.operators.validate import shared, stored_for
 from crowdspark.schema import PLATFORM
 from crowdspark.sources.store import Platform
 
@@ -72,9 +73,8 @@ def cascade_email_rename(p: Platform, mapping: DataFrame | None = None) -> tuple
         mapping = p.users.filter(F.col("email").rlike(r"\p{Lu}")).select(
             F.col("email").alias("old_email"), F.lower("email").alias("new_email")
         )
-    blockers = p.verifies.select(F.col("email").alias("old_email")).unionByName(
-        p.backs.select(F.col("email").alias("old_email"))
-    ).distinct().withColumn("_blocked", F.lit(True))
+    held = p.verifies.select(F.col("email").alias("old_email")).unionByName(p.backs.select(F.col("email").alias("old_email")))
+    blockers = stored_for(mapping, held, [("old_email", "old_email")]).distinct().withColumn("_blocked", F.lit(True))
     taken = p.users.select(F.col("email").alias("new_email")).withColumn("_taken", F.lit(True))
     targets = mapping.groupBy("new_email").agg(F.count(F.lit(1)).alias("_targets"))
     judged = (
@@ -88,7 +88,7 @@ def cascade_email_rename(p: Platform, mapping: DataFrame | None = None) -> tuple
         .otherwise(F.lit(None).cast("string"))
     )
     report = judged.select("old_email", "new_email", reason.isNull().alias("applied"), reason.alias("reason"))
-    applied = report.filter("applied").select(F.col("old_email").alias("_old"), F.col("new_email").alias("_new"))
+    applied = shared(report.filter("applied").select(F.col("old_email").alias("_old"), F.col("new_email").alias("_new")), "renamed")
 
     def rename(df: DataFrame, col: str, name: str) -> DataFrame:
         out = df.join(applied, df[col] == applied["_old"], "left")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crowdspark.operators.audit import _suspicions, integrity_report
 from crowdspark.operators.ingest import check_refund_requests
+from crowdspark.operators.maintenance import cascade_email_rename
 from crowdspark.operators.removal import delete_rows
 from crowdspark.operators.validate import mark_repeats, with_row_id
 from crowdspark.sources.store import empty_platform
@@ -71,3 +72,11 @@ def test_deletes_leave_the_tables_unshuffled(spark):
         after, _ = delete_rows(p.with_tables(backs=backs), "backs", backs.select("email", "id"))
         assert "SortMergeJoin" not in plan(after.backs)
         assert after.backs.isEmpty()
+
+
+def test_renames_leave_the_users_unshuffled(spark):
+    users = spark.sql("SELECT email, 'n' AS name, '1' AS cc1, '2' AS cc2 FROM VALUES ('Anna'), ('Bo'), ('bo') AS t(email)")
+    with large_tables(spark):
+        after, _ = cascade_email_rename(empty_platform(spark).with_tables(users=users))
+        assert "SortMergeJoin" not in plan(after.users)
+        assert sorted(r.email for r in after.users.collect()) == ["Bo", "anna", "bo"]
