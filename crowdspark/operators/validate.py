@@ -45,14 +45,33 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared folder and return it as read from there."""
     spark = df.sparkSession
     path = f"{work_root(spark)}/crowdspark/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
-def shared(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once, for a join with a larger table, which stays unshuffled unless ``df`` has too many rows to broadcast."""
-    out = written(df, name)
-    return F.broadcast(out) if out.count() <= SHARED else out  # a count from Parquet metadata
+def shared(df: DataFrame, name: str, width: int = 1) -> DataFrame:
+    """Write ``df`` once, for a join with a larger table, which stays unshuffled unless ``df`` has too many rows to broadcast.
+
+    ``width``: as many keys take the space of one row.
+    """
+    return everywhere(written(df, name), width)
+
+
+def everywhere(table: DataFrame, width: int = 1) -> DataFrame:
+    """The written ``table``, sent whole to every executor when it is joined, unless it has too many rows."""
+    return F.broadcast(table) if table.count() * width <= SHARED else table  # a count from Parquet metadata
+
+
+def flag_known(df: DataFrame, parents: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether ``column`` has a value of the same column in ``parents``.
+
+    For batches in which nearly all rows do.  Only the column is compared with all of ``parents``; the few values that
+    are missing there are then looked up, so the batch itself is not shuffled.
+    """
+    own = df.select(column).filter(F.col(column).isNotNull())
+    missing = shared(own.join(parents.select(column), column, "left_anti").distinct(), "missing")
+    out = df.join(missing.withColumn("_missing", F.lit(True)), column, "left")
+    return out.withColumn(flag, F.col(column).isNotNull() & F.col("_missing").isNull()).drop("_missing")
 
 
 def stored_for(batch: DataFrame, stored: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

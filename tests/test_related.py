@@ -35,6 +35,14 @@ def test_related_projects_equal_all_pairs(spark, small_dir, k, active):
     assert {tuple(r) for r in found} == all_pairs(backs, k)
 
 
+@pytest.mark.parametrize("popular, listed", [(0, 0), (15, 100), (15, 10**6), (1000, 500), (1000, 10**6)])
+def test_popular_projects_and_long_lists(spark, small_dir, popular, listed):
+    p = jobs.state(spark, small_dir)
+    backs = [(r.id, r.email) for r in p.backs.select("id", "email").collect()]
+    found = related_projects(p, 4, popular=popular, listed=listed)
+    assert {tuple(r) for r in found.collect()} == all_pairs(backs, 4)
+
+
 def test_no_pledges(spark, small_dir):
     p = jobs.state(spark, small_dir)
     assert related_projects(p.with_tables(backs=p.backs.filter(F.lit(False)))).count() == 0
