@@ -25,6 +25,7 @@ from crowdspark.operators.validate import (
     accepted_of,
     apply_rules,
     finish,
+    flag_known,
     mark_repeats,
     shared,
     stored_for,
@@ -199,9 +200,9 @@ def ingest_pledges(
     reject new rows as ``duplicate_key``.  Without ``check_window`` the pledge
     date is not judged (a schema that stores no pledge date).
     """
-    win = project_windows(projects, rewards).withColumnRenamed("id", "_pid").withColumn("_known", F.lit(True))
-    df = _prepare(raw).join(win, F.col("id") == F.col("_pid"), "left")
-    df = match_flag(df, backers, [("email", "email")], "_backer", unique=True)
+    win = shared(project_windows(projects, rewards).withColumnRenamed("id", "_pid"), "windows", width=3)
+    df = flag_known(_prepare(raw), backers, "email", "_backer")
+    df = df.join(win.withColumn("_known", F.lit(True)), F.col("id") == F.col("_pid"), "left")
     min_amt = F.try_element_at(F.col("tiers"), F.col("name"))
     df = apply_rules(
         df,

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from crowdspark.operators import ingest
 from crowdspark.operators.audit import _suspicions, integrity_report
 from crowdspark.operators.ingest import check_refund_requests
 from crowdspark.operators.maintenance import cascade_email_rename
@@ -41,6 +42,24 @@ def test_repeats_leave_the_batch_unshuffled(spark):
     assert found == [(*row, "duplicate_key" if i in lost else None) for i, row in enumerate(rows)]
 
 
+def test_checks_of_projects_and_backers_leave_the_pledges_unshuffled(spark, monkeypatch):
+    projects = spark.sql("SELECT 1L AS id, DATE'2024-01-01' AS created, DATE'2024-03-01' AS deadline")
+    rewards = spark.sql("SELECT 1L AS id, 't' AS name, 5BD AS min_amt")
+    backers = spark.sql("SELECT email FROM VALUES ('a'), ('b') AS t(email)")
+    pledges = spark.sql(
+        "SELECT email, 't' AS name, id, DATE'2024-02-01' AS backing, DATE(NULL) AS request, amount, _seq "
+        "FROM VALUES ('a', 1L, 5BD, 1L), ('b', 1L, 4BD, 2L), ('c', 1L, 9BD, 3L), ('c', 1L, 9BD, 4L), (NULL, 1L, 9BD, 5L), ('a', 2L, 9BD, 6L) "
+        "AS t(email, id, amount, _seq)"
+    )
+    judged = []
+    monkeypatch.setattr(ingest, "mark_repeats", lambda df, *_: judged.append(df) or df)
+    with large_tables(spark):
+        rows = ingest.ingest_pledges(pledges, projects, rewards, backers).rows.collect()
+        assert "SortMergeJoin" not in plan(judged[0])
+    reasons = [None, "reward_amount", "foreign_key", "foreign_key", "not_null", "backing_window"]
+    assert {r._seq: r.reason for r in rows} == dict(enumerate(reasons, 1))
+
+
 def test_requests_leave_the_pledges_unshuffled(spark):
     backs = spark.createDataFrame([("a", 1, 50), ("b", 1, 60), ("b", 2, 5)], "email string, id long, amount int")
     backs = backs.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
