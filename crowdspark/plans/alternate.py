@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from crowdspark.operators import ingest
 from crowdspark.operators.maintenance import assign_project_ids
 from crowdspark.operators.ranking import number_rows
-from crowdspark.operators.validate import ROW_ID, Checked, flag_too_long, rejected_of, with_row_id
+from crowdspark.operators.validate import ROW_ID, Checked, everywhere, flag_too_long, rejected_of, with_row_id
 from crowdspark.schema import PLATFORM, PLATFORM_TABLES
 from crowdspark.sources.raw import read_raw
 from crowdspark.sources.store import ProgressLog, read_table, run_staged_step
@@ -106,6 +106,7 @@ def run_alternate_load(spark: SparkSession, raw_dir: str, folder: str) -> dict[s
         employees = write("employee_ids", number_rows(t("employees").select("id"), [F.col("id").asc()], "new_id"))
         accepted = spark.read.parquet(done["projects"]["verdicts/projects"]).filter(F.col("reason").isNull())
         ids = write("project_ids", assign_project_ids(accepted.select("id", "_seq")))
+        employees, ids = everywhere(employees), everywhere(ids)
         for name in PLATFORM_TABLES:
             df = t(name)
             for columns, generated in ((EMPLOYEE_IDS, employees), (PROJECT_IDS, ids)):
@@ -164,7 +165,7 @@ def alternate_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     ``new_id`` replaces ``id`` (a refund's ``pid``) in accepted rows, whether it is the row's own or a reference.
     """
     done, parts = ProgressLog(spark, folder).completed(), []
-    employees, projects = (spark.read.parquet(done[NUMBERED][name]) for name in ("employee_ids", "project_ids"))
+    employees, projects = (everywhere(spark.read.parquet(done[NUMBERED][name])) for name in ("employee_ids", "project_ids"))
     kinds = {"email": "string", "name": "string", "id": "long", "time": "timestamp_ntz", "_seq": "long"}
     for step in STEPS:
         rows = spark.read.parquet(done[step][f"verdicts/{step}"])

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from plain_platform import PlainPlatform, read_rows, severity
 from pyspark.sql import functions as F
+from test_validate import large_tables, plan
 
 from crowdspark.plans import jobs
-from crowdspark.plans.alternate import LIMITS, STEPS, run_alternate_load
+from crowdspark.plans.alternate import LIMITS, STEPS, alternate_verdicts, run_alternate_load
 
 
 class BoundedPlatform(PlainPlatform):
