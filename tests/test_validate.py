@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from crowdspark.operators import ingest
+from crowdspark.operators import ingest, validate
 from crowdspark.operators.audit import _suspicions, integrity_report
 from crowdspark.operators.ingest import check_refund_requests
 from crowdspark.operators.maintenance import cascade_email_rename
@@ -42,6 +42,17 @@ def test_repeats_leave_the_batch_unshuffled(spark):
     assert found == [(*row, "duplicate_key" if i in lost else None) for i, row in enumerate(rows)]
 
 
+def test_many_stored_keys_leave_the_batch_unshuffled(spark, monkeypatch):
+    monkeypatch.setattr(validate, "SHARED", 2)
+    raw = spark.createDataFrame([("a", 1, 1), ("b", 1, 2), ("c", 1, 3), ("d", 1, 4), ("d", 1, 5), ("e", 1, 6)], "email string, id int, _seq long")
+    stored = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1), ("c", 2), ("f", 1), (None, 1)], "email string, id long")
+    with large_tables(spark):
+        judged = with_row_id(raw).withColumn("reason", F.lit(None).cast("string"))
+        marked = mark_repeats(judged, ["email", "id"], ["_seq"], stored)
+        assert "SortMergeJoin" not in plan(marked)
+        assert {r._seq for r in marked.collect() if r.reason == "duplicate_key"} == {1, 2, 3, 5}
+
+
 def test_checks_of_projects_and_backers_leave_the_pledges_unshuffled(spark, monkeypatch):
     projects = spark.sql("SELECT 1L AS id, DATE'2024-01-01' AS created, DATE'2024-03-01' AS deadline")
     rewards = spark.sql("SELECT 1L AS id, 't' AS name, 5BD AS min_amt")
