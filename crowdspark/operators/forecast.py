@@ -47,7 +47,7 @@ def forecast_days_to_goal(p: Platform, today: str | _dt.date) -> DataFrame:
     reached its goal, ``days`` is half of the project's time.
     """
     now = date_lit(today)
-    weeks = first_weeks(p)
+    weeks = written(first_weeks(p), "weeks")  # finished and new projects both read it
     past = weeks.filter(F.col("deadline") < now)
     reached = goal_reached_on(p.backs, p.projects.filter(F.col("deadline") < now)).select("id", "days")
     past = past.join(reached, "id", "left").withColumns(

@@ -49,3 +49,8 @@ def test_nothing_to_learn_from(spark, p):
     rows = forecast.forecast_days_to_goal(p, first).collect()
     assert rows and all(r.chance == 0.5 and r.days >= forecast.WEEK for r in rows)
     assert forecast.forecast_days_to_goal(p, dt.date(2100, 1, 1)).count() == 0
+
+
+def test_pledges_of_the_first_week_are_added_up_once(spark, p):
+    plan = forecast.forecast_days_to_goal(p, TODAY)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
